@@ -15,6 +15,7 @@ from rivulet.functions.time import format_millis
 from rivulet.operators.parsing import field, fields, parse_delimited, route
 from rivulet.operators.running import id_block, running_count
 from rivulet.operators.windows import flag_late, session_counts, sliding_counts, window_counts
+from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, millis_text as _mt, secs as _secs
 from rivulet.sources.tables import read_table
 
 CLICK_SCHEMA = [("user_id", "bigint"), ("ad_id", "bigint"), ("province", "string"), ("city", "string"),
@@ -114,3 +115,78 @@ def province_click_totals_to_minute_files(spark: SparkSession, base: str) -> Dat
     """The rows written by the minute-folder text job: running click count
     per province, one per accepted line."""
     return province_click_rows(click_lines(spark, base)).select("line_id", "province", "count")
+
+
+# ---- reference SQL (DuckDB) ----
+
+_PARSED_CLICKS = f"""
+parsed AS (
+  SELECT line_id, f,
+    CASE WHEN coalesce(len(f), 0) < 5 THEN 'too_few_fields'
+         WHEN NOT ({_isint('f[1]')} AND {_isint('f[2]')} AND {_isint('f[5]')}) THEN 'bad_number'
+         ELSE 'ok' END AS status
+  FROM (SELECT line_id, {_jsplit('line', ',')} AS f FROM ad_click_lines)
+),
+valid AS (
+  SELECT line_id, f[3] AS province, CAST(f[5] AS BIGINT) AS t FROM parsed WHERE status = 'ok'
+)"""
+
+CLICK_LINE_VALIDATION_SQL = f"""
+WITH {_PARSED_CLICKS}
+SELECT line_id, status,
+  CASE WHEN status = 'ok' THEN CAST(f[1] AS BIGINT) END AS user_id,
+  CASE WHEN status = 'ok' THEN CAST(f[2] AS BIGINT) END AS ad_id,
+  CASE WHEN status = 'ok' THEN f[3] END AS province,
+  CASE WHEN status = 'ok' THEN f[4] END AS city,
+  CASE WHEN status = 'ok' THEN {_secs('f[5]')} END AS ts
+FROM parsed"""
+
+AD_CLICK_PROVINCE_WINDOWS_SQL = f"""
+WITH {_PARSED_CLICKS},
+w AS (SELECT province, {_secs('floor(t / 2) * 2')} AS ws, count(*) AS c FROM valid GROUP BY 1, 2)
+SELECT province, ws AS window_start, ws + INTERVAL 2 SECOND AS window_end, c AS count,
+  {_mt('ws')} AS start_text, {_mt('ws + INTERVAL 2 SECOND')} AS end_text
+FROM w"""
+
+PROVINCE_SLIDING_WINDOW_CLICKS_SQL = f"""
+WITH {_PARSED_CLICKS},
+s AS (SELECT province, UNNEST([t - 1, t]) AS st FROM valid)
+SELECT province, {_secs('st')} AS window_start, {_secs('st + 2')} AS window_end, count(*) AS count
+FROM s GROUP BY province, st"""
+
+PROVINCE_HOURLY_SLIDING_CLICKS_SQL = f"""
+WITH {_PARSED_CLICKS},
+p AS (SELECT province, CAST(floor(t / 5) * 5 AS BIGINT) AS pane, count(*) AS c FROM valid GROUP BY 1, 2),
+s AS (SELECT province, UNNEST(range(pane - 3595, pane + 1, 5)) AS st, c FROM p)
+SELECT province, {_secs('st')} AS window_start, {_secs('st + 3600')} AS window_end, sum(c)::BIGINT AS count
+FROM s GROUP BY province, st"""
+
+PROVINCE_CLICK_SESSIONS_SQL = f"""
+WITH {_PARSED_CLICKS},
+g AS (SELECT province, t, CASE WHEN lag(t) OVER w IS NULL OR (t - lag(t) OVER w) * 1000 > 100 THEN 1 ELSE 0 END AS brk
+      FROM valid WINDOW w AS (PARTITION BY province ORDER BY t, line_id)),
+s AS (SELECT province, t, sum(brk) OVER (PARTITION BY province ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT province, {_secs('min(t)')} AS session_start, {_secs('max(t)')} + INTERVAL 100 MILLISECOND AS session_end,
+  count(*) AS count
+FROM s GROUP BY province, sid"""
+
+LATE_CLICK_FLAGS_SQL = f"""
+WITH {_PARSED_CLICKS},
+m AS (SELECT line_id, province, t,
+        max(t) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM valid)
+SELECT line_id, province, {_secs('t')} AS ts, {_secs('floor(t / 2) * 2')} AS window_start,
+  coalesce(floor(t / 2) * 2 + 2 <= seen - 1, false) AS late
+FROM m"""
+
+AD_CLICK_SIDE_OUTPUTS_SQL = f"""
+WITH s AS (SELECT line_id, {_jsplit('line', ',')} AS f FROM ad_click_lines),
+ok AS (SELECT line_id, f[1] AS u, f[2] AS ad FROM s WHERE len(f) >= 2)
+SELECT line_id, 'main' AS channel, ad AS payload FROM ok
+UNION ALL SELECT line_id, 'error', u FROM ok WHERE contains(ad, '1766')
+UNION ALL SELECT line_id, 'correct', u FROM ok WHERE contains(ad, '1756')"""
+
+PROVINCE_CLICK_TOTALS_SQL = f"""
+WITH s AS (SELECT line_id, {_jsplit('line', ',')} AS f FROM ad_click_lines)
+SELECT line_id, f[3] AS province,
+  count(*) OVER (PARTITION BY f[3] ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS count
+FROM s WHERE len(f) >= 3"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import is_int_text
 from rivulet.operators.alerts import jumps, window_jumps
 from rivulet.operators.parsing import parse_delimited
-from rivulet.operators.running import id_block, prefix_scan, running_max, running_max_by
+from rivulet.operators.running import id_block, running_max, running_max_by
 from rivulet.operators.windows import count_windows, flag_late, sliding_count_windows, window_sequences
+from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, secs as _secs
 from rivulet.sources.tables import read_table
 
 READING_SCHEMA = [("user", "string"), ("time", "bigint"), ("value", "bigint")]
@@ -115,17 +116,73 @@ def reading_sliding_count_window_sums(spark: SparkSession, base: str) -> DataFra
     at most."""
     r = accepted_readings(reading_lines(spark, base))
     order, block = _order()
-    d = sliding_count_window_sums_frame(r, order, block)
-    return d
-
-
-def sliding_count_window_sums_frame(r: DataFrame, order, block) -> DataFrame:
     d = sliding_count_windows(r, ["user"], order, block, 4, 2, "value", "line_id")
     return d.select("line_id", "user", "n", "sum_value")
 
 
-__all__ = [
-    "parse_readings", "accepted_readings", "reading_quarantine", "reading_jump_alerts",
-    "reading_window_jump_alerts", "reading_window_sequences", "late_reading_flags", "reading_running_max",
-    "reading_running_max_by", "reading_count_window_sums", "reading_sliding_count_window_sums", "prefix_scan",
-]
+
+# ---- reference SQL (DuckDB) ----
+
+_READINGS = f"""
+readings AS (
+  SELECT line_id, f[1] AS "user", CAST(f[2] AS BIGINT) AS time, CAST(f[3] AS BIGINT) AS value
+  FROM (SELECT line_id, {_jsplit('line', ' ')} AS f FROM reading_lines)
+  WHERE len(f) = 3 AND {_isint('f[2]')} AND {_isint('f[3]')}
+)"""
+
+READING_JUMP_ALERTS_SQL = f"""
+WITH {_READINGS},
+l AS (SELECT *, lag(value) OVER (PARTITION BY "user" ORDER BY line_id) AS previous_value FROM readings)
+SELECT line_id, "user", time, value, previous_value FROM l WHERE abs(value - previous_value) > 600"""
+
+READING_WINDOW_JUMP_ALERTS_SQL = f"""
+WITH {_READINGS},
+l AS (SELECT *, CAST(floor(time / 30) * 30 AS BIGINT) AS ws,
+        lag(value) OVER (PARTITION BY "user", floor(time / 30) ORDER BY time, line_id) AS previous_value
+      FROM readings)
+SELECT line_id, "user", {_secs('ws')} AS window_start, time, value, previous_value
+FROM l WHERE abs(value - previous_value) > 500"""
+
+READING_WINDOW_SEQUENCES_SQL = f"""
+WITH {_READINGS}
+SELECT "user", {_secs('floor(time / 30) * 30')} AS window_start, {_secs('floor(time / 30) * 30 + 30')} AS window_end,
+  list({{'time': time, 'value': value, 'line_id': line_id}} ORDER BY time, line_id) AS readings
+FROM readings GROUP BY "user", floor(time / 30)"""
+
+LATE_READING_FLAGS_SQL = f"""
+WITH {_READINGS},
+m AS (SELECT *, max(time) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM readings)
+SELECT line_id, "user", time, {_secs('floor(time / 30) * 30')} AS window_start,
+  coalesce(floor(time / 30) * 30 + 30 <= seen - 1, false) AS late
+FROM m"""
+
+READING_RUNNING_MAX_SQL = f"""
+WITH {_READINGS}
+SELECT line_id, "user",
+  first_value(time) OVER (PARTITION BY "user" ORDER BY line_id) AS time,
+  max(value) OVER (PARTITION BY "user" ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS max_value
+FROM readings"""
+
+READING_RUNNING_MAX_BY_SQL = f"""
+WITH {_READINGS},
+b AS (SELECT line_id, "user",
+        max({{'v': value, 'n': -line_id, 'id': line_id, 't': time}})
+          OVER (PARTITION BY "user" ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS best
+      FROM readings)
+SELECT line_id, "user", best.id AS max_line_id, best.t AS max_time, best.v AS max_value FROM b"""
+
+READING_COUNT_WINDOW_SUMS_SQL = f"""
+WITH {_READINGS},
+n AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY line_id) AS rn FROM readings)
+SELECT "user", CAST((rn - 1) // 4 + 1 AS BIGINT) AS window_no, max(line_id) AS last_line_id,
+  sum(value)::BIGINT AS sum_value
+FROM n GROUP BY "user", (rn - 1) // 4 HAVING count(*) = 4"""
+
+READING_SLIDING_COUNT_WINDOW_SUMS_SQL = f"""
+WITH {_READINGS},
+n AS (SELECT *, row_number() OVER w AS rn,
+        CAST(count(*) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS INTEGER) AS n,
+        sum(value) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)::BIGINT AS sum_value
+      FROM readings WINDOW w AS (PARTITION BY "user" ORDER BY line_id))
+SELECT line_id, "user", n, sum_value FROM n WHERE rn % 2 = 0"""

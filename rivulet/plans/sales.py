@@ -15,6 +15,7 @@ from rivulet.functions.text import is_decimal_text
 from rivulet.operators.parsing import field, fields
 from rivulet.operators.rules import check_running_threshold
 from rivulet.operators.running import prefix_scan, time_block
+from rivulet.plans.sqltext import isdec as _isdec, jsplit as _jsplit, ts as _ts
 from rivulet.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -61,3 +62,25 @@ def sales_threshold_rewards(spark: SparkSession, base: str) -> DataFrame:
     return d.select("line_id", "employee_id", "employee_name", "department", "sale", "total",
                     F.col("threshold").cast(MONEY).alias("threshold"), "status",
                     F.col("shortfall").cast(MONEY).alias("shortfall"))
+
+
+# ---- reference SQL (DuckDB) ----
+
+SALES_THRESHOLD_REWARDS_SQL = f"""
+WITH s AS (
+  SELECT line_id, {_ts('arrived_at')} AS arrival, f[1] AS employee_id, f[2] AS employee_name, f[3] AS department,
+    CAST(f[4] AS DECIMAL(18,2)) AS sale
+  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM sale_feed) WHERE len(f) = 4 AND {_isdec('f[4]')}
+),
+r AS (
+  SELECT rule_id, {_ts('arrived_at')} AS arrival, f[1] AS department, CAST(f[2] AS DECIMAL(18,2)) AS threshold
+  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM threshold_rules) WHERE len(f) = 2 AND {_isdec('f[2]')}
+),
+t AS (SELECT *, CAST(sum(sale) OVER (PARTITION BY employee_name ORDER BY arrival, line_id ROWS UNBOUNDED PRECEDING)
+        AS DECIMAL(18,2)) AS total FROM s),
+j AS (SELECT t.*, r.threshold FROM t LEFT JOIN r ON r.department = t.department AND r.arrival <= t.arrival
+      QUALIFY row_number() OVER (PARTITION BY t.line_id ORDER BY r.arrival DESC NULLS LAST, r.rule_id DESC NULLS LAST) = 1)
+SELECT line_id, employee_id, employee_name, department, sale, total, threshold,
+  CASE WHEN threshold IS NULL THEN 'no_rule' WHEN total > threshold THEN 'reward' ELSE 'short' END AS status,
+  CASE WHEN threshold IS NOT NULL AND total <= threshold THEN CAST(threshold - total AS DECIMAL(18,2)) END AS shortfall
+FROM j"""

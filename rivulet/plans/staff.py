@@ -14,6 +14,7 @@ from rivulet.functions.text import is_blank, is_decimal_text, is_int32_text
 from rivulet.operators.parsing import field, fields
 from rivulet.operators.running import id_block, prefix_scan, running_mean
 from rivulet.operators.snapshots import member_versions, snapshot
+from rivulet.plans.sqltext import blank as _blank, isdec as _isdec, isint as _isint, jsplit as _jsplit
 from rivulet.sources.tables import read_table
 
 
@@ -96,3 +97,51 @@ def department_name_salary_maps(spark: SparkSession, base: str) -> DataFrame:
         "line_id", "department", F.create_map(F.col("name"), F.col("total")).alias("totals"))
     known_rows = known.select("line_id", "department").join(full, "line_id")
     return new.unionByName(known_rows.select("line_id", "department", "totals"))
+
+
+# ---- reference SQL (DuckDB) ----
+
+_STAFF = f"""
+staff AS (
+  SELECT line_id, f, len(f) AS n, f[1] AS department, f[2] AS name, f[3] AS salary_text
+  FROM (SELECT line_id, {_jsplit('line', ' ')} AS f FROM staff_lines WHERE NOT {_blank('line')})
+),
+named AS (SELECT line_id, department, name FROM staff WHERE n >= 2),
+paid AS (SELECT line_id, department, name, CAST(salary_text AS INTEGER) AS salary
+         FROM staff WHERE n >= 3 AND {_isint('salary_text', 'INTEGER')})"""
+
+DEPARTMENT_RUNNING_MEAN_SALARY_SQL = f"""
+WITH {_STAFF},
+d AS (SELECT line_id, department, CAST(salary_text AS DECIMAL(38,10)) AS salary
+      FROM staff WHERE n >= 3 AND {_isdec('salary_text')})
+SELECT line_id, department,
+  CAST(avg(salary) OVER (PARTITION BY department ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS mean_salary
+FROM d"""
+
+DEPARTMENT_NAME_TOTALS_SQL = f"""
+WITH {_STAFF}
+SELECT department, name, sum(salary)::BIGINT AS total FROM paid GROUP BY 1, 2"""
+
+DEPARTMENT_RECENT_NAMES_SQL = f"""
+WITH {_STAFF},
+pairs AS (SELECT r.line_id, r.department, e.name, max(e.line_id) AS last
+          FROM named r JOIN named e ON e.department = r.department AND e.line_id <= r.line_id
+          GROUP BY 1, 2, 3)
+SELECT line_id, department, list(name ORDER BY last DESC) AS names FROM pairs GROUP BY 1, 2"""
+
+DEPARTMENT_DISTINCT_NAMES_SQL = f"""
+WITH {_STAFF},
+l AS (SELECT department, name, max(line_id) AS last FROM named GROUP BY 1, 2)
+SELECT department, list(name ORDER BY last DESC) AS names FROM l GROUP BY 1"""
+
+DEPARTMENT_NAME_SALARY_MAPS_SQL = f"""
+WITH {_STAFF},
+firsts AS (SELECT department, name, min(line_id) AS first_id FROM paid GROUP BY 1, 2),
+known AS (SELECT p.* FROM paid p JOIN firsts f USING (department, name) WHERE p.line_id > f.first_id),
+totals AS (SELECT k.line_id, k.department, e.name, sum(e.salary)::BIGINT AS total
+           FROM known k JOIN paid e ON e.department = k.department AND e.line_id <= k.line_id
+           GROUP BY 1, 2, 3)
+SELECT line_id, department, map_from_entries(list({{'k': name, 'v': total}})) AS totals FROM totals GROUP BY 1, 2
+UNION ALL
+SELECT p.line_id, p.department, map_from_entries([{{'k': p.name, 'v': CAST(p.salary AS BIGINT)}}])
+FROM paid p JOIN firsts f USING (department, name) WHERE p.line_id = f.first_id"""
