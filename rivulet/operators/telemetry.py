@@ -94,7 +94,8 @@ def lenient_counter(text: Column) -> Column:
 
 
 def _starts(text: Column, ch: str) -> Column:
-    return F.coalesce(F.ltrim(text).startswith(ch), F.lit(False))
+    """The text's first non-white-space character is ``ch``."""
+    return F.coalesce(text.rlike("^\\s*\\" + ch), F.lit(False))
 
 
 def parse_envelope(records: DataFrame) -> DataFrame:
