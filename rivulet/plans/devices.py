@@ -38,7 +38,7 @@ def device_cell_lookup(spark: SparkSession, base: str) -> DataFrame:
 # ---- reference SQL (DuckDB) ----
 
 CELL_PUT_LOAD_SQL = """
-SELECT row_key, family, qualifier, value, ts FROM cell_puts
+SELECT row_key, family, qualifier, value, make_timestamp(epoch_us(ts)) AS ts FROM cell_puts
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, put_id DESC) = 1"""
 
 DEVICE_CELL_LOOKUP_SQL = """
