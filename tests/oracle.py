@@ -64,9 +64,26 @@ def spark_rows(df):
     return cols, sorted(rows, key=_key)
 
 
-def diff(df, con, sql, limit=5):
+def _diff_in_duckdb(df, con, sql, folder):
+    """Large results: Spark writes Parquet and DuckDB compares both ways with
+    EXCEPT ALL (timestamps compared as UTC instants)."""
+    df.write.mode("overwrite").parquet(folder)
+    got = f"(SELECT * FROM read_parquet('{folder}/*.parquet'))"
+    want = f"({sql})"
+    dc = list(con.sql(sql).columns)
+    problems = [] if df.columns == dc else [f"columns differ: spark={df.columns} sql={dc}"]
+    extra = con.sql(f"SELECT count(*) FROM ({got} EXCEPT ALL {want})").fetchall()[0][0]
+    missing = con.sql(f"SELECT count(*) FROM ({want} EXCEPT ALL {got})").fetchall()[0][0]
+    if extra or missing:
+        problems.append(f"rows differ: {extra} only in spark, {missing} only in sql")
+    return problems
+
+
+def diff(df, con, sql, limit=5, large=200_000, scratch=None):
     """Differences between the Spark result and the SQL result; empty when
     they agree (same columns and the same multiset of rows)."""
+    if scratch is not None and df.count() > large:
+        return _diff_in_duckdb(df, con, sql, scratch)
     sc, sr = spark_rows(df)
     dc, dr = duck_rows(con, sql)
     problems = []
