@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import is_blank, java_split
 
 
+def with_parsed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    Filters on values derived from a parse (``status = 'ok'``) are pushed
+    down through projections by substituting the parse expression into the
+    predicate, once per reference, so a regex split or JSON parse would run
+    many times per row.  Producing the value from a one-row generator keeps
+    it an attribute: predicates on it stay above the generator."""
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def fields(col: str | Column, sep: str) -> Column:
     """The line split into fields (Java split rules, see ``java_split``)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -40,7 +51,7 @@ def parse_delimited(
     failing check, else ``ok``.  Typed fields are null unless ``ok``.
     """
     arr = "__fields"
-    d = df.withColumn(arr, fields(col, sep))
+    d = with_parsed(df, arr, fields(col, sep))
     n = F.coalesce(F.size(arr), F.lit(0))
     need = min_fields if min_fields is not None else len(schema)
     status = F.when(n < need, F.lit("too_few_fields"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.time import tick_state, tick_to_time
+from rivulet.operators.parsing import with_parsed
 
 PORT_TOPIC = "nf-port-stats"
 ACCOUNT_TOPIC = "nf-account-flows"
@@ -106,7 +107,7 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     value parsed as one JSON object)."""
     text = F.col("value").cast("string")
     d = records.withColumn("text", text)
-    d = d.withColumn("doc", F.from_json("text", ENVELOPE_SCHEMA, _JSON_OPTS))
+    d = with_parsed(d, "doc", F.from_json("text", ENVELOPE_SCHEMA, _JSON_OPTS))
     is_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{")
     return d.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
@@ -126,17 +127,16 @@ def classify(records: DataFrame) -> DataFrame:
     is_array = _starts(data_text, "[")
     port_items = F.when(topic == PORT_TOPIC, F.from_json(data_text, PORT_ITEMS_SCHEMA))
     account_items = F.when(topic == ACCOUNT_TOPIC, F.from_json(data_text, ACCOUNT_ITEMS_SCHEMA))
-    d = d.withColumn("port_items", F.when(is_array, port_items))
-    d = d.withColumn("account_items", F.when(is_array, account_items))
-    d = d.withColumn(
-        "account_doc",
+    parsed = F.struct(
+        F.when(is_array, port_items).alias("port_items"),
+        F.when(is_array, account_items).alias("account_items"),
         F.when((topic == ACCOUNT_TOPIC) & _starts(F.col("doc.account"), "{"),
-               F.from_json(F.col("doc.account"), ACCOUNT_SCHEMA)),
-    )
-    d = d.withColumn(
-        "session_doc",
-        F.when((topic == SESSION_TOPIC) & _starts(data_text, "{"), F.from_json(data_text, SESSION_DATA_SCHEMA)),
+               F.from_json(F.col("doc.account"), ACCOUNT_SCHEMA)).alias("account_doc"),
+        F.when((topic == SESSION_TOPIC) & _starts(data_text, "{"),
+               F.from_json(data_text, SESSION_DATA_SCHEMA)).alias("session_doc"),
     )
+    d = with_parsed(d, "__parts", parsed)
+    d = d.select("*", "__parts.*").drop("__parts")
     d = d.withColumn(
         "elements",
         F.when(is_array, F.coalesce(F.size("port_items"), F.size("account_items"),
@@ -258,7 +258,7 @@ def log_lines(records: DataFrame) -> DataFrame:
     d = records.withColumn("text", F.col("value").cast("string"))
     d = d.select("*", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("line_no", "line"))
     d = d.where(~F.col("line").rlike(r"^\s*$"))
-    d = d.withColumn("log", F.from_json("line", LOG_SCHEMA, _JSON_OPTS))
+    d = with_parsed(d, "log", F.from_json("line", LOG_SCHEMA, _JSON_OPTS))
     stamp = F.col("log.timestamp")
     parsed = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss"))
     ok = (

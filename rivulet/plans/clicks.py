@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_int_text
 from rivulet.functions.time import format_millis
-from rivulet.operators.parsing import field, fields, parse_delimited, route
+from rivulet.operators.parsing import field, fields, parse_delimited, route, with_parsed
 from rivulet.operators.running import id_block, running_count
 from rivulet.operators.windows import flag_late, session_counts, sliding_counts, window_counts
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, millis_text as _mt, secs as _secs
@@ -88,7 +88,7 @@ def ad_click_side_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted line feeds the main channel with its ad id; the user id
     also goes to channel ``error`` when the ad id contains 1766 and to
     ``correct`` when it contains 1756 (both can apply)."""
-    lines = click_lines(spark, base).withColumn("__f", fields("line", ","))
+    lines = with_parsed(click_lines(spark, base), "__f", fields("line", ","))
     ok = lines.where(F.size("__f") >= 2)
     user, ad = field(F.col("__f"), 0), field(F.col("__f"), 1)
     return route(ok, {
@@ -106,7 +106,7 @@ def side_output_quarantine(lines: DataFrame) -> DataFrame:
 def province_click_rows(lines: DataFrame) -> DataFrame:
     """Running click count per province in line order; a line needs three
     fields, nothing else is parsed."""
-    d = lines.withColumn("__f", fields("line", ","))
+    d = with_parsed(lines, "__f", fields("line", ","))
     d = d.where(F.size("__f") >= 3).select("line_id", field(F.col("__f"), 2).alias("province"))
     return running_count(d, ["province"], ["line_id"], id_block("line_id"), out="count")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_decimal_text
-from rivulet.operators.parsing import field, fields
+from rivulet.operators.parsing import field, fields, with_parsed
 from rivulet.operators.rules import check_running_threshold
 from rivulet.operators.running import prefix_scan, time_block
 from rivulet.plans.sqltext import isdec as _isdec, jsplit as _jsplit, ts as _ts
@@ -23,7 +23,7 @@ MONEY = "decimal(18,2)"
 
 def parse_sales(feed: DataFrame) -> DataFrame:
     """Sale lines with ``accepted`` (four fields, decimal sale) and fields."""
-    d = feed.withColumn("__f", fields("line", " "))
+    d = with_parsed(feed, "__f", fields("line", " "))
     sale_text = field(F.col("__f"), 3)
     ok = (F.size("__f") == 4) & is_decimal_text(sale_text) & sale_text.try_cast(MONEY).isNotNull()
     return d.select("line_id", "arrived_at", F.coalesce(ok, F.lit(False)).alias("accepted"),
@@ -33,7 +33,7 @@ def parse_sales(feed: DataFrame) -> DataFrame:
 
 def parse_rules(rules: DataFrame) -> DataFrame:
     """Rule lines with ``accepted`` (two fields, decimal threshold)."""
-    d = rules.withColumn("__f", fields("line", " "))
+    d = with_parsed(rules, "__f", fields("line", " "))
     th = field(F.col("__f"), 1)
     ok = (F.size("__f") == 2) & is_decimal_text(th) & th.try_cast(MONEY).isNotNull()
     return d.select("rule_id", "arrived_at", F.coalesce(ok, F.lit(False)).alias("accepted"),

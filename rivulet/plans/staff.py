@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_blank, is_decimal_text, is_int32_text
-from rivulet.operators.parsing import field, fields
+from rivulet.operators.parsing import field, fields, with_parsed
 from rivulet.operators.running import id_block, prefix_scan, running_mean
 from rivulet.operators.snapshots import member_versions, snapshot
 from rivulet.plans.sqltext import blank as _blank, isdec as _isdec, isint as _isint, jsplit as _jsplit
@@ -25,7 +25,7 @@ def staff_lines(spark: SparkSession, base: str) -> DataFrame:
 def split_staff(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their fields: ``line_id, n, department, name,
     salary_text``."""
-    d = lines.where(~is_blank(F.col("line"))).withColumn("__f", fields("line", " "))
+    d = with_parsed(lines.where(~is_blank(F.col("line"))), "__f", fields("line", " "))
     return d.select("line_id", F.size("__f").alias("n"), field(F.col("__f"), 0).alias("department"),
                     field(F.col("__f"), 1).alias("name"), field(F.col("__f"), 2).alias("salary_text"))
 
