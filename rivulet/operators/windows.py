@@ -56,9 +56,12 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide
     pane = F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_s * _MICROS)) * F.lit(slide_s)
     panes = df.groupBy(*keys, pane.alias("__pane")).agg(F.count(F.lit(1)).alias("__n"))
     fan = size_s // slide_s
-    starts = F.sequence(F.col("__pane") - F.lit((fan - 1) * slide_s), F.col("__pane"), F.lit(slide_s))
-    spread = panes.select(*keys, F.explode(starts).alias("__start"), "__n")
-    g = spread.groupBy(*keys, "__start").agg(F.sum("__n").cast("bigint").alias(count_col))
+    if fan <= FAN_OUT_LIMIT:
+        starts = F.sequence(F.col("__pane") - F.lit((fan - 1) * slide_s), F.col("__pane"), F.lit(slide_s))
+        spread = panes.select(*keys, F.explode(starts).alias("__start"), "__n")
+        g = spread.groupBy(*keys, "__start").agg(F.sum("__n").cast("bigint").alias(count_col))
+    else:
+        g = _sliding_by_differences(panes, keys, size_s, slide_s, count_col)
     return g.select(
         *keys,
         F.timestamp_seconds("__start").alias("window_start"),
@@ -67,6 +70,39 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide
     )
 
 
+# Up to this many windows per pane, pane counts are simply fanned out and
+# summed; beyond it the difference formulation below is cheaper.
+FAN_OUT_LIMIT = 16
+
+
+def _sliding_by_differences(panes: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
+                            count_col: str) -> DataFrame:
+    """Sliding counts generating each output window once.
+
+    A pane's count enters the windows at ``pane - size + slide`` and leaves
+    after ``pane``: +n and -n events.  The window starts with at least one
+    pane are emitted once each (a pane emits the starts not already covered
+    by the previous pane of its key).  A running sum of the events, ordered
+    by position with events before starts, gives every window's count."""
+    lead_in = size_s - slide_s
+    prev = prefix_scan(panes, keys, ["__pane"], F.floor(F.col("__pane") / F.lit(86400)),
+                       F.col("__pane"), "max", "__prev", inclusive=False)
+    first = F.greatest(F.col("__pane") - F.lit(lead_in),
+                       F.coalesce(F.col("__prev") + F.lit(slide_s), F.col("__pane") - F.lit(lead_in)))
+    starts = prev.select(*keys, F.explode(F.sequence(first, F.col("__pane"), F.lit(slide_s))).alias("__pos"),
+                         F.lit(1).alias("__kind"), F.lit(0).cast("bigint").alias("__delta"))
+    events = panes.select(*keys, F.inline(F.array(
+        F.struct((F.col("__pane") - F.lit(lead_in)).alias("__pos"), F.lit(0).alias("__kind"),
+                 F.col("__n").cast("bigint").alias("__delta")),
+        F.struct((F.col("__pane") + F.lit(slide_s)).alias("__pos"), F.lit(0).alias("__kind"),
+                 (-F.col("__n")).cast("bigint").alias("__delta")))))
+    timeline = starts.unionByName(events)
+    block = F.floor(F.col("__pos") / F.lit(max(size_s * 4, 86400)))
+    scanned = prefix_scan(timeline, keys, ["__pos", "__kind"], block, F.col("__delta"), "sum", count_col)
+    return scanned.where(F.col("__kind") == 1).select(*keys, F.col("__pos").alias("__start"),
+                                                      F.col(count_col).cast("bigint").alias(count_col))
+
+
 def session_counts(df: DataFrame, keys: Sequence[str], ts: str, gap: str, count_col: str = "count") -> DataFrame:
     """Event-time sessions per key: a row joins the session when it is at most
     ``gap`` after the session's latest row.  Rows are first counted per
