@@ -190,3 +190,14 @@ WITH s AS (SELECT line_id, {_jsplit('line', ',')} AS f FROM ad_click_lines)
 SELECT line_id, f[3] AS province,
   count(*) OVER (PARTITION BY f[3] ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS count
 FROM s WHERE len(f) >= 3"""
+
+
+def click_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected click lines with their id and reason (``too_few_fields`` or
+    ``bad_number``), as the window jobs quarantine them."""
+    return click_quarantine(click_lines(spark, base))
+
+
+CLICK_LINE_QUARANTINE_SQL = f"""
+WITH {_PARSED_CLICKS}
+SELECT line_id, status AS reason FROM parsed WHERE status <> 'ok'"""

@@ -84,3 +84,25 @@ SELECT line_id, employee_id, employee_name, department, sale, total, threshold,
   CASE WHEN threshold IS NULL THEN 'no_rule' WHEN total > threshold THEN 'reward' ELSE 'short' END AS status,
   CASE WHEN threshold IS NOT NULL AND total <= threshold THEN CAST(threshold - total AS DECIMAL(18,2)) END AS shortfall
 FROM j"""
+
+
+def _sale_line(d: DataFrame) -> DataFrame:
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
+            ["line_id", "employee_name", "status", "total", "threshold", "shortfall"]]
+    return d.select(F.when(F.col("status") == "reward", "rewards").otherwise("others").alias("channel"),
+                    F.concat_ws(",", *text).alias("line"))
+
+
+def sales_labelled_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """The two outputs of the sales job as labelled text lines: ``rewards``
+    for sales above the threshold, ``others`` for the rest; each line is
+    ``line_id,employee_name,status,total,threshold,shortfall``."""
+    return _sale_line(sales_threshold_rewards(spark, base))
+
+
+SALES_LABELLED_OUTPUTS_SQL = f"""
+WITH v AS ({SALES_THRESHOLD_REWARDS_SQL})
+SELECT CASE WHEN status = 'reward' THEN 'rewards' ELSE 'others' END AS channel,
+  concat_ws(',', CAST(line_id AS VARCHAR), employee_name, status, CAST(total AS VARCHAR),
+            coalesce(CAST(threshold AS VARCHAR), ''), coalesce(CAST(shortfall AS VARCHAR), '')) AS line
+FROM v"""

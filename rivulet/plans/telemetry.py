@@ -17,6 +17,7 @@ from rivulet.operators.telemetry import (
     daily_log_view,
     measurement_time,
     port_stats_rows,
+    rejected,
     session_status_rows as session_status_flatten_rows,
 )
 from rivulet.operators.windows import flag_late
@@ -336,3 +337,15 @@ SELECT topic, partition, "offset", make_timestamp(ms * 1000) AS event_time,
   make_timestamp((ms // 60000) * 60000000) AS window_start,
   coalesce((ms // 60000) * 60000 + 60000 <= seen - 1000, false) AS late
 FROM m"""
+
+
+def telemetry_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry records the loaders reject, with the reason; records without
+    a value and empty data arrays are not errors and are not quarantined."""
+    return rejected(topic_records(spark, base))
+
+
+TELEMETRY_QUARANTINE_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT topic, partition, "offset", status AS reason FROM classified
+WHERE status NOT IN ('ok', 'no_value', 'empty_data')"""

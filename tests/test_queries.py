@@ -57,6 +57,9 @@ CASES = [
     (words.guarded_word_counts, words.GUARDED_WORD_COUNTS_SQL),
     (words.word_counts_with_expiry, words.WORD_COUNTS_WITH_EXPIRY_SQL),
     (words.keyword_rule_matches, words.KEYWORD_RULE_MATCHES_SQL),
+    (telemetry.telemetry_quarantine, telemetry.TELEMETRY_QUARANTINE_SQL),
+    (clicks.click_line_quarantine, clicks.CLICK_LINE_QUARANTINE_SQL),
+    (sales.sales_labelled_outputs, sales.SALES_LABELLED_OUTPUTS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
