@@ -83,6 +83,14 @@ def _run_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # ---- windowed counts with a watermark ----
 
+def with_event_time(df: DataFrame, col: str, unit: str = "seconds", delay: str = "1 second",
+                    out: str = "event_time") -> DataFrame:
+    """Event time from an epoch column (``seconds`` or ``millis``) with a
+    watermark that tolerates ``delay`` of disorder."""
+    ts = F.timestamp_seconds(col) if unit == "seconds" else F.timestamp_millis(F.col(col).cast("bigint"))
+    return df.withColumn(out, ts).withWatermark(out, delay)
+
+
 def window_count_stream(clicks: DataFrame, keys: list[str], ts: str, size: str, delay: str) -> DataFrame:
     """Counts per key and tumbling window on a stream: the watermark trails
     the greatest event time by ``delay``; a window is emitted once, when the
