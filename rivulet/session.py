@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder).  Only a local-mode session without one gets a fresh private
     folder, since there every task runs on this machine.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if d:

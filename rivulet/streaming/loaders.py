@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.render import render_pair, values_tuple
+from rivulet.operators.parsing import field, fields, guard, tokenize, with_parsed
 from rivulet.operators.telemetry import (
     ACCOUNT_TOPIC,
     PORT_TOPIC,
@@ -29,7 +30,11 @@ from rivulet.operators.telemetry import (
     rejected,
     session_status_rows,
 )
-from rivulet.sinks.files import write_monthly_table
+from rivulet.plans.topics import word_tokens
+from rivulet.sinks.bulk import bulk_load
+from rivulet.sinks.files import stream_bucketed_text, wall_clock_bucket, write_monthly_table
+from rivulet.sinks.kv import upsert_hash
+from rivulet.streaming.stateful import running_count_stream
 
 RowWriter = Callable[[DataFrame, int], None]
 
@@ -111,3 +116,68 @@ def start_log_view(records: DataFrame, table_path: str, quarantine_path: str, ch
 def word_count_lines(counts: DataFrame) -> DataFrame:
     """``(word,count)`` text lines from running counts."""
     return counts.select(render_pair(F.col("word"), F.col("count")).alias("value"))
+
+
+# ---- word counts and click totals delivered to files and hashes ----
+
+def topic_word_count_stream(records: DataFrame) -> DataFrame:
+    """Running count per word of the ``words`` topic, one row per token, in
+    arrival order (``ts``, partition, offset, position)."""
+    return running_count_stream(word_tokens(records), "word", ["ts", "partition", "offset", "pos"])
+
+
+def start_word_day_files(records: DataFrame, path: str, checkpoint: str, trigger: str = "1 minute") -> StreamingQuery:
+    """``(word,count)`` lines into one folder per day of the record time."""
+    counts = topic_word_count_stream(records)
+    return stream_bucketed_text(counts, path, checkpoint, render_pair(F.col("word"), F.col("count")),
+                                F.date_format("ts", "yyyy-MM-dd"), trigger)
+
+
+def start_word_hash(records: DataFrame, client_factory, checkpoint: str, name: str = "word_counts",
+                    trigger: str = "5 seconds") -> StreamingQuery:
+    """Keep the total count of every word in hash ``name``: per batch, the
+    updated totals are written once per field; replaying a batch writes the
+    same totals again, so the hash does not change."""
+    totals = word_tokens(records).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_hash(batch.withColumn("v", F.col("n").cast("string")), name, "word", "v", ["n"], client_factory)
+
+    return (totals.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())
+
+
+def start_province_minute_files(lines: DataFrame, path: str, checkpoint: str,
+                                trigger: str = "1 minute") -> StreamingQuery:
+    """Running click counts per province as ``(province,count)`` lines in one
+    folder per minute of writing time."""
+    d = with_parsed(lines, "__f", fields("line", ","))
+    d = d.where(F.size("__f") >= 3).select("line_id", field(F.col("__f"), 2).alias("province"))
+    counts = running_count_stream(d, "province", ["line_id"])
+    return stream_bucketed_text(counts, path, checkpoint, render_pair(F.col("province"), F.col("count")),
+                                wall_clock_bucket("yyyy-MM-dd-HH-mm"), trigger)
+
+
+def guarded_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Running word counts of the lines that pass the gate (no token
+    ``aaa``); quarantined lines are not counted."""
+    ok = guard(lines, F.coalesce(F.array_contains(fields("line", " "), "aaa"), F.lit(False)), on_error="drop")
+    return running_count_stream(tokenize(ok, "line", " ", keep=["line_id"]), "word", ["line_id", "pos"])
+
+
+def bulk_batch(client_factory, failed_path: str, quarantine_path: str, buffer: int = 1000,
+               retries: int = 2) -> Callable[[DataFrame, int], None]:
+    """Per batch: send port statistics as value tuples in buffers, keep the
+    rows that still failed after the retries, and quarantine rejected
+    records."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tuples = bulk_tuples(port_stats_rows(batch))
+            failed = bulk_load(tuples, "tuple", client_factory, buffer, retries)
+            failed.write.mode("overwrite").parquet(f"{failed_path}/batch_id={batch_id}")
+            _quarantine(rejected(batch, [PORT_TOPIC]), quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run

@@ -3,6 +3,7 @@ rejected records reach the quarantine, and a replayed batch changes nothing."""
 
 import datetime as dt
 import json
+import glob
 import os
 
 from rivulet.streaming.loaders import log_batch, monthly_table_writer, telemetry_batch
@@ -51,3 +52,49 @@ def test_log_batch(spark, tmp_path):
     assert [(r["level"], r["message"]) for r in spark.read.parquet(table).collect()] == [("02", "a")]
     assert spark.read.parquet(quarantine).count() == 1
     assert os.path.isdir(os.path.join(quarantine, "batch_id=3"))
+
+
+def test_bulk_batch_keeps_failures(spark, tmp_path):
+    sent = str(tmp_path / "sent")
+    os.makedirs(sent)
+
+    def factory():
+        class Client:
+            # a made-up store that is down for every buffer
+            def send(self, tuples):
+                raise OSError("down")
+        return Client()
+
+    from rivulet.streaming.loaders import bulk_batch
+    recs = _records(spark, [("nf-port-stats", _port(1772400000000, [ELEM, ELEM]))])
+    failed, quarantine = str(tmp_path / "failed"), str(tmp_path / "q")
+    bulk_batch(factory, failed, quarantine)(recs, 5)
+    rows = spark.read.parquet(failed).collect()
+    assert len(rows) == 2 and all(r["tuple"].startswith("('N1','port_flow','p'") for r in rows)
+
+
+def test_word_hash_stream(spark, tmp_path):
+    from rivulet.plans.topics import word_counts_to_hash
+    from rivulet.streaming.loaders import start_word_hash
+
+    log = str(tmp_path / "hash")
+    os.makedirs(log)
+
+    def factory():
+        class Client:
+            def hset(self, name, mapping):
+                with open(os.path.join(log, f"{os.getpid()}-{id(mapping)}-{len(os.listdir(log))}.json"), "w") as f:
+                    json.dump(mapping, f)
+        return Client()
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = spark.read.parquet(f"{base}/topic_records.parquet").schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "topic_records.parquet").parquet(base)
+    q = start_word_hash(stream, factory, str(tmp_path / "ck"))
+    q.processAllAvailable()
+    q.stop()
+    state = {}
+    for p in sorted(glob.glob(os.path.join(log, "*.json")), key=os.path.getmtime):
+        state.update(json.load(open(p)))
+    want = {r["field"]: r["value"] for r in word_counts_to_hash(spark, base).collect()}
+    assert state == want
