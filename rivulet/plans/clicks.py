@@ -16,7 +16,7 @@ from rivulet.operators.parsing import field, fields, parse_delimited, route, wit
 from rivulet.operators.running import id_block, running_count
 from rivulet.operators.windows import flag_late, session_counts, sliding_counts, window_counts
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, millis_text as _mt, secs as _secs
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 CLICK_SCHEMA = [("user_id", "bigint"), ("ad_id", "bigint"), ("province", "string"), ("city", "string"),
                 ("ts", "bigint")]
@@ -24,7 +24,7 @@ _INT_CHECK = {"user_id": is_int_text, "ad_id": is_int_text, "ts": is_int_text}
 
 
 def click_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "ad_click_lines")
+    return spread(read_table(spark, base, "ad_click_lines"))
 
 
 def parse_clicks(lines: DataFrame) -> DataFrame:

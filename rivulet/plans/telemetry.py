@@ -10,7 +10,10 @@ from rivulet.functions.render import values_tuple
 from rivulet.operators.alerts import jumps
 from rivulet.operators.running import time_block
 from rivulet.operators.telemetry import (
+    ACCOUNT_TOPIC,
+    PORT_TOPIC,
     SESSION_FIELDS,
+    SESSION_TOPIC,
     TELEMETRY_TOPICS,
     account_flow_rows,
     classify,
@@ -23,7 +26,7 @@ from rivulet.operators.telemetry import (
 from rivulet.operators.windows import flag_late
 from rivulet.sources.broker import select_topics
 from rivulet.plans.sqltext import ts as _ts
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 LOG_TOPIC = "app-log"
 
@@ -32,33 +35,38 @@ def topic_records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_records")
 
 
+def telemetry_records(spark: SparkSession, base: str, topics=TELEMETRY_TOPICS) -> DataFrame:
+    """Records of the given topics, spread over the cores before parsing."""
+    return spread(select_topics(topic_records(spark, base), topics))
+
+
 def telemetry_record_validation(spark: SparkSession, base: str) -> DataFrame:
     """Every telemetry record with the loaders' verdict and the size of its
     ``data`` array."""
-    d = classify(select_topics(topic_records(spark, base), TELEMETRY_TOPICS))
+    d = classify(telemetry_records(spark, base))
     return d.select("topic", "partition", "offset", "status", "elements")
 
 
 def port_stats_jdbc_load(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse rows of port statistics: one per port element of every
     accepted type 5 record."""
-    return port_stats_rows(topic_records(spark, base))
+    return port_stats_rows(telemetry_records(spark, base, [PORT_TOPIC]))
 
 
 def account_flows_jdbc_load(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse rows of account flows: one per MAC element of every accepted
     type 6 record."""
-    return account_flow_rows(topic_records(spark, base))
+    return account_flow_rows(telemetry_records(spark, base, [ACCOUNT_TOPIC]))
 
 
 def session_status_flatten(spark: SparkSession, base: str) -> DataFrame:
     """One typed row per accepted session status record (type 1)."""
-    return session_status_flatten_rows(topic_records(spark, base))
+    return session_status_flatten_rows(telemetry_records(spark, base, [SESSION_TOPIC]))
 
 
 def port_stats_bulk_load(spark: SparkSession, base: str) -> DataFrame:
     """Port statistics rendered as SQL ``VALUES`` tuples for bulk loading."""
-    rows = port_stats_rows(topic_records(spark, base))
+    rows = port_stats_rows(telemetry_records(spark, base, [PORT_TOPIC]))
     return rows.select(values_tuple(rows).alias("tuple"))
 
 
@@ -67,7 +75,7 @@ _PORT_SUMS = ["recv_byte", "send_byte", "recv_drop_pkt", "send_drop_pkt", "recv_
 
 def port_traffic_window_totals(spark: SparkSession, base: str) -> DataFrame:
     """Port traffic per device in 5-minute windows of measurement time."""
-    rows = port_stats_rows(topic_records(spark, base))
+    rows = port_stats_rows(telemetry_records(spark, base, [PORT_TOPIC]))
     g = rows.groupBy("nfid", F.window("time", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("elements"), *[F.sum(c).cast("bigint").alias(c) for c in _PORT_SUMS])
     return g.select("nfid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -81,7 +89,7 @@ def account_flow_window_totals(spark: SparkSession, base: str) -> DataFrame:
     """Account traffic per device and VNI in 5-minute windows, with the
     number of distinct MACs.  Rows are first combined per MAC, so the
     distinct count needs no second pass over the elements."""
-    rows = account_flow_rows(topic_records(spark, base))
+    rows = account_flow_rows(telemetry_records(spark, base, [ACCOUNT_TOPIC]))
     keys = ["nfid", "vni", F.window("time", "5 minutes").alias("w")]
     per_mac = rows.groupBy(*keys, "mac").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in _ACCOUNT_SUMS])
@@ -95,7 +103,7 @@ def account_flow_window_totals(spark: SparkSession, base: str) -> DataFrame:
 def account_flow_rate_jumps(spark: SparkSession, base: str) -> DataFrame:
     """MAC elements whose received bit rate is more than 600 away from the
     previous measurement of the same device and MAC, in arrival order."""
-    rows = account_flow_rows(topic_records(spark, base), with_source=True)
+    rows = account_flow_rows(telemetry_records(spark, base, [ACCOUNT_TOPIC]), with_source=True)
     order = ["ts", "partition", "offset", "pos"]
     d = jumps(rows, ["nfid", "mac"], "recv_bps", order, time_block("ts", 3600), 600,
               previous="previous_recv_bps")
@@ -127,7 +135,7 @@ def log_level_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 def late_telemetry_records(spark: SparkSession, base: str) -> DataFrame:
     """Telemetry records whose 1-minute measurement-time window had closed,
     with 1 second of allowed disorder, before they arrived."""
-    m = measurement_time(select_topics(topic_records(spark, base), TELEMETRY_TOPICS))
+    m = measurement_time(telemetry_records(spark, base))
     order = ["ts", "partition", "offset", "topic"]
     d = flag_late(m, F.col("event_time"), order, time_block("ts", 600), "1 minute", "1 second")
     return d.select("topic", "partition", "offset", "event_time", "window_start", "late")
@@ -342,7 +350,7 @@ FROM m"""
 def telemetry_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Telemetry records the loaders reject, with the reason; records without
     a value and empty data arrays are not errors and are not quarantined."""
-    return rejected(topic_records(spark, base))
+    return rejected(telemetry_records(spark, base))
 
 
 TELEMETRY_QUARANTINE_SQL = f"""
