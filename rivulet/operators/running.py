@@ -11,10 +11,13 @@ that task is the whole job.  ``prefix_scan`` splits the order into blocks:
    aggregate of all *earlier* blocks of the key (the carried-in prefix);
 3. the prefix is joined back on ``(key, block)`` and combined.
 
-Steps 1 and 2 share one shuffle (the summary is aggregated from the windowed
-frame, so the exchange is reused) and the join keeps the big side's
-partitioning.  Only associative aggregates are supported: sum, max, min;
-count and lag are expressed through them.
+Only the rows themselves are shuffled in full (on ``(key, block)``, for
+step 1); the summary of step 2 is a partial aggregation of the same input,
+a few values per key and block, and the join of step 3 keeps the big side's
+partitioning (adaptive execution broadcasts the summary when it is small).
+Only associative aggregates are supported: sum, max, min; count and lag are
+expressed through them.  ``prefix_scans`` computes several of them in one
+pass.
 """
 
 from __future__ import annotations
@@ -69,29 +72,48 @@ def prefix_scan(
     decides how a key's history is cut into parallel tasks.  Rows with null
     keys form their own group.  The result is the same for any block choice.
     """
-    fn = _AGGS[agg]
+    return prefix_scans(df, keys, order, block, [(out, value, agg, inclusive)])
+
+
+def prefix_scans(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    block: Column,
+    specs: Sequence[tuple[str, Column, str, bool]],
+) -> DataFrame:
+    """Several running aggregates over the same keys and order in one pass:
+    ``specs`` lists ``(out, value, agg, inclusive)``.  One shuffle, one window
+    operator and one join serve all of them."""
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    d = df.withColumn(_KEY, key).withColumn(_BLOCK, block).withColumn(_VALUE, value)
-    frame_end = Window.currentRow if inclusive else -1
-    w_local = (
-        Window.partitionBy(_KEY, _BLOCK)
-        .orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    d = d.withColumn(_LOCAL, fn(_VALUE).over(w_local))
-    summary = d.groupBy(_KEY, _BLOCK).agg(fn(_VALUE).alias(_CARRY))
+    d = df.withColumn(_KEY, key).withColumn(_BLOCK, block)
+    w = Window.partitionBy(_KEY, _BLOCK).orderBy(*_cols(order))
+    helpers = [_KEY, _BLOCK]
+    summary_aggs = []
+    for i, (out, value, agg, inclusive) in enumerate(specs):
+        fn = _AGGS[agg]
+        v, local, carry = f"{_VALUE}{i}", f"{_LOCAL}{i}", f"{_CARRY}{i}"
+        frame_end = Window.currentRow if inclusive else -1
+        frame = w.rowsBetween(Window.unboundedPreceding, frame_end)
+        d = d.withColumn(v, value).withColumn(local, fn(v).over(frame))
+        summary_aggs.append(fn(v).alias(carry))
+        helpers += [v, local, carry]
+    summary = d.groupBy(_KEY, _BLOCK).agg(*summary_aggs)
     w_blocks = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(_KEY, _BLOCK, fn(_CARRY).over(w_blocks).alias(_CARRY))
+    summary = summary.select(_KEY, _BLOCK, *[
+        _AGGS[agg](f"{_CARRY}{i}").over(w_blocks).alias(f"{_CARRY}{i}") for i, (_, _, agg, _) in enumerate(specs)])
     d = d.join(summary, on=[_KEY, _BLOCK], how="left")
-    if agg == "sum":
-        combined = F.when(
-            F.col(_LOCAL).isNull() & F.col(_CARRY).isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(F.col(_LOCAL), F.lit(0)))
-    elif agg == "max":
-        combined = F.greatest(F.col(_CARRY), F.col(_LOCAL))
-    else:
-        combined = F.least(F.col(_CARRY), F.col(_LOCAL))
-    return d.withColumn(out, combined).drop(_KEY, _BLOCK, _VALUE, _LOCAL, _CARRY)
+    for i, (out, _, agg, _) in enumerate(specs):
+        local, carry = F.col(f"{_LOCAL}{i}"), F.col(f"{_CARRY}{i}")
+        if agg == "sum":
+            combined = F.when(local.isNull() & carry.isNull(), F.lit(None)).otherwise(
+                F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
+        elif agg == "max":
+            combined = F.greatest(carry, local)
+        else:
+            combined = F.least(carry, local)
+        d = d.withColumn(out, combined)
+    return d.drop(*helpers)
 
 
 def running_count(df, keys, order, block, out="count", inclusive=True):
@@ -142,8 +164,8 @@ def running_mean(df, keys, value, order, block, out="mean", emit="each"):
     v = F.col(value) if isinstance(value, str) else value
     if emit == "final":
         return df.groupBy(*keys).agg(F.avg(v).alias(out))
-    r = prefix_scan(df, keys, order, block, v, "sum", "__mean_sum")
-    r = running_count(r, keys, order, block, out="__mean_n")
+    r = prefix_scans(df, keys, order, block, [("__mean_sum", v, "sum", True),
+                                              ("__mean_n", F.lit(1).cast("bigint"), "sum", True)])
     return r.withColumn(out, (F.col("__mean_sum") / F.col("__mean_n")).cast("double")).drop(
         "__mean_sum", "__mean_n"
     )

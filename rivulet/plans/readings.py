@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import is_int_text
 from rivulet.operators.alerts import jumps, window_jumps
 from rivulet.operators.parsing import parse_delimited
-from rivulet.operators.running import id_block, prefix_scan, running_max, running_max_by
+from rivulet.operators.running import id_block, prefix_scans, running_max_by
 from rivulet.operators.windows import count_windows, flag_late, sliding_count_windows, window_sequences
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, secs as _secs
 from rivulet.sources.tables import read_table
@@ -85,9 +85,9 @@ def reading_running_max(spark: SparkSession, base: str) -> DataFrame:
     reading."""
     r = accepted_readings(reading_lines(spark, base))
     order, block = _order()
-    d = running_max(r, ["user"], "value", order, block, out="max_value")
     first = F.struct(F.col("line_id").alias("id"), F.col("time").alias("time"))
-    d = prefix_scan(d, ["user"], order, block, first, "min", "first")
+    d = prefix_scans(r, ["user"], order, block, [("max_value", F.col("value"), "max", True),
+                                                 ("first", first, "min", True)])
     return d.select("line_id", "user", F.col("first.time").alias("time"), "max_value")
 
 

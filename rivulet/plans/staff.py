@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_blank, is_decimal_text, is_int32_text
 from rivulet.operators.parsing import field, fields, with_parsed
-from rivulet.operators.running import id_block, prefix_scan, running_mean
+from rivulet.operators.running import id_block, prefix_scans, running_mean
 from rivulet.operators.snapshots import member_versions, snapshot
 from rivulet.plans.sqltext import blank as _blank, isdec as _isdec, isint as _isint, jsplit as _jsplit
 from rivulet.sources.tables import read_table
@@ -85,9 +85,10 @@ def department_name_salary_maps(spark: SparkSession, base: str) -> DataFrame:
     a known name gives the whole department map of name to running total."""
     s = integer_salaries(staff_lines(spark, base))
     block = id_block("line_id")
-    s = prefix_scan(s, ["department", "name"], ["line_id"], block, F.col("salary").cast("bigint"), "sum", "total")
-    s = prefix_scan(s, ["department", "name"], ["line_id"], block, F.col("line_id"), "max", "prev_seen",
-                    inclusive=False)
+    s = prefix_scans(s, ["department", "name"], ["line_id"], block, [
+        ("total", F.col("salary").cast("bigint"), "sum", True),
+        ("prev_seen", F.col("line_id"), "max", False),
+    ])
     versions = member_versions(s, ["department"], "name", "line_id")
     known = s.where(F.col("prev_seen").isNotNull())
     snap = snapshot(known, versions, ["department"], "line_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.parsing import fields, guard, tokenize
 from rivulet.operators.rules import match_current_rule
-from rivulet.operators.running import id_block, prefix_scan, running_count, time_block
+from rivulet.operators.running import id_block, prefix_scan, prefix_scans, running_count, time_block
 from rivulet.plans.sqltext import jsplit as _jsplit, ts as _ts
 from rivulet.sources.tables import read_table
 
@@ -75,10 +75,12 @@ def word_counts_with_expiry(spark: SparkSession, base: str, expiry_seconds: int
     inst = t.groupBy("word", "arrived_at").agg(F.count(F.lit(1)).alias("c"))
     block = time_block("arrived_at", 86400)
     packed = F.struct(F.col("arrived_at").alias("t"))
-    inst = prefix_scan(inst, ["word"], ["arrived_at"], block, packed, "max", "__prev", inclusive=False)
+    inst = prefix_scans(inst, ["word"], ["arrived_at"], block, [
+        ("__prev", packed, "max", False),
+        ("__before", F.col("c"), "sum", False),
+    ])
     gap = F.unix_micros("arrived_at") - F.unix_micros(F.col("__prev.t"))
     inst = inst.withColumn("__restart", F.col("__prev").isNull() | (gap >= F.lit(expiry_seconds * 1_000_000)))
-    inst = prefix_scan(inst, ["word"], ["arrived_at"], block, F.col("c"), "sum", "__before", inclusive=False)
     inst = inst.withColumn("__before", F.coalesce(F.col("__before"), F.lit(0)))
     inst = prefix_scan(inst, ["word"], ["arrived_at"], block,
                        F.when(F.col("__restart"), F.col("__before")), "max", "__seg_start")

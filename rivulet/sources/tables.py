@@ -19,7 +19,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     (JSON parsing) when it yields fewer partitions than cores, as a single
     small file does.  A large input already has enough splits and is
     returned unchanged, so no shuffle is added at scale."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as planned
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
