@@ -93,11 +93,10 @@ def department_name_salary_maps(spark: SparkSession, base: str) -> DataFrame:
     known = s.where(F.col("prev_seen").isNotNull())
     snap = snapshot(known, versions, ["department"], "line_id",
                     F.struct(F.col("name").alias("key"), F.col("total").alias("value")), out="entries")
-    full = snap.select("line_id", F.map_from_entries("entries").alias("totals"))
+    full = snap.select("line_id", "department", F.map_from_entries("entries").alias("totals"))
     new = s.where(F.col("prev_seen").isNull()).select(
         "line_id", "department", F.create_map(F.col("name"), F.col("total")).alias("totals"))
-    known_rows = known.select("line_id", "department").join(full, "line_id")
-    return new.unionByName(known_rows.select("line_id", "department", "totals"))
+    return new.unionByName(full)
 
 
 # ---- reference SQL (DuckDB) ----
