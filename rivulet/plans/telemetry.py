@@ -30,6 +30,9 @@ from rivulet.sources.tables import read_table, spread
 
 LOG_TOPIC = "app-log"
 
+# A scan with no key runs one task per block: keep blocks short.
+GLOBAL_BLOCK_SECONDS = 10
+
 
 def topic_records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_records")
@@ -137,7 +140,7 @@ def late_telemetry_records(spark: SparkSession, base: str) -> DataFrame:
     with 1 second of allowed disorder, before they arrived."""
     m = measurement_time(telemetry_records(spark, base))
     order = ["ts", "partition", "offset", "topic"]
-    d = flag_late(m, F.col("event_time"), order, time_block("ts", 600), "1 minute", "1 second")
+    d = flag_late(m, F.col("event_time"), order, time_block("ts", GLOBAL_BLOCK_SECONDS), "1 minute", "1 second")
     return d.select("topic", "partition", "offset", "event_time", "window_start", "late")
 
 

@@ -55,7 +55,7 @@ def word_tokens(records: DataFrame) -> DataFrame:
 def topic_word_running_counts(records: DataFrame) -> DataFrame:
     """Running count per word in arrival order (``ts``, partition, offset)."""
     t = word_tokens(records)
-    return running_count(t, ["word"], ["ts", "partition", "offset", "pos"], time_block("ts", 3600), out="count")
+    return running_count(t, ["word"], ["ts", "partition", "offset", "pos"], time_block("ts", 60), out="count")
 
 
 def topic_word_counts_to_day_files(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,10 @@ from rivulet.sources.tables import read_table
 
 FORBIDDEN_TOKEN = "aaa"
 
+# The keyword in force is one timeline with no key: one task per block, so
+# blocks are short.
+GLOBAL_BLOCK_SECONDS = 10
+
 
 def text_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines")
@@ -94,7 +98,8 @@ def keyword_rule_matches(spark: SparkSession, base: str) -> DataFrame:
     """Each line against the keyword in force when it arrives."""
     lines = text_lines(spark, base)
     rules = read_table(spark, base, "keyword_rules")
-    d = match_current_rule(lines, rules, "line", "arrived_at", "line_id", "line", "arrived_at", "rule_id")
+    d = match_current_rule(lines, rules, "line", "arrived_at", "line_id", "line", "arrived_at", "rule_id",
+                           block_seconds=GLOBAL_BLOCK_SECONDS)
     return d.select("line_id", "rule", "matched")
 
 
