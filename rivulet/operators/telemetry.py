@@ -116,32 +116,85 @@ def _no_value(text: Column) -> Column:
     return text.isNull() | (text == F.lit("")) | (text == F.lit("null"))
 
 
+_HEAD = ["msg_type", "nfid", "type", "timetick"]
+
+
+def _typed(extra: list[T.StructField]) -> T.StructType:
+    fields = [T.StructField(n, T.StringType()) for n in _HEAD] + extra
+    return T.StructType(fields + [T.StructField(_BAD, T.StringType())])
+
+
+# Whole-message schemas per topic (leaves as text).  A message whose shape
+# does not fit (``data`` not an array, ``account`` not an object, ...) is
+# flagged in the corrupt-record column and classified from its envelope.
+PORT_DOC_SCHEMA = _typed([T.StructField("data", PORT_ITEMS_SCHEMA)])
+ACCOUNT_DOC_SCHEMA = _typed([T.StructField("account", ACCOUNT_SCHEMA), T.StructField("data", ACCOUNT_ITEMS_SCHEMA)])
+SESSION_DOC_SCHEMA = _typed([T.StructField("data", SESSION_DATA_SCHEMA)])
+
+
 def classify(records: DataFrame) -> DataFrame:
     """One status per telemetry record: whether the warehouse loaders accept
     it and, if not, the first reason.  Adds ``status``, ``elements`` (size of
-    ``data`` when it is an array), and the parsed ``items`` / ``account_doc`` /
-    ``session_doc`` used by the flatteners."""
-    d = parse_envelope(records)
+    ``data`` when it is an array), ``doc`` (nfid, type, timetick) and the
+    parsed ``port_items`` / ``account_items`` / ``account_doc`` /
+    ``session_doc`` used by the flatteners.
+
+    Well-formed messages are parsed once, with their topic's whole schema.
+    Only messages that do not fit it (malformed JSON, unexpected shapes) are
+    parsed again as an envelope, whose ``data`` and ``account`` are then read
+    according to what they turn out to be."""
     topic = F.col("topic")
-    data_text = F.col("doc.data")
-    is_array = _starts(data_text, "[")
-    port_items = F.when(topic == PORT_TOPIC, F.from_json(data_text, PORT_ITEMS_SCHEMA))
-    account_items = F.when(topic == ACCOUNT_TOPIC, F.from_json(data_text, ACCOUNT_ITEMS_SCHEMA))
-    parsed = F.struct(
-        F.when(is_array, port_items).alias("port_items"),
-        F.when(is_array, account_items).alias("account_items"),
-        F.when((topic == ACCOUNT_TOPIC) & _starts(F.col("doc.account"), "{"),
-               F.from_json(F.col("doc.account"), ACCOUNT_SCHEMA)).alias("account_doc"),
-        F.when((topic == SESSION_TOPIC) & _starts(data_text, "{"),
-               F.from_json(data_text, SESSION_DATA_SCHEMA)).alias("session_doc"),
+    text = F.col("text")
+    d = records.withColumn("text", F.col("value").cast("string"))
+    typed = F.struct(
+        F.when(topic == PORT_TOPIC, F.from_json(text, PORT_DOC_SCHEMA, _JSON_OPTS)).alias("p"),
+        F.when(topic == ACCOUNT_TOPIC, F.from_json(text, ACCOUNT_DOC_SCHEMA, _JSON_OPTS)).alias("a"),
+        F.when(topic == SESSION_TOPIC, F.from_json(text, SESSION_DOC_SCHEMA, _JSON_OPTS)).alias("s"),
+    )
+    d = with_parsed(d, "__t", typed)
+    p, a, s_ = F.col("__t.p"), F.col("__t.a"), F.col("__t.s")
+    fits = ((p.isNotNull() | a.isNotNull() | s_.isNotNull())
+            & F.coalesce(p[_BAD], a[_BAD], s_[_BAD]).isNull()
+            & _starts(text, "{"))
+    d = d.withColumn("__fast", F.coalesce(fits, F.lit(False)))
+
+    # envelope path, only for messages that did not fit their schema
+    env = F.when(~F.col("__fast"), F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTS))
+    d = with_parsed(d, "__env", env)
+    e_data = F.col("__env.data")
+    e_array = _starts(e_data, "[")
+    slow = F.struct(
+        F.when(e_array & (topic == PORT_TOPIC), F.from_json(e_data, PORT_ITEMS_SCHEMA)).alias("port_items"),
+        F.when(e_array & (topic == ACCOUNT_TOPIC), F.from_json(e_data, ACCOUNT_ITEMS_SCHEMA)).alias("account_items"),
+        F.when((topic == ACCOUNT_TOPIC) & _starts(F.col("__env.account"), "{"),
+               F.from_json(F.col("__env.account"), ACCOUNT_SCHEMA)).alias("account_doc"),
+        F.when((topic == SESSION_TOPIC) & _starts(e_data, "{"),
+               F.from_json(e_data, SESSION_DATA_SCHEMA)).alias("session_doc"),
     )
-    d = with_parsed(d, "__parts", parsed)
-    d = d.select("*", "__parts.*").drop("__parts")
+    d = with_parsed(d, "__slow", F.when(~F.col("__fast"), slow))
+
+    fast = F.col("__fast")
+    d = d.withColumn("doc", F.when(fast, F.struct(*[F.coalesce(p[n], a[n], s_[n]).alias(n) for n in _HEAD]))
+                     .otherwise(F.struct(*[F.col(f"__env.{n}").alias(n) for n in _HEAD])))
+    d = d.withColumn("port_items", F.when(fast, p["data"]).otherwise(F.col("__slow.port_items")))
+    d = d.withColumn("account_items", F.when(fast, a["data"]).otherwise(F.col("__slow.account_items")))
+    d = d.withColumn("account_doc", F.when(fast, a["account"]).otherwise(F.col("__slow.account_doc")))
+    d = d.withColumn("session_doc", F.when(fast, s_["data"]).otherwise(F.col("__slow.session_doc")))
+
+    # what ``data`` is: missing (absent or null), an array, an object, or other
+    fast_kind = F.when(p["data"].isNotNull() | a["data"].isNotNull(), "array") \
+        .when(s_["data"].isNotNull(), "object").otherwise("missing")
+    slow_kind = F.when(e_data.isNull(), "missing").when(e_array, "array") \
+        .when(_starts(e_data, "{"), "object").otherwise("other")
+    d = d.withColumn("__kind", F.when(fast, fast_kind).otherwise(slow_kind))
+    is_array = F.col("__kind") == "array"
     d = d.withColumn(
         "elements",
         F.when(is_array, F.coalesce(F.size("port_items"), F.size("account_items"),
-                                    F.json_array_length(data_text))).cast("int"),
+                                    F.json_array_length(e_data))).cast("int"),
     )
+    is_object = fast | F.coalesce(F.col("__env").isNotNull() & F.col(f"__env.{_BAD}").isNull()
+                                  & _starts(text, "{"), F.lit(False))
 
     counter_ok = " and ".join(f"e.{c} rlike '^-?[0-9]+$' and try_cast(e.{c} as bigint) is not null"
                               for c in PORT_COUNTERS)
@@ -150,15 +203,15 @@ def classify(records: DataFrame) -> DataFrame:
         F.col("port_items").isNull() | F.expr(f"exists(port_items, e -> e is null or not ({counter_ok}))"),
     ).otherwise(F.lit(False))
 
-    usable_data = F.when(topic == SESSION_TOPIC, _starts(data_text, "{") | is_array).otherwise(is_array)
+    usable = F.when(topic == SESSION_TOPIC, F.col("__kind").isin("object", "array")).otherwise(is_array)
     tick = tick_state(F.col("doc.timetick"), trim=False)
     tick6 = tick_state(F.col("doc.timetick"), trim=True)
     bad_tick = F.when(topic == ACCOUNT_TOPIC, tick6 == "bad").otherwise(tick == "bad")
 
     status = (
-        F.when(_no_value(F.col("text")), "no_value")
-        .when(~F.col("is_object"), "bad_json")
-        .when(data_text.isNull() | ~usable_data, "missing_data")
+        F.when(_no_value(text), "no_value")
+        .when(~is_object, "bad_json")
+        .when((F.col("__kind") == "missing") | ~usable, "missing_data")
         .when((topic == ACCOUNT_TOPIC) & F.col("account_doc").isNull(), "missing_account")
         .when(bad_tick, "bad_timetick")
         .when(bad_counter, "bad_counter")
@@ -166,7 +219,8 @@ def classify(records: DataFrame) -> DataFrame:
         .when((topic == SESSION_TOPIC) & is_array, "missing_data")
         .otherwise("ok")
     )
-    return d.withColumn("status", status)
+    d = d.withColumn("status", status).withColumn("is_object", is_object)
+    return d.drop("__t", "__fast", "__env", "__slow", "__kind")
 
 
 def _records_of(records: DataFrame, topic: str) -> DataFrame:
@@ -186,7 +240,8 @@ def port_stats_rows(records: DataFrame, with_source: bool = False) -> DataFrame:
     )
     cols = [F.col("nfid"), F.col("type")]
     cols += [F.col(f"e.{c}").alias(c) for c in PORT_TEXT_FIELDS]
-    cols += [strict_int(F.col(f"e.{c}")).alias(c) for c in PORT_COUNTERS]
+    # accepted records passed the counter check, so every counter is integer text
+    cols += [F.col(f"e.{c}").try_cast("bigint").alias(c) for c in PORT_COUNTERS]
     cols += [F.col("time")]
     if with_source:
         cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("ts"), F.col("pos").cast("int").alias("pos")] + cols

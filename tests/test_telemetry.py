@@ -69,6 +69,12 @@ CASES = [
                                  "up_bytes": "12", "ipv6_wan_ip": ""}), "ok", None),
     (SESSION, msg(SESSION, data=[]), "empty_data", 0),
     (SESSION, msg(SESSION, data=None), "missing_data", None),
+    (PORT, msg(PORT, data={"port": "x"}), "missing_data", None),
+    (PORT, msg(PORT, data="x"), "missing_data", None),
+    (PORT, msg(PORT, data=[1]), "bad_counter", 1),
+    (ACCOUNT, msg(ACCOUNT, account="x", data=[{"mac": "m"}]), "missing_account", 1),
+    (SESSION, msg(SESSION, data=[1]), "missing_data", 1),
+    (SESSION, "  " + msg(SESSION, data={"account": "sub-2"}), "ok", None),
 ]
 
 
@@ -98,8 +104,8 @@ def test_account_rows(spark):
 
 
 def test_session_rows(spark):
-    rows = session_status_rows(records(spark, [(t, v) for t, v, _, _ in CASES])).collect()
-    assert len(rows) == 1
+    rows = session_status_rows(records(spark, [(t, v) for t, v, _, _ in CASES])).orderBy("account").collect()
+    assert [r["account"] for r in rows] == ["sub-1", "sub-2"]
     r = rows[0]
     assert r["pppoe_first_err"] == -1 and r["up_bytes"] == 12 and r["ipv6_wan_ip"] == ""
     assert r["pppoe_first_err_time"] == dt.datetime(2026, 3, 1, 23, 29, 28)
