@@ -292,10 +292,17 @@ def rejected(records: DataFrame, topics=TELEMETRY_TOPICS) -> DataFrame:
     )
 
 
+TICK_SCHEMA = _text_struct(["timetick"], corrupt=True)
+
+
 def measurement_time(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object with an integer tick (bare or
-    quoted digits), with that tick as ``event_time`` in milliseconds."""
-    d = parse_envelope(records).where(F.col("is_object"))
+    quoted digits), with that tick as ``event_time`` in milliseconds.  Only
+    the tick is read; the rest of the message is skipped by the parser."""
+    d = records.withColumn("text", F.col("value").cast("string"))
+    d = with_parsed(d, "doc", F.from_json("text", TICK_SCHEMA, _JSON_OPTS))
+    ok_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{")
+    d = d.where(F.coalesce(ok_object, F.lit(False)))
     t = F.col("doc.timetick")
     ok = t.rlike(r"^[0-9]+$") & t.try_cast("bigint").isNotNull()
     return d.where(ok).withColumn("event_time", F.timestamp_millis(t.try_cast("bigint")))
