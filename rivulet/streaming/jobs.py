@@ -80,15 +80,25 @@ def landed_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
 
 def run_available(df: DataFrame, out_path: str, checkpoint: str, mode: str = "append",
                   partition_by: list[str] | None = None, fmt: str = "parquet",
-                  timeout_s: int = STREAM_TIMEOUT_S) -> None:
+                  timeout_s: int = STREAM_TIMEOUT_S, state_partitions: int | None = None) -> None:
     """Run a streaming query over everything available now into files at
     ``out_path`` and wait for it.  The file sink with its checkpoint is
-    exactly-once: a rerun after a stop commits each batch only once."""
+    exactly-once: a rerun after a stop commits each batch only once.
+    ``state_partitions`` sets the number of state partitions of a new query
+    (it is fixed in the checkpoint afterwards)."""
     w = df.writeStream.format(fmt).outputMode(mode).option("path", out_path) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    q = w.start()
+    spark = df.sparkSession
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # the query takes a copy of the session settings when it starts
+        q = w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
     try:
         finished = q.awaitTermination(timeout_s)
         if not finished:
@@ -102,7 +112,7 @@ def run_available(df: DataFrame, out_path: str, checkpoint: str, mode: str = "ap
 
 def _run_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = scratch_path(spark, name)
-    run_available(df, out, out + "-checkpoint")
+    run_available(df, out, out + "-checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.schema(df.schema).parquet(out)
 
 
@@ -135,7 +145,7 @@ def province_window_click_stream(lines: DataFrame, delay: str = "1 second") -> D
                     format_millis(F.col("window_end")).alias("end_text"))
 
 
-REPLAY_CHUNKS = 8
+REPLAY_CHUNKS = 4
 
 
 def stream_province_window_clicks(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
