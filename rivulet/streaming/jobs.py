@@ -26,6 +26,8 @@ from rivulet.sources.files import stream_lines
 from rivulet.streaming.stateful import (
     expiring_count_stream,
     jump_stream,
+    member_totals_stream,
+    recent_members_stream,
     running_count_stream,
     running_mean_stream,
 )
@@ -210,6 +212,17 @@ def department_mean_stream(salaries: DataFrame) -> DataFrame:
     return running_mean_stream(salaries, "department", "salary", ["line_id"], out="mean_salary")
 
 
+def department_recent_names_stream(named: DataFrame) -> DataFrame:
+    """Per staff line, the department's distinct names newest first."""
+    return recent_members_stream(named, "department", "name", ["line_id"])
+
+
+def department_name_totals_stream(salaries: DataFrame) -> DataFrame:
+    """Per staff line, the department's name-to-total map (a new name gives
+    only its own entry)."""
+    return member_totals_stream(salaries, "department", "name", "salary", ["line_id"])
+
+
 def expiring_word_count_stream(lines: DataFrame, expiry_seconds: int = 1) -> DataFrame:
     """Running word counts whose per-word state expires ``expiry_seconds``
     after the word was last seen (by arrival time)."""

@@ -122,3 +122,51 @@ def expiring_count_stream(df: DataFrame, key: str, time_col: str, order: Sequenc
     schema = _with(df.schema, T.StructField(out, T.LongType()))
     return df.withWatermark(time_col, watermark).groupBy(key).applyInPandasWithState(
         fold, schema, "n long, last timestamp", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def recent_members_stream(df: DataFrame, key: str, member: str, order: Sequence[str],
+                          out: str = "names") -> DataFrame:
+    """Per input row, the distinct members of its key seen so far, most
+    recent first (a repeat moves to the front).  The list is the key's state."""
+    cols = df.columns
+
+    def fold(k, pdfs, state):
+        names = list(state.get[0]) if state.exists else []
+        pdf = _sorted_batch(pdfs, order)
+        outs = []
+        for m in pdf[member]:
+            names = [m] + [x for x in names if x != m]
+            outs.append(list(names))
+        pdf[out] = outs
+        if len(pdf):
+            state.update((names,))
+        yield pdf[cols + [out]]
+
+    schema = _with(df.schema, T.StructField(out, T.ArrayType(T.StringType())))
+    return df.groupBy(key).applyInPandasWithState(fold, schema, "names array<string>", "append",
+                                                  GroupStateTimeout.NoTimeout)
+
+
+def member_totals_stream(df: DataFrame, key: str, member: str, value: str, order: Sequence[str],
+                         out: str = "totals") -> DataFrame:
+    """Per input row, a map of member to running total for its key: a new
+    member emits only its own entry, a known member the whole map.  The map
+    is the key's state."""
+    cols = df.columns
+
+    def fold(k, pdfs, state):
+        totals = dict(state.get[0]) if state.exists else {}
+        pdf = _sorted_batch(pdfs, order)
+        outs = []
+        for m, v in zip(pdf[member], pdf[value]):
+            known = m in totals
+            totals[m] = totals.get(m, 0) + int(v)
+            outs.append(dict(totals) if known else {m: totals[m]})
+        pdf[out] = outs
+        if len(pdf):
+            state.update((totals,))
+        yield pdf[cols + [out]]
+
+    schema = _with(df.schema, T.StructField(out, T.MapType(T.StringType(), T.LongType())))
+    return df.groupBy(key).applyInPandasWithState(fold, schema, "totals map<string,bigint>", "append",
+                                                  GroupStateTimeout.NoTimeout)

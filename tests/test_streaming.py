@@ -106,3 +106,17 @@ def test_ingest_reads_each_file_once(spark, tmp_path):
     jobs.ingest_lines(spark, str(landing), out, ck)
     got = sorted(r["value"] for r in spark.read.parquet(out).collect())
     assert got == sorted(["one", "\ttwo ", "", "ünï", "three"])
+
+
+def test_collection_state_streams(spark, base, tmp_path):
+    schema, _ = _landing(spark, base, "staff_lines", str(tmp_path / "feed"), 3)
+    lines = _stream(spark, schema, str(tmp_path / "feed"))
+    names_out, maps_out = str(tmp_path / "names"), str(tmp_path / "maps")
+    jobs.run_available(jobs.department_recent_names_stream(staff.names_seen(lines)), names_out,
+                       str(tmp_path / "ck1"))
+    jobs.run_available(jobs.department_name_totals_stream(staff.integer_salaries(lines)), maps_out,
+                       str(tmp_path / "ck2"))
+    _same(spark.read.parquet(names_out).select("line_id", "department", "names"),
+          staff.department_recent_names(spark, base))
+    _same(spark.read.parquet(maps_out).select("line_id", "department", "totals"),
+          staff.department_name_salary_maps(spark, base))
