@@ -170,3 +170,25 @@ def member_totals_stream(df: DataFrame, key: str, member: str, value: str, order
     schema = _with(df.schema, T.StructField(out, T.MapType(T.StringType(), T.LongType())))
     return df.groupBy(key).applyInPandasWithState(fold, schema, "totals map<string,bigint>", "append",
                                                   GroupStateTimeout.NoTimeout)
+
+
+def running_total_stream(df: DataFrame, key: str, value: str, order: Sequence[str], out: str = "total",
+                         dtype: T.DataType = T.DecimalType(18, 2)) -> DataFrame:
+    """One row per input row with the running sum of ``value`` for its key;
+    the sum is kept exactly (decimal text) as the key's state."""
+    cols = df.columns
+
+    def fold(k, pdfs, state):
+        total = decimal.Decimal(state.get[0]) if state.exists else decimal.Decimal(0)
+        pdf = _sorted_batch(pdfs, order)
+        sums = []
+        for v in pdf[value]:
+            total += decimal.Decimal(str(v))
+            sums.append(total)
+        pdf[out] = sums
+        if len(pdf):
+            state.update((str(total),))
+        yield pdf[cols + [out]]
+
+    schema = _with(df.schema, T.StructField(out, dtype))
+    return df.groupBy(key).applyInPandasWithState(fold, schema, "s string", "append", GroupStateTimeout.NoTimeout)

@@ -120,3 +120,25 @@ def test_collection_state_streams(spark, base, tmp_path):
           staff.department_recent_names(spark, base))
     _same(spark.read.parquet(maps_out).select("line_id", "department", "totals"),
           staff.department_name_salary_maps(spark, base))
+
+
+def test_rule_streams_match_tables(spark, base, tmp_path):
+    from rivulet.plans import sales as sales_plan
+    from rivulet.streaming.rules import judge_sales_batch, match_keywords_batch, sales_with_totals_stream
+
+    schema, _ = _landing(spark, base, "sale_feed", str(tmp_path / "sales"), 3)
+    totals = sales_with_totals_stream(_stream(spark, schema, str(tmp_path / "sales")))
+    out = str(tmp_path / "judged")
+    q = (totals.writeStream.foreachBatch(judge_sales_batch(spark, os.path.join(base, "threshold_rules.parquet"), out))
+         .option("checkpointLocation", str(tmp_path / "ck1")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = spark.read.parquet(out).drop("batch_id")
+    _same(got, sales_plan.sales_threshold_rewards(spark, base))
+
+    schema, _ = _landing(spark, base, "text_lines", str(tmp_path / "text"), 3)
+    out = str(tmp_path / "matched")
+    q = (_stream(spark, schema, str(tmp_path / "text")).writeStream
+         .foreachBatch(match_keywords_batch(spark, os.path.join(base, "keyword_rules.parquet"), out))
+         .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    _same(spark.read.parquet(out).drop("batch_id"), words.keyword_rule_matches(spark, base))
