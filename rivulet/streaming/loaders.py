@@ -113,11 +113,6 @@ def start_log_view(records: DataFrame, table_path: str, quarantine_path: str, ch
     return w.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def word_count_lines(counts: DataFrame) -> DataFrame:
-    """``(word,count)`` text lines from running counts."""
-    return counts.select(render_pair(F.col("word"), F.col("count")).alias("value"))
-
-
 # ---- word counts and click totals delivered to files and hashes ----
 
 def topic_word_count_stream(records: DataFrame) -> DataFrame:

@@ -142,3 +142,9 @@ def test_rule_streams_match_tables(spark, base, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start())
     q.awaitTermination(300)
     _same(spark.read.parquet(out).drop("batch_id"), words.keyword_rule_matches(spark, base))
+
+
+def test_table_stream_reads_a_single_file_table(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    jobs.run_available(jobs.table_stream(spark, base, "staff_lines"), out, str(tmp_path / "ck"))
+    assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(base, "staff_lines.parquet")).count()
