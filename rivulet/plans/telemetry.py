@@ -21,11 +21,11 @@ from rivulet.operators.telemetry import (
     measurement_time,
     port_stats_rows,
     rejected,
-    session_status_rows as session_status_flatten_rows,
+    session_status_rows,
 )
 from rivulet.operators.windows import flag_late
-from rivulet.sources.broker import select_topics
 from rivulet.plans.sqltext import ts as _ts
+from rivulet.sources.broker import select_topics
 from rivulet.sources.tables import read_table, spread
 
 LOG_TOPIC = "app-log"
@@ -64,7 +64,7 @@ def account_flows_jdbc_load(spark: SparkSession, base: str) -> DataFrame:
 
 def session_status_flatten(spark: SparkSession, base: str) -> DataFrame:
     """One typed row per accepted session status record (type 1)."""
-    return session_status_flatten_rows(telemetry_records(spark, base, [SESSION_TOPIC]))
+    return session_status_rows(telemetry_records(spark, base, [SESSION_TOPIC]))
 
 
 def port_stats_bulk_load(spark: SparkSession, base: str) -> DataFrame:
