@@ -12,11 +12,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from rivulet.session import builder

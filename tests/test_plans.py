@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from test_queries import CASES
 
 

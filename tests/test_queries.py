@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from oracle import diff, duckdb_over
 from rivulet.plans import clicks, devices, readings, sales, staff, telemetry, topics, words
 

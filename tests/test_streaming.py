@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from oracle import spark_rows
 from rivulet.plans import readings, staff, words
 from rivulet.streaming import jobs
