@@ -55,24 +55,6 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def land_in_order(spark: SparkSession, base: str, name: str, order_col: str, chunks: int, folder: str) -> str:
-    """Land table ``name`` in ``folder`` as ``chunks`` consecutive ranges of
-    ``order_col``, written one after another the way an upstream feed
-    delivers files, so a file stream reads them in arrival order.  Returns
-    the folder."""
-    use_utc(spark)
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        df.write.parquet(f"{folder}/chunk-0000")
-        return folder
-    step = (hi - lo) // chunks + 1
-    for i in range(chunks):
-        part = df.where((F.col(order_col) >= lo + i * step) & (F.col(order_col) < lo + (i + 1) * step))
-        part.write.parquet(f"{folder}/chunk-{i:04d}")
-    return folder
-
-
 def landed_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """A file stream over a landing folder of Parquet files, a bounded number
     of files per trigger."""
@@ -147,18 +129,12 @@ def province_window_click_stream(lines: DataFrame, delay: str = "1 second") -> D
                     format_millis(F.col("window_end")).alias("end_text"))
 
 
-REPLAY_CHUNKS = 4
-
-
-def stream_province_window_clicks(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Replay the click log as a stream (``chunks`` files landing in line
-    order, one per trigger) into 2-second province counts with a 1-second
-    watermark.  Returns the windows the stream emitted: clicks arriving after
-    their window closed are dropped, and windows still open when the input
-    ends are not emitted."""
-    folder = land_in_order(spark, base, "ad_click_lines", "line_id", chunks, scratch_path(spark, "click-feed"))
-    schema = spark.read.parquet(f"{base.rstrip('/')}/ad_click_lines.parquet").schema
-    s = province_window_click_stream(landed_stream(spark, folder, schema))
+def stream_province_window_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the click log's files (one per trigger) into 2-second province
+    counts with a 1-second watermark.  Returns the windows the stream
+    emitted: clicks arriving after their window closed are dropped, and
+    windows still open when the input ends are not emitted."""
+    s = province_window_click_stream(table_stream(spark, base, "ad_click_lines"))
     return _run_and_read(spark, s, "province-window-clicks")
 
 
@@ -180,14 +156,11 @@ def window_jump_stream(readings: DataFrame, size: str = "30 seconds", threshold:
     return e.select("a.line_id", "user", "window_start", "a.time", "a.value", "a.previous_value")
 
 
-def stream_reading_window_jump_alerts(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Replay the readings as a stream (``chunks`` files landing in line
-    order) into 30-second window jump alerts with a 1-second watermark;
-    returns the alerts of the windows it closed.  Readings arriving after
-    their window closed are dropped."""
-    folder = land_in_order(spark, base, "reading_lines", "line_id", chunks, scratch_path(spark, "reading-feed"))
-    schema = spark.read.parquet(f"{base.rstrip('/')}/reading_lines.parquet").schema
-    lines = landed_stream(spark, folder, schema)
+def stream_reading_window_jump_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the reading lines' files (one per trigger) into 30-second window
+    jump alerts with a 1-second watermark; returns the alerts of the windows
+    it closed.  Readings arriving after their window closed are dropped."""
+    lines = table_stream(spark, base, "reading_lines")
     readings = parse_readings(lines).where(F.col("status") == "ok").drop("status")
     return _run_and_read(spark, window_jump_stream(readings), "reading-window-jumps")
 
