@@ -10,9 +10,10 @@ Three message types arrive on their own topics:
 
 Every JSON leaf is read as text first and cast afterwards, so quoted numbers
 (``"12"``) are accepted and a malformed leaf can be reported instead of
-silently turning into null.  The envelope is parsed once with a
-corrupt-record column; only the ``data`` subtree is parsed a second time,
-with the schema of the record's type.  No Python runs per row.
+silently turning into null.  A message is parsed once, with its topic's whole
+schema and a corrupt-record column; only messages that do not fit (malformed
+JSON, ``data`` that is not an array, ...) are parsed again as an envelope to
+find out why.  No Python runs per row.
 """
 
 from __future__ import annotations
