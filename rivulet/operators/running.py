@@ -27,12 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KEY = "__scan_key"
-_BLOCK = "__scan_block"
-_VALUE = "__scan_value"
-_LOCAL = "__scan_local"
-_CARRY = "__scan_carry"
-
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 # Default block width for integer ids: rows of one key within this many ids
@@ -75,36 +69,58 @@ def prefix_scan(
     return prefix_scans(df, keys, order, block, [(out, value, agg, inclusive)])
 
 
+# Blocks per super-block when the per-block summaries are themselves scanned
+# block-wise (``levels=2``): a key's top-level prefix then covers 1/1024 of
+# its blocks.
+SUMMARY_FANOUT = 1024
+SUMMARY_LEVELS = 1
+
+
 def prefix_scans(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     block: Column,
     specs: Sequence[tuple[str, Column, str, bool]],
+    levels: int = SUMMARY_LEVELS,
 ) -> DataFrame:
     """Several running aggregates over the same keys and order in one pass:
     ``specs`` lists ``(out, value, agg, inclusive)``.  One shuffle, one window
-    operator and one join serve all of them."""
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    d = df.withColumn(_KEY, key).withColumn(_BLOCK, block)
-    w = Window.partitionBy(_KEY, _BLOCK).orderBy(*_cols(order))
-    helpers = [_KEY, _BLOCK]
-    summary_aggs = []
+    operator and one join serve all of them.
+
+    The carried-in prefix over a key's blocks runs in one task per key over
+    one summary row per block.  With ``levels=2`` that prefix is itself
+    computed block-wise, so the last single-task step per key sees one row
+    per ``SUMMARY_FANOUT`` blocks; it costs a second scan of the summaries
+    and pays off only when a key spans millions of blocks."""
+    tag = f"__scan{levels}"
+    k, b = f"{tag}_key", f"{tag}_block"
+    key = F.struct(*[F.col(c) for c in keys]) if keys else F.lit(0)
+    d = df.withColumn(k, key).withColumn(b, block)
+    w = Window.partitionBy(k, b).orderBy(*_cols(order))
+    helpers = [k, b]
+    summary_aggs, carries = [], []
     for i, (out, value, agg, inclusive) in enumerate(specs):
         fn = _AGGS[agg]
-        v, local, carry = f"{_VALUE}{i}", f"{_LOCAL}{i}", f"{_CARRY}{i}"
+        v, local, carry = f"{tag}_v{i}", f"{tag}_l{i}", f"{tag}_c{i}"
         frame_end = Window.currentRow if inclusive else -1
         frame = w.rowsBetween(Window.unboundedPreceding, frame_end)
         d = d.withColumn(v, value).withColumn(local, fn(v).over(frame))
         summary_aggs.append(fn(v).alias(carry))
+        carries.append((carry, agg))
         helpers += [v, local, carry]
-    summary = d.groupBy(_KEY, _BLOCK).agg(*summary_aggs)
-    w_blocks = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(_KEY, _BLOCK, *[
-        _AGGS[agg](f"{_CARRY}{i}").over(w_blocks).alias(f"{_CARRY}{i}") for i, (_, _, agg, _) in enumerate(specs)])
-    d = d.join(summary, on=[_KEY, _BLOCK], how="left")
+    summary = d.groupBy(k, b).agg(*summary_aggs)
+    if levels > 1:
+        # prefix over the key's earlier blocks, scanned in super-blocks
+        summary = prefix_scans(
+            summary, [k], [b], F.floor(F.col(b) / F.lit(SUMMARY_FANOUT)),
+            [(c, F.col(c), agg, False) for c, agg in carries], levels - 1)
+    else:
+        w_blocks = Window.partitionBy(k).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.select(k, b, *[_AGGS[agg](c).over(w_blocks).alias(c) for c, agg in carries])
+    d = d.join(summary, on=[k, b], how="left")
     for i, (out, _, agg, _) in enumerate(specs):
-        local, carry = F.col(f"{_LOCAL}{i}"), F.col(f"{_CARRY}{i}")
+        local, carry = F.col(f"{tag}_l{i}"), F.col(f"{tag}_c{i}")
         if agg == "sum":
             combined = F.when(local.isNull() & carry.isNull(), F.lit(None)).otherwise(
                 F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))

@@ -29,7 +29,7 @@ def test_plan_shape(spark, job):
     # The only single-partition step allowed is the prefix over per-block
     # summaries of a scan without a key: one row per block, not per input row.
     for child in _single_partition_inputs(plan):
-        assert "__scan_carry" in child and "__scan_block" in child, plan
+        assert re.search(r"__scan\d_block", child) and re.search(r"__scan\d_c\d", child), plan
 
 
 def test_scans_prune_columns(spark):

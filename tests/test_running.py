@@ -69,3 +69,21 @@ def test_global_scan_without_keys(spark):
     for i, _, v in rows:
         assert got[i] == best
         best = v if best is None else max(best, v)
+
+
+@pytest.mark.parametrize("fanout", [1, 2, 3])
+def test_hierarchical_block_prefix(spark, monkeypatch, fanout):
+    import rivulet.operators.running as running
+
+    monkeypatch.setattr(running, "SUMMARY_FANOUT", fanout)
+    rows = _rows(500 + fanout)
+    df = spark.createDataFrame(rows, "id long, k string, v long")
+    got = running.prefix_scans(df, ["k"], ["id"], id_block("id", 5), [("r", F.col("v"), "sum", True)], levels=2)
+    assert {r["id"]: r["r"] for r in got.collect()} == _expected(rows, "sum", True)
+    got = running.prefix_scans(df, [], ["id"], id_block("id", 4), [("m", F.col("v"), "max", False)], levels=3)
+    best, want = None, {}
+    for i, _, v in sorted(rows):
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert {r["id"]: r["m"] for r in got.collect()} == want
