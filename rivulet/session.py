@@ -60,9 +60,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can read a local folder."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["JOB_CONF", "builder", "use_utc", "shared_dir", "scratch_path", "local_path"]
+__all__ = ["JOB_CONF", "builder", "use_utc", "shared_dir", "scratch_path"]
