@@ -197,8 +197,13 @@ def classify(records: DataFrame) -> DataFrame:
     is_object = fast | F.coalesce(F.col("__env").isNotNull() & F.col(f"__env.{_BAD}").isNull()
                                   & _starts(text, "{"), F.lit(False))
 
-    counter_ok = " and ".join(f"e.{c} rlike '^-?[0-9]+$' and try_cast(e.{c} as bigint) is not null"
-                              for c in PORT_COUNTERS)
+    # all 12 counters of an element as one comma-joined text checked by one
+    # pattern (a null becomes "x", a comma inside a value changes the count),
+    # then the 64-bit range by casting
+    joined = "concat_ws(',', " + ", ".join(f"coalesce(e.{c}, 'x')" for c in PORT_COUNTERS) + ")"
+    pattern = "^(-?[0-9]+,){%d}-?[0-9]+$" % (len(PORT_COUNTERS) - 1)
+    in_range = " and ".join(f"try_cast(e.{c} as bigint) is not null" for c in PORT_COUNTERS)
+    counter_ok = f"{joined} rlike '{pattern}' and {in_range}"
     bad_counter = F.when(
         topic == PORT_TOPIC,
         F.col("port_items").isNull() | F.expr(f"exists(port_items, e -> e is null or not ({counter_ok}))"),

@@ -57,6 +57,9 @@ CASES = [
     (PORT, msg(PORT, data=[port_elem(recv_pkt=None)]), "bad_counter", 1),
     (PORT, msg(PORT, data=[port_elem(recv_pkt="12")]), "ok", 1),
     (PORT, msg(PORT, data=[port_elem(recv_pkt="1x")]), "bad_counter", 1),
+    (PORT, msg(PORT, data=[port_elem(recv_pkt="1,2", send_bps=Ellipsis)]), "bad_counter", 1),
+    (PORT, msg(PORT, data=[port_elem(recv_pkt="")]), "bad_counter", 1),
+    (PORT, msg(PORT, data=[port_elem(recv_pkt="99999999999999999999")]), "bad_counter", 1),
     (PORT, msg(PORT, timetick="", data=[port_elem()]), "ok", 1),
     (PORT, msg(PORT, timetick=" 1700000000123 ", data=[port_elem()]), "bad_timetick", 1),
     (PORT, msg(PORT, timetick="17:29", data=[port_elem()]), "bad_timetick", 1),
