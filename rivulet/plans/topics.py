@@ -11,7 +11,7 @@ from rivulet.operators.running import running_count, time_block
 from rivulet.operators.telemetry import TELEMETRY_TOPICS
 from rivulet.sources.broker import decode_json_records, decode_records, select_topics
 from rivulet.plans.sqltext import jsplit as _jsplit, ts as _ts
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, spread
 
 WORDS_TOPIC = "words"
 
@@ -28,7 +28,7 @@ def topic_record_decode(spark: SparkSession, base: str) -> DataFrame:
 def topic_json_decode(spark: SparkSession, base: str) -> DataFrame:
     """Telemetry values as schemaless JSON (``variant``); values that are not
     JSON are left out (see ``json_quarantine``)."""
-    d = decode_json_records(select_topics(topic_records(spark, base), TELEMETRY_TOPICS))
+    d = decode_json_records(spread(select_topics(topic_records(spark, base), TELEMETRY_TOPICS)))
     return d.where(F.col("parsed")).select("topic", "partition", "offset", "key", "value")
 
 
