@@ -32,6 +32,10 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 # Default block width for integer ids: rows of one key within this many ids
 # are scanned by one task.
 ID_BLOCK = 1 << 18
+# Block width for a scan with no key over integer ids: narrower, so the scan
+# has many tasks; used with two summary levels, since the number of blocks
+# grows with the input.
+GLOBAL_ID_BLOCK = 1 << 15
 
 
 def id_block(col: str | Column, width: int = ID_BLOCK) -> Column:

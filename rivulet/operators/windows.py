@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.running import prefix_scan, running_count
+from rivulet.operators.running import prefix_scan, prefix_scans, running_count
 
 _MICROS = 1_000_000
 
@@ -117,13 +117,15 @@ def session_counts(df: DataFrame, keys: Sequence[str], ts: str, gap: str, count_
 
 
 def flag_late(df: DataFrame, ts: Column, order: Sequence[str | Column], block: Column, size: str,
-              delay: str = "1 second", out: str = "late") -> DataFrame:
+              delay: str = "1 second", out: str = "late", levels: int = 1) -> DataFrame:
     """Flag rows that a streaming count over tumbling windows of ``size`` with
     ``delay`` of allowed disorder would drop: the row's window end is at or
     before the greatest event time seen strictly earlier in ``order`` (over
-    all keys) minus the delay.  Adds ``window_start`` and ``out``."""
+    all keys) minus the delay.  Adds ``window_start`` and ``out``.  With
+    blocks whose number grows with the input (id ranges), ``levels=2`` keeps
+    the final single-task step small (see ``prefix_scans``)."""
     size_s, delay_s = _interval_seconds(size), _interval_seconds(delay)
-    d = prefix_scan(df, [], order, block, ts, "max", "__seen", inclusive=False)
+    d = prefix_scans(df, [], order, block, [("__seen", ts, "max", False)], levels)
     start = F.window(ts, size)["start"]
     late = (start + F.make_dt_interval(secs=F.lit(size_s))) <= (
         F.col("__seen") - F.make_dt_interval(secs=F.lit(delay_s))

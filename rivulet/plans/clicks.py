@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import is_int_text
 from rivulet.functions.time import format_millis
 from rivulet.operators.parsing import field, fields, parse_delimited, route, with_parsed
-from rivulet.operators.running import id_block, running_count
+from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, running_count
 from rivulet.operators.windows import flag_late, session_counts, sliding_counts, window_counts
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, millis_text as _mt, secs as _secs
 from rivulet.sources.tables import read_table, spread
@@ -80,7 +80,8 @@ def late_click_flags(spark: SparkSession, base: str) -> DataFrame:
     """Clicks a 2-second window count with 1 second of allowed disorder would
     drop as late, judged in line order over all provinces."""
     v = valid_clicks(click_lines(spark, base))
-    d = flag_late(v, F.col("ts"), ["line_id"], id_block("line_id"), "2 seconds", "1 second")
+    d = flag_late(v, F.col("ts"), ["line_id"], id_block("line_id", GLOBAL_ID_BLOCK), "2 seconds", "1 second",
+                  levels=2)
     return d.select("line_id", "province", "ts", "window_start", "late")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import is_int_text
 from rivulet.operators.alerts import jumps, window_jumps
 from rivulet.operators.parsing import parse_delimited
-from rivulet.operators.running import id_block, prefix_scans, running_max_by
+from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, prefix_scans, running_max_by
 from rivulet.operators.windows import count_windows, flag_late, sliding_count_windows, window_sequences
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, secs as _secs
 from rivulet.sources.tables import read_table
@@ -75,8 +75,8 @@ def late_reading_flags(spark: SparkSession, base: str) -> DataFrame:
     """Readings a 30-second window with 1 second of allowed disorder would
     drop as late, judged in line order over all users."""
     r = accepted_readings(reading_lines(spark, base))
-    order, block = _order()
-    d = flag_late(r, F.timestamp_seconds("time"), order, block, "30 seconds", "1 second")
+    d = flag_late(r, F.timestamp_seconds("time"), ["line_id"], id_block("line_id", GLOBAL_ID_BLOCK), "30 seconds",
+                  "1 second", levels=2)
     return d.select("line_id", "user", "time", "window_start", "late")
 
 
