@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import in_slices, stored, table
-from rivulet.llm.tokens import Encoder, tokenizer_file
+from rivulet.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE = 4096
 END = 1
@@ -144,9 +144,9 @@ def token_pieces(docs: DataFrame, path: str, size: int = SEQUENCE, end: int = EN
     kind = docs.schema[doc_id].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = Encoder(path, keeps_space=False), TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
+        encode, part, seen = encoder(path, keeps_space=False).encode, TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
         for batch in in_slices(batches):
-            ids, number = encoder.encode(batch[1].to_pylist(), end)
+            ids, number = encode(batch[1].to_pylist(), end)
             pieces = -(-number // size)
             row = np.repeat(np.arange(len(number)), pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from rivulet.llm.common import in_slices, stored, table
 from rivulet.llm.components import components, local_links
+from rivulet.llm.groups import BOTH, by_whole_groups, tiled
 
 BITS = 64
 SEED = 42
@@ -76,8 +77,7 @@ def _blocks(number: int) -> list[int]:
 
 
 def _pairs(key: np.ndarray, value: np.ndarray, side: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs among rows sorted by key.  Side 0 rows meet only rows of
-    side 1, side 2 rows meet each other."""
+    """Linked pairs among the rows of each key."""
     coordinates = np.bitwise_count(value[:, None] ^ PIVOTS[None, :]).astype(np.int8)
     order = np.lexsort((coordinates[:, 0], key))
     key, value, side, coordinates = key[order], value[order], side[order], coordinates[order]
@@ -88,7 +88,7 @@ def _pairs(key: np.ndarray, value: np.ndarray, side: np.ndarray, distance: int)
         other = at + step
         near = (key[at] == key[other]) & (coordinates[other, 0] - coordinates[at, 0] <= distance)
         at, other = at[near], other[near]
-        good = (side[at] == 2) | (side[at] != side[other])
+        good = (side[at] == BOTH) | (side[at] != side[other])
         a, b = at[good], other[good]
         for c in range(1, len(PIVOTS)):
             if not len(a):
@@ -112,35 +112,12 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         F.col("fingerprint").alias("value"),
         F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(keys)))).alias("key"),
     )
-    grouped = stored(grouped, "fingerprint-groups")
-    # A group beyond the tile size is cut into tiles; each pair of tiles is a
-    # group of its own, in which the rows of one tile meet those of the other.
-    large = grouped.groupBy("key").count().where(F.col("count") > TILE).select("key", F.ceil(F.col("count") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("value", F.lit("tile")), F.col("tiles")).cast("int")
-    cut = grouped.join(large, "key").withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cut = cut.select(
-        F.xxhash64("key", F.least("tile", "with"), F.greatest("tile", "with")).alias("key"),
-        "value",
-        F.when(F.col("tile") == F.col("with"), 2).when(F.col("tile") < F.col("with"), 0).otherwise(1).alias("side"),
-    )
-    rows = grouped.join(large, "key", "left_anti").select("key", "value", F.lit(2).alias("side")).union(cut)
+    def links(group: pa.Table) -> pa.RecordBatch:
+        key, value, side = (group[c].to_numpy() for c in ("key", "value", "side"))
+        a, b = local_links(*_pairs(key, value.view(np.uint64), side, distance))
+        return pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(key: np.ndarray, value: np.ndarray, side: np.ndarray) -> pa.RecordBatch:
-            a, b = local_links(*_pairs(key, value.view(np.uint64), side, distance))
-            return pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-        held = [np.zeros(0, dtype=np.int64)] * 3
-        for batch in batches:
-            held = [np.concatenate([h, batch[c].to_numpy(zero_copy_only=False).astype(np.int64)]) for h, c in zip(held, ("key", "value", "side"), strict=True)]
-            if len(held[0]) and held[0][0] != held[0][-1]:
-                last = int(np.searchsorted(held[0], held[0][-1]))
-                yield links(*(h[:last] for h in held))
-                held = [h[last:] for h in held]
-        if len(held[0]):
-            yield links(*held)
-
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a bigint, b bigint")
+    return by_whole_groups(tiled(stored(grouped, "fingerprint-groups"), "value", TILE), links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +21,20 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
 #: A word with the space before it, or white space that no word takes.
 _SPACED = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CACHED_PIECES = 600_000
+CACHED_PIECES = 800_000
+#: Marks that may follow a word; with them it is still two separate pieces.
+_TAIL = ".,;:!?|#$%&*)"
+
+# Spark runs a task on each core; the library's own threads would compete.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
+def _byte_names() -> dict[int, str]:
+    """The character by which byte-level vocabularies write each byte: itself
+    if it is visible in Latin-1, else the next one from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 def tokenizer_file(name: str) -> str:
@@ -37,7 +51,8 @@ class Encoder:
 
     def __init__(self, path: str, keeps_space: bool) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.cut = _SPACED.findall if keeps_space else str.split
+        self.keeps_space, self.cut = keeps_space, _SPACED.findall if keeps_space else str.split
+        self.byte_names, self.tails = _byte_names(), {}
         self._forget()
 
     def _forget(self) -> None:
@@ -48,8 +63,35 @@ class Encoder:
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece.  Plain words of European languages, with or
+        without a mark at their end, take a shorter way through the
+        vocabulary's merges; all else goes through the library's whole chain."""
+        found: list[list[int] | None] = []
+        merge, other = self.tokenizer.model.tokenize, []
+        for i, piece in enumerate(pieces):
+            word = piece.rstrip(_TAIL)
+            if word.lstrip(" ").isalpha() and max(word) < "\u0130":
+                if not self.keeps_space:
+                    word = word.lower()
+                if not word.isascii() or self.keeps_space:
+                    word = word.encode().decode("latin-1").translate(self.byte_names)
+                ids = [t.id for t in merge(word)]
+                tail = piece[len(piece.rstrip(_TAIL)) :]
+                if tail:
+                    if tail not in self.tails:
+                        self.tails[tail] = self._library([tail])[0]
+                    ids += self.tails[tail]
+                found.append(ids)
+            else:
+                found.append(None)
+                other.append(i)
+        for i, ids in zip(other, self._library([pieces[i] for i in other]), strict=True):
+            found[i] = ids
+        return found
+
     def _learn(self, pieces: list[str]) -> None:
-        found = self._library(pieces)
+        found = self._ids(pieces)
         length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         start = np.cumsum(length) - length + len(self.ids)
         self.index.update(zip(pieces, range(len(self.start), len(self.start) + len(pieces)), strict=True))
@@ -72,3 +114,9 @@ class Encoder:
         last = before[np.cumsum(number)]
         ids = self.ids[np.repeat(self.start[at] - before[:-1], length) + np.arange(before[-1])] if len(at) else self.ids[:0]
         return np.insert(ids, last, np.uint32(end)), np.diff(last, prepend=0) + 1
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str, keeps_space: bool) -> Encoder:
+    """An encoder that the tasks of one Python process share."""
+    return Encoder(path, keeps_space)
