@@ -43,7 +43,7 @@ def components(links: DataFrame) -> DataFrame:
     then every node and its smaller neighbours to the smallest of them.  The
     number of rounds grows with the logarithm of the number of links.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null")
+    links = links.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     alone = links.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
     links, before = stored(links.where("a <> b").distinct(), "links"), None
     while True:
