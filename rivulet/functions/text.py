@@ -16,7 +16,7 @@ def java_split(col: Column, sep: str) -> Column:
     kept, trailing empty fields dropped.  ``""`` gives ``[""]``, a text made
     only of separators gives ``[]`` and null stays null."""
     q = _quote(sep)
-    stripped = F.regexp_replace(col, f"(?:{q})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{q})+\\z", "")
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
         .when((col != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
@@ -26,20 +26,20 @@ def java_split(col: Column, sep: str) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for null, empty and whitespace-only text (tabs included)."""
-    return col.isNull() | col.rlike(r"^\s*$")
+    return col.isNull() | col.rlike(r"^\s*\z")
 
 
 def is_int_text(col: Column) -> Column:
     """Integer text: an optional minus and ASCII digits, within 64 bits."""
-    return F.coalesce(col.rlike(r"^-?[0-9]+$") & col.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.coalesce(col.rlike(r"^-?[0-9]+\z") & col.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def is_int32_text(col: Column) -> Column:
     """Integer text within 32 bits."""
-    return F.coalesce(col.rlike(r"^-?[0-9]+$") & col.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(col.rlike(r"^-?[0-9]+\z") & col.try_cast("int").isNotNull(), F.lit(False))
 
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_decimal_text(col: Column) -> Column:
@@ -52,3 +52,17 @@ def literal_contains(text: Column, part: Column) -> Column:
     """Literal, case-sensitive substring test; an empty part matches any
     non-null text and a null on either side gives false."""
     return F.coalesce(text.contains(part), F.lit(False))
+
+
+def strip(text: Column) -> Column:
+    """``text`` without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
+def is_one_json(text: Column) -> Column:
+    """True if the whole text is one JSON document.  Spark's parsers stop at
+    the end of the first document; inside brackets, what follows it either
+    breaks the array or becomes a second element."""
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(elements, "$[1]", "variant")
+    return F.coalesce(elements.isNotNull() & second.isNull() & ~is_blank(text), F.lit(False))

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rivulet.functions.text import strip
+
 # Stand-in time written for a telemetry record without a measurement time.
 SENTINEL_TIME = "1979-01-01 00:00:00"
 
+# The years 1 to 9999 in epoch seconds.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
 # Window bounds are rendered with a space before the milliseconds.
 MILLIS_PATTERN = "yyyy-MM-dd HH:mm:ss SSS"
 
@@ -18,18 +23,19 @@ def format_millis(ts: Column) -> Column:
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds (integral) to a timestamp."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds (integral) to a timestamp; null outside the years 1 to
+    9999, which no timestamp column can carry to every reader."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def tick_state(text: Column, trim: bool = False) -> Column:
     """Classify a measurement tick given as text: ``missing`` (null, empty or
     white space), ``ok`` (ASCII digits, optionally surrounded by white space
-    when ``trim``) or ``bad``."""
-    t = F.trim(text) if trim else text
+    when ``trim``, up to the year 9999) or ``bad``."""
+    t = strip(text) if trim else text
     return (
-        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("missing"))
-        .when(t.rlike(r"^[0-9]+$") & t.try_cast("bigint").isNotNull(), F.lit("ok"))
+        F.when(text.isNull() | text.rlike(r"^\s*\z"), F.lit("missing"))
+        .when(t.rlike(r"^[0-9]+\z") & (t.try_cast("bigint") < (LAST_SECOND + 1) * 1000), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
 
@@ -37,7 +43,7 @@ def tick_state(text: Column, trim: bool = False) -> Column:
 def tick_to_time(text: Column, trim: bool = False) -> Column:
     """Epoch-millisecond text cut to whole seconds; the sentinel time when the
     tick is missing or blank, null when it is malformed."""
-    t = F.trim(text) if trim else text
+    t = strip(text) if trim else text
     ms = t.try_cast("bigint")
     state = tick_state(text, trim)
     return (

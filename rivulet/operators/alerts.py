@@ -6,10 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rivulet.operators.running import previous_value
 
 
+def _difference(df: DataFrame, a: str, b: str) -> Column:
+    """Absolute difference; that of two 64-bit integers may need 65 bits."""
+    exact = isinstance(df.schema[a].dataType, LongType)
+    x, y = (F.col(c).cast("decimal(20,0)") if exact else F.col(c) for c in (a, b))
+    return F.abs(x - y)
+
+
 def jumps(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str | Column], block: Column,
           threshold: int, previous: str = "previous_value") -> DataFrame:
     """Rows whose ``value`` differs from the previous row of the same key (in
@@ -17,7 +25,7 @@ def jumps(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str |
     never alerts and every row becomes the next baseline.  The previous row
     is found block-wise, so a hot key does not serialise the job."""
     d = previous_value(df, keys, order, block, F.col(value), previous)
-    return d.where(F.abs(F.col(value) - F.col(previous)) > F.lit(threshold))
+    return d.where(_difference(d, value, previous) > F.lit(threshold))
 
 
 def window_jumps(df: DataFrame, keys: Sequence[str], value: str, ts: Column, order: Sequence[str | Column],
@@ -29,4 +37,4 @@ def window_jumps(df: DataFrame, keys: Sequence[str], value: str, ts: Column, ord
     d = df.withColumn("window_start", F.window(ts, size)["start"])
     w = Window.partitionBy(*keys, "window_start").orderBy(*order)
     d = d.withColumn(previous, F.lag(value).over(w))
-    return d.where(F.abs(F.col(value) - F.col(previous)) > F.lit(threshold))
+    return d.where(_difference(d, value, previous) > F.lit(threshold))

@@ -123,12 +123,13 @@ def guard(df: DataFrame, predicate: Column, on_error: str = "fail", message: str
 
 def label_outputs(outputs: Mapping[str, DataFrame], render: Mapping[str, Column] | None = None) -> DataFrame:
     """Several result streams as one labelled table ``(channel, line)``; each
-    frame is rendered by its ``render`` column or as comma-joined values."""
+    frame is rendered by its ``render`` column or as comma-joined values, a
+    null as an empty one."""
     parts = []
     for label, frame in outputs.items():
         line = (render or {}).get(label)
         if line is None:
-            line = F.concat_ws(",", *[F.col(c).cast("string") for c in frame.columns])
+            line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in frame.columns])
         parts.append(frame.select(F.lit(label).alias("channel"), line.alias("line")))
     out = parts[0]
     for p in parts[1:]:

@@ -180,13 +180,14 @@ def running_max_by(df, keys, value, tiebreak, payload: Column, order, block, out
 
 def running_mean(df, keys, value, order, block, out="mean", emit="each"):
     """Running mean per key, from a running sum and count.  Sums are exact
-    decimals, so the mean does not depend on how blocks are cut."""
+    decimals, so the mean does not depend on how blocks are cut; only the
+    division is in double precision."""
     v = F.col(value) if isinstance(value, str) else value
     if emit == "final":
         return df.groupBy(*keys).agg(F.avg(v).alias(out))
     r = prefix_scans(df, keys, order, block, [("__mean_sum", v, "sum", True),
                                               ("__mean_n", F.lit(1).cast("bigint"), "sum", True)])
-    return r.withColumn(out, (F.col("__mean_sum") / F.col("__mean_n")).cast("double")).drop(
+    return r.withColumn(out, (F.col("__mean_sum").cast("double") / F.col("__mean_n"))).drop(
         "__mean_sum", "__mean_n"
     )
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.time import tick_state, tick_to_time
+from rivulet.functions.text import is_one_json, strip
+from rivulet.functions.time import LAST_SECOND, epoch_seconds_to_ts, tick_state, tick_to_time
 from rivulet.operators.parsing import with_parsed
 
 PORT_TOPIC = "nf-port-stats"
@@ -73,7 +74,8 @@ ACCOUNT_ITEMS_SCHEMA = T.ArrayType(_text_struct(["mac"] + ACCOUNT_COUNTERS))
 ACCOUNT_SCHEMA = _text_struct(ACCOUNT_FIELDS)
 SESSION_DATA_SCHEMA = _text_struct([n for n, _ in SESSION_FIELDS])
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD,
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Record statuses, in the order they are tested.
 STATUSES = [
@@ -85,14 +87,14 @@ STATUSES = [
 def strict_int(text: Column) -> Column:
     """A bigint from integer text (optional minus, ASCII digits); null for
     anything else, including text with spaces or a fraction."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def lenient_counter(text: Column) -> Column:
     """A bigint from integer text with surrounding white space allowed; 0 for
     a missing, null or unreadable counter."""
-    t = F.trim(text)
-    return F.coalesce(F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint")), F.lit(0).cast("bigint"))
+    t = strip(text)
+    return F.coalesce(F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def _starts(text: Column, ch: str) -> Column:
@@ -109,7 +111,7 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     d = records.withColumn("text", text)
     d = with_parsed(d, "doc", F.from_json("text", ENVELOPE_SCHEMA, _JSON_OPTS))
-    is_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{")
+    is_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{") & is_one_json(F.col("text"))
     return d.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
 
@@ -194,14 +196,14 @@ def classify(records: DataFrame) -> DataFrame:
         F.when(is_array, F.coalesce(F.size("port_items"), F.size("account_items"),
                                     F.json_array_length(e_data))).cast("int"),
     )
-    is_object = fast | F.coalesce(F.col("__env").isNotNull() & F.col(f"__env.{_BAD}").isNull()
-                                  & _starts(text, "{"), F.lit(False))
+    is_object = is_one_json(text) & (fast | F.coalesce(
+        F.col("__env").isNotNull() & F.col(f"__env.{_BAD}").isNull() & _starts(text, "{"), F.lit(False)))
 
     # all 12 counters of an element as one comma-joined text checked by one
     # pattern (a null becomes "x", a comma inside a value changes the count),
     # then the 64-bit range by casting
     joined = "concat_ws(',', " + ", ".join(f"coalesce(e.{c}, 'x')" for c in PORT_COUNTERS) + ")"
-    pattern = "^(-?[0-9]+,){%d}-?[0-9]+$" % (len(PORT_COUNTERS) - 1)
+    pattern = "^(-?[0-9]+,){%d}-?[0-9]+\\\\z" % (len(PORT_COUNTERS) - 1)
     in_range = " and ".join(f"try_cast(e.{c} as bigint) is not null" for c in PORT_COUNTERS)
     counter_ok = f"{joined} rlike '{pattern}' and {in_range}"
     bad_counter = F.when(
@@ -285,7 +287,7 @@ def session_status_rows(records: DataFrame) -> DataFrame:
         elif kind == "bigint":
             cols.append(strict_int(c).alias(name))
         else:
-            cols.append(F.timestamp_seconds(strict_int(c)).alias(name))
+            cols.append(epoch_seconds_to_ts(strict_int(c)).alias(name))
     return d.select(*cols)
 
 
@@ -307,10 +309,10 @@ def measurement_time(records: DataFrame) -> DataFrame:
     the tick is read; the rest of the message is skipped by the parser."""
     d = records.withColumn("text", F.col("value").cast("string"))
     d = with_parsed(d, "doc", F.from_json("text", TICK_SCHEMA, _JSON_OPTS))
-    ok_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{")
+    ok_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{") & is_one_json(F.col("text"))
     d = d.where(F.coalesce(ok_object, F.lit(False)))
     t = F.col("doc.timetick")
-    ok = t.rlike(r"^[0-9]+$") & t.try_cast("bigint").isNotNull()
+    ok = t.rlike(r"^[0-9]+\z") & (t.try_cast("bigint") < (LAST_SECOND + 1) * 1000)
     return d.where(ok).withColumn("event_time", F.timestamp_millis(t.try_cast("bigint")))
 
 
@@ -325,13 +327,13 @@ def log_lines(records: DataFrame) -> DataFrame:
     ``accepted`` (an object with a ``yyyy-MM-dd HH:mm:ss`` timestamp)."""
     d = records.withColumn("text", F.col("value").cast("string"))
     d = d.select("*", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("line_no", "line"))
-    d = d.where(~F.col("line").rlike(r"^\s*$"))
+    d = d.where(~F.col("line").rlike(r"^\s*\z"))
     d = with_parsed(d, "log", F.from_json("line", LOG_SCHEMA, _JSON_OPTS))
     stamp = F.col("log.timestamp")
     parsed = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss"))
     ok = (
-        F.col("log").isNotNull() & F.col(f"log.{_BAD}").isNull() & _starts(F.col("line"), "{")
-        & stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & parsed.isNotNull()
+        F.col("log").isNotNull() & F.col(f"log.{_BAD}").isNull() & _starts(F.col("line"), "{") & is_one_json(F.col("line"))
+        & stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & parsed.isNotNull()
     )
     return d.withColumn("accepted", F.coalesce(ok, F.lit(False))).withColumn("log_time", parsed)
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_int_text
-from rivulet.functions.time import format_millis
+from rivulet.functions.time import epoch_seconds_to_ts, format_millis
 from rivulet.operators.parsing import field, fields, parse_delimited, route, with_parsed
 from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, running_count
 from rivulet.operators.windows import flag_late, session_counts, sliding_counts, window_counts
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, millis_text as _mt, secs as _secs
-from rivulet.sources.tables import read_table, spread
+from rivulet.sources.tables import read_table
 
 CLICK_SCHEMA = [("user_id", "bigint"), ("ad_id", "bigint"), ("province", "string"), ("city", "string"),
                 ("ts", "bigint")]
@@ -24,15 +24,20 @@ _INT_CHECK = {"user_id": is_int_text, "ad_id": is_int_text, "ts": is_int_text}
 
 
 def click_lines(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "ad_click_lines"))
+    return read_table(spark, base, "ad_click_lines")
 
 
 def parse_clicks(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (``too_few_fields``, ``bad_number`` or
-    ``ok``) and typed fields for ok lines; ``ts`` becomes a timestamp."""
+    ``ok``) and typed fields for ok lines; ``ts`` becomes a timestamp.  A time
+    beyond the year 9999, such as one in microseconds, is a bad number."""
     d = parse_delimited(lines, "line", ",", CLICK_SCHEMA, checks=_INT_CHECK, min_fields=5, keep=["line_id"])
     d = d.withColumn("status", F.when(F.col("status").startswith("bad_"), "bad_number").otherwise(F.col("status")))
-    return d.withColumn("ts", F.timestamp_seconds("ts"))
+    ts = epoch_seconds_to_ts(F.col("ts"))
+    d = d.withColumn("status", F.when((F.col("status") == "ok") & ts.isNull(), "bad_number").otherwise(F.col("status")))
+    return d.select(*[F.when(F.col("status") == "ok", ts).alias("ts") if c == "ts"
+                      else F.when(F.col("status") == "ok", F.col(c)).alias(c) if c in ("user_id", "ad_id", "province", "city")
+                      else F.col(c) for c in d.columns])
 
 
 def valid_clicks(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from rivulet.operators.telemetry import (
 from rivulet.operators.windows import flag_late
 from rivulet.plans.sqltext import ts as _ts
 from rivulet.sources.broker import select_topics
-from rivulet.sources.tables import read_table, spread
+from rivulet.sources.tables import read_table
 
 LOG_TOPIC = "app-log"
 
@@ -39,8 +39,8 @@ def topic_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_records(spark: SparkSession, base: str, topics=TELEMETRY_TOPICS) -> DataFrame:
-    """Records of the given topics, spread over the cores before parsing."""
-    return spread(select_topics(topic_records(spark, base), topics))
+    """Records of the given topics."""
+    return select_topics(topic_records(spark, base), topics)
 
 
 def telemetry_record_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -50,5 +50,5 @@ def write_monthly_table(df: DataFrame, path: str, time_col: str, partitions: int
     many tasks, each a sorted slice of it."""
     d = df.withColumn("month", F.date_format(F.col(time_col), "yyyyMM"))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    d = d.repartitionByRange(n, "month", time_col).sortWithinPartitions(time_col)
+    d = d.repartitionByRange(n, "month", time_col).sortWithinPartitions("month", time_col)
     d.write.mode(mode).partitionBy("month").parquet(path)

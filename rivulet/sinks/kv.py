@@ -35,19 +35,22 @@ def upsert_hash(df: DataFrame, name: str, field: str, value: str, order: Sequenc
 
 
 def put_cells(df: DataFrame, table: str, row_key: str, family: str, qualifier: str, value: str,
-              order: Sequence[str], client_factory: Callable[[], object], batch_size: int = 2) -> None:
+              order: Sequence[str], client_factory: Callable[[], object], batch_size: int = 2,
+              ts: str | None = None) -> None:
     """Put one cell per ``(row_key, family, qualifier)`` holding the value of
     its latest write, in batches of ``batch_size`` (the last partial batch is
     flushed too).  Replays put the same cells again, so the store's content
     does not change.  The client takes ``client.put(table, cells)`` with cells
-    as ``(row_key, family, qualifier, value)`` tuples."""
-    latest = latest_versions(df, [row_key, family, qualifier], list(order), [value])
+    as ``(row_key, family, qualifier, value)`` tuples.  With ``ts``, the time
+    of the write comes last, so the store keeps the newest write of a cell
+    whatever order batches arrive in."""
+    latest = latest_versions(df, [row_key, family, qualifier], list(order), [value, *([ts] if ts else [])])
 
     def write_partition(rows):
         client = client_factory()
         buf = []
         for r in rows:
-            buf.append((r[row_key], r[family], r[qualifier], r[value]))
+            buf.append((r[row_key], r[family], r[qualifier], r[value], *([r[ts]] if ts else [])))
             if len(buf) >= batch_size:
                 client.put(table, buf)
                 buf = []

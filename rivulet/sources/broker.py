@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.text import is_one_json
+
 # Columns of a broker record as the jobs receive it; ``ts`` is the broker's
 # append time.
 BROKER_SCHEMA = T.StructType([
@@ -69,7 +71,7 @@ def decode_json_records(records: DataFrame) -> DataFrame:
     variant; the text ``null`` gives a JSON null."""
     text = F.col("value").cast("string")
     empty = text.isNull() | (text == F.lit(""))
-    doc = F.when(~empty, F.try_parse_json(text))
+    doc = F.when(~empty & is_one_json(text), F.try_parse_json(text))
     return records.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("key"),
@@ -80,8 +82,9 @@ def decode_json_records(records: DataFrame) -> DataFrame:
 
 def decode_json_rows(records: DataFrame, schema: T.StructType, column: str = "value") -> DataFrame:
     """A topic carrying one JSON object per line: split each record on
-    newlines, drop blank lines and parse each line with ``schema``."""
+    newlines, drop blank lines and parse each line with ``schema``.  A line
+    that is not one JSON document gives a null row."""
     lines = records.select(
         "*", F.explode(F.split(F.col(column).cast("string"), "\n", -1)).alias("__line")
-    ).where(~F.col("__line").rlike(r"^\s*$"))
-    return lines.select("*", F.from_json("__line", schema).alias("row")).drop("__line")
+    ).where(~F.col("__line").rlike(r"^\s*\z"))
+    return lines.select("*", F.when(is_one_json(F.col("__line")), F.from_json("__line", schema)).alias("row")).drop("__line")

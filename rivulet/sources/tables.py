@@ -12,16 +12,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     zone is pinned to UTC, since every job defines its times in UTC."""
     use_utc(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores before expensive per-row work
-    (JSON parsing) when it yields fewer partitions than cores, as a single
-    small file does.  A large input already has enough splits and is
-    returned unchanged, so no shuffle is added at scale."""
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read as planned
-        return df
-    return df if have >= want else df.repartition(want)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.time import format_millis
+from rivulet.functions.time import epoch_seconds_to_ts, format_millis
 from rivulet.operators.parsing import tokenize
 from rivulet.plans.clicks import parse_clicks
 from rivulet.plans.readings import parse_readings
@@ -32,8 +32,6 @@ from rivulet.streaming.stateful import (
     running_mean_stream,
 )
 
-STREAM_TIMEOUT_S = 600
-
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -64,28 +62,21 @@ def landed_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
 
 def run_available(df: DataFrame, out_path: str, checkpoint: str, mode: str = "append",
                   partition_by: list[str] | None = None, fmt: str = "parquet",
-                  timeout_s: int = STREAM_TIMEOUT_S, state_partitions: int | None = None) -> None:
+                  timeout_s: float | None = None) -> None:
     """Run a streaming query over everything available now into files at
     ``out_path`` and wait for it.  The file sink with its checkpoint is
     exactly-once: a rerun after a stop commits each batch only once.
-    ``state_partitions`` sets the number of state partitions of a new query
-    (it is fixed in the checkpoint afterwards)."""
+    It waits until the input is used up, or fails after ``timeout_s``
+    seconds if that is given."""
     w = df.writeStream.format(fmt).outputMode(mode).option("path", out_path) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    spark = df.sparkSession
-    saved = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        # the query takes a copy of the session settings when it starts
-        q = w.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    q = w.start()
     try:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
     finally:
         if q.isActive:
@@ -96,7 +87,7 @@ def run_available(df: DataFrame, out_path: str, checkpoint: str, mode: str = "ap
 
 def _run_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = scratch_path(spark, name)
-    run_available(df, out, out + "-checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
+    run_available(df, out, out + "-checkpoint")
     return spark.read.schema(df.schema).parquet(out)
 
 
@@ -106,7 +97,7 @@ def with_event_time(df: DataFrame, col: str, unit: str = "seconds", delay: str =
                     out: str = "event_time") -> DataFrame:
     """Event time from an epoch column (``seconds`` or ``millis``) with a
     watermark that tolerates ``delay`` of disorder."""
-    ts = F.timestamp_seconds(col) if unit == "seconds" else F.timestamp_millis(F.col(col).cast("bigint"))
+    ts = epoch_seconds_to_ts(F.col(col)) if unit == "seconds" else F.timestamp_millis(F.col(col).cast("bigint"))
     return df.withColumn(out, ts).withWatermark(out, delay)
 
 
@@ -143,7 +134,7 @@ def window_jump_stream(readings: DataFrame, size: str = "30 seconds", threshold:
     """Jump alerts between event-time neighbours in one window, on a stream.
     Each user's window is collected once the watermark closes it, sorted by
     time and line, and neighbouring readings are compared."""
-    r = readings.withColumn("ts", F.timestamp_seconds("time")).withWatermark("ts", delay)
+    r = readings.withColumn("ts", epoch_seconds_to_ts(F.col("time"))).withWatermark("ts", delay)
     g = r.groupBy("user", F.window("ts", size).alias("w")).agg(
         F.sort_array(F.collect_list(F.struct("time", "line_id", "value"))).alias("rs"))
     n = F.size("rs")

@@ -30,7 +30,7 @@ def _norm(v, as_map=False):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+        return float(f"{float(v):.14g}")
     if isinstance(v, bool):
         return v
     if isinstance(v, (list, tuple)) and not hasattr(v, "__fields__"):
