@@ -235,11 +235,14 @@ def _records_of(records: DataFrame, topic: str) -> DataFrame:
     return classify(records.where(F.col("topic") == topic))
 
 
-def port_stats_rows(records: DataFrame, with_source: bool = False) -> DataFrame:
+def port_stats_rows(records: DataFrame, with_source: bool = False, only_timed: bool = False) -> DataFrame:
     """Flatten accepted type 5 records: one row per port element, repeating
     ``nfid`` and ``type``.  Counters are bigint; ``time`` is the tick cut to
-    seconds, or the sentinel time when the tick is missing or blank."""
+    seconds, or the sentinel time when the tick is missing or blank;
+    ``only_timed`` leaves out records without a tick."""
     d = _records_of(records, PORT_TOPIC).where(F.col("status") == "ok")
+    if only_timed:
+        d = d.where(tick_state(F.col("doc.timetick")) == "ok")
     d = d.select(
         "topic", "partition", "offset", "ts",
         F.col("doc.nfid").alias("nfid"), F.col("doc.type").alias("type"),
@@ -303,17 +306,23 @@ def rejected(records: DataFrame, topics=TELEMETRY_TOPICS) -> DataFrame:
 TICK_SCHEMA = _text_struct(["timetick"], corrupt=True)
 
 
-def measurement_time(records: DataFrame) -> DataFrame:
+def integer_ticks(records: DataFrame) -> DataFrame:
     """Records whose value is a JSON object with an integer tick (bare or
-    quoted digits), with that tick as ``event_time`` in milliseconds.  Only
-    the tick is read; the rest of the message is skipped by the parser."""
+    quoted digits, within 64 bits), with that tick as ``tick``.  Only the tick
+    is read; the rest of the message is skipped by the parser."""
     d = records.withColumn("text", F.col("value").cast("string"))
     d = with_parsed(d, "doc", F.from_json("text", TICK_SCHEMA, _JSON_OPTS))
     ok_object = F.col("doc").isNotNull() & F.col(f"doc.{_BAD}").isNull() & _starts(F.col("text"), "{") & is_one_json(F.col("text"))
     d = d.where(F.coalesce(ok_object, F.lit(False)))
     t = F.col("doc.timetick")
-    ok = t.rlike(r"^[0-9]+\z") & (t.try_cast("bigint") < (LAST_SECOND + 1) * 1000)
-    return d.where(ok).withColumn("event_time", F.timestamp_millis(t.try_cast("bigint")))
+    return d.withColumn("tick", F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))).where(F.col("tick").isNotNull())
+
+
+def measurement_time(records: DataFrame) -> DataFrame:
+    """Records with an integer tick up to the year 9999, as ``event_time`` in
+    milliseconds."""
+    d = integer_ticks(records).where(F.col("tick") < (LAST_SECOND + 1) * 1000)
+    return d.withColumn("event_time", F.timestamp_millis("tick"))
 
 
 # ---- JSON log rows (one object per line of a record) ----

@@ -7,7 +7,7 @@ is valid with at least five fields where fields 1, 2 and 5 are integer text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_int_text
@@ -104,6 +104,21 @@ def ad_click_side_outputs(spark: SparkSession, base: str) -> DataFrame:
     }, keep=["line_id"])
 
 
+def province_daily_top_ads(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
+    """The most clicked ads of every province and day (UTC), with their clicks
+    and distinct users; among equals the smaller ad id ranks first.
+
+    Clicks are first counted per user, so a popular ad is spread over its
+    users and the distinct count needs no second pass."""
+    c = valid_clicks(click_lines(spark, base)).withColumn("day", F.to_date("ts"))
+    per_user = c.groupBy("province", "day", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    ads = per_user.groupBy("province", "day", "ad_id").agg(
+        F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("users"))
+    best = Window.partitionBy("province", "day").orderBy(F.desc("clicks"), "ad_id")
+    return ads.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "province", "day", "rank", "ad_id", "clicks", "users")
+
+
 def side_output_quarantine(lines: DataFrame) -> DataFrame:
     """Lines with fewer than two fields."""
     return lines.where(F.coalesce(F.size(fields("line", ",")), F.lit(0)) < 2).select("line_id")
@@ -207,3 +222,14 @@ def click_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
 CLICK_LINE_QUARANTINE_SQL = f"""
 WITH {_PARSED_CLICKS}
 SELECT line_id, status AS reason FROM parsed WHERE status <> 'ok'"""
+
+PROVINCE_DAILY_TOP_ADS_SQL = f"""
+WITH c AS (
+  SELECT f[3] AS province, CAST({_secs('f[5]')} AS DATE) AS day, CAST(f[2] AS BIGINT) AS ad_id, CAST(f[1] AS BIGINT) AS user_id
+  FROM (SELECT {_jsplit('line', ',')} AS f FROM ad_click_lines)
+  WHERE len(f) >= 5 AND {_isint('f[1]')} AND {_isint('f[2]')} AND {_isint('f[5]')}
+),
+a AS (SELECT province, day, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users FROM c GROUP BY ALL)
+SELECT province, day, CAST(row_number() OVER (PARTITION BY province, day ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank,
+  ad_id, clicks, users
+FROM a QUALIFY rank <= 3"""

@@ -15,7 +15,7 @@ from rivulet.functions.text import is_int_text
 from rivulet.functions.time import epoch_seconds_to_ts
 from rivulet.operators.alerts import jumps, window_jumps
 from rivulet.operators.parsing import parse_delimited
-from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, prefix_scans, running_max_by
+from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, prefix_scan, prefix_scans, running_max_by
 from rivulet.operators.windows import count_windows, flag_late, sliding_count_windows, window_sequences
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, secs as _secs
 from rivulet.sources.tables import read_table
@@ -57,6 +57,21 @@ def reading_jump_alerts(spark: SparkSession, base: str) -> DataFrame:
     return d.select("line_id", "user", "time", "value", "previous_value")
 
 
+def reading_running_excess(spark: SparkSession, base: str, allowance: int = 600) -> DataFrame:
+    """For every reading, how much traffic above ``allowance`` a reading has
+    piled up for its user; quieter readings work it off, down to 0.
+
+    The excess is the running sum of ``value - allowance`` less its lowest
+    point so far (0 at most), so two running aggregates give it exactly."""
+    order, block = _order()
+    r = accepted_readings(reading_lines(spark, base)).select("line_id", "user", "value")
+    over = F.col("value").cast("decimal(20,0)") - F.lit(allowance)
+    r = prefix_scan(r, ["user"], order, block, over, "sum", "balance")
+    r = prefix_scan(r, ["user"], order, block, F.col("balance"), "min", "lowest")
+    excess = F.col("balance") - F.least(F.col("lowest"), F.lit(0))
+    return r.select("line_id", "user", "value", excess.cast("decimal(38,0)").alias("excess"))
+
+
 def reading_window_jump_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Readings more than 500 away from their event-time predecessor in the
     same 30-second window."""
@@ -187,3 +202,13 @@ n AS (SELECT *, row_number() OVER w AS rn,
         sum(value) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)::BIGINT AS sum_value
       FROM readings WINDOW w AS (PARTITION BY "user" ORDER BY line_id))
 SELECT line_id, "user", n, sum_value FROM n WHERE rn % 2 = 0"""
+
+READING_RUNNING_EXCESS_SQL = f"""
+WITH r AS (
+  SELECT line_id, f[1] AS "user", CAST(f[3] AS BIGINT) AS value FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM reading_lines)
+  WHERE len(f) = 3 AND {_isint('f[2]')} AND {_isint('f[3]')}
+),
+b AS (SELECT *, sum(value - 600) OVER (PARTITION BY "user" ORDER BY line_id) AS balance FROM r)
+SELECT line_id, "user", value,
+  CAST(balance - least(0, min(balance) OVER (PARTITION BY "user" ORDER BY line_id)) AS DECIMAL(38,0)) AS excess
+FROM b"""

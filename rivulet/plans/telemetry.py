@@ -360,3 +360,28 @@ TELEMETRY_QUARANTINE_SQL = f"""
 WITH {_CLASSIFIED}
 SELECT topic, partition, "offset", status AS reason FROM classified
 WHERE status NOT IN ('ok', 'no_value', 'empty_data')"""
+
+
+def telemetry_distinct_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every telemetry message once, at its first delivery, with the number of
+    deliveries and the first and last time of them.  Deliveries of a message
+    are equal in topic, key and value, however far apart they lie; records
+    without a value carry no message."""
+    r = telemetry_records(spark, base).where(F.octet_length("value") > 0).where(F.col("value") != F.lit(b"null"))
+    m = r.groupBy("topic", "key", "value").agg(
+        F.min(F.struct("ts", "partition", "offset")).alias("first"), F.count(F.lit(1)).alias("deliveries"),
+        F.max("ts").alias("last_ts"))
+    return m.select("topic", "first.partition", "first.offset", F.col("key").cast("string").alias("nfid"),
+                    F.col("value").cast("string").alias("value"), "deliveries", F.col("first.ts").alias("first_ts"), "last_ts")
+
+
+TELEMETRY_DISTINCT_MESSAGES_SQL = f"""
+WITH m AS (
+  SELECT topic, key, value, count(*) AS deliveries, max({_ts('ts')}) AS last_ts,
+    min(struct_pack(t := {_ts('ts')}, p := partition, o := "offset")) AS f
+  FROM topic_records
+  WHERE topic IN ('nf-port-stats', 'nf-account-flows', 'nf-session-status') AND octet_length(value) > 0 AND decode(value) <> 'null'
+  GROUP BY topic, key, value
+)
+SELECT topic, f.p AS partition, f.o AS "offset", decode(key) AS nfid, decode(value) AS value, deliveries, f.t AS first_ts, last_ts
+FROM m"""

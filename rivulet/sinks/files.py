@@ -3,7 +3,7 @@ out by month."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,8 +47,23 @@ def write_monthly_table(df: DataFrame, path: str, time_col: str, partitions: int
                         mode: str = "append") -> None:
     """Lay a table out by month (``month=yyyyMM``), each file ordered by time.
     Rows are range-partitioned on (month, time), so a busy month is written by
-    many tasks, each a sorted slice of it."""
+    many tasks, each a sorted slice of it.  A hash of the row comes last in the
+    range, so rows of one instant can be split as well.  Within a month, files
+    in the order of their names hold ascending times."""
     d = df.withColumn("month", F.date_format(F.col(time_col), "yyyyMM"))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    d = d.repartitionByRange(n, "month", time_col).sortWithinPartitions("month", time_col)
+    d = d.repartitionByRange(n, "month", time_col, F.xxhash64(*df.columns)).sortWithinPartitions("month", time_col)
     d.write.mode(mode).partitionBy("month").parquet(path)
+
+
+def read_monthly_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_monthly_table``, with each row's ``position``
+    (from 1) in its month's stored order.  Positions follow from file names,
+    row numbers within files and the number of rows in each file; no row is
+    sorted or moved."""
+    stored = spark.read.parquet(path).withColumn("month", F.col("month").cast("string"))
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    earlier = Window.partitionBy("month").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("month", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select("month", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(files, ["month", "_file"]).select(*stored.columns, (F.col("_before") + F.col("_row") + 1).alias("position"))

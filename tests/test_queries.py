@@ -8,7 +8,7 @@ import pytest
 
 from datasets import data_dir
 from oracle import diff, duckdb_over
-from rivulet.plans import clicks, devices, readings, sales, staff, telemetry, topics, words
+from rivulet.plans import archive, clicks, devices, readings, rejects, sales, staff, telemetry, topics, words
 
 CASES = [
     (clicks.click_line_validation, clicks.CLICK_LINE_VALIDATION_SQL),
@@ -60,6 +60,12 @@ CASES = [
     (telemetry.telemetry_quarantine, telemetry.TELEMETRY_QUARANTINE_SQL),
     (clicks.click_line_quarantine, clicks.CLICK_LINE_QUARANTINE_SQL),
     (sales.sales_labelled_outputs, sales.SALES_LABELLED_OUTPUTS_SQL),
+    (clicks.province_daily_top_ads, clicks.PROVINCE_DAILY_TOP_ADS_SQL),
+    (readings.reading_running_excess, readings.READING_RUNNING_EXCESS_SQL),
+    (telemetry.telemetry_distinct_messages, telemetry.TELEMETRY_DISTINCT_MESSAGES_SQL),
+    (archive.site_ingest_delays, archive.SITE_INGEST_DELAYS_SQL),
+    (archive.port_monthly_p95_rates, archive.PORT_MONTHLY_P95_RATES_SQL),
+    (rejects.feed_reject_ledger, rejects.FEED_REJECT_LEDGER_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
@@ -78,3 +84,19 @@ def test_job_matches_reference_sql(spark, job, sql, dataset, tmp_path):
     base = os.path.join(data_dir(), dataset)
     problems = diff(job(spark, base), _con(dataset), sql, scratch=str(tmp_path / "result"))
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_monthly_table_keeps_all_rows_in_time_order(spark, dataset):
+    got = [tuple(r) for r in archive.port_stats_monthly_layout(spark, os.path.join(data_dir(), dataset)).collect()]
+    months = {}
+    for month, position, time, *_ in got:
+        assert time.strftime("%Y%m") == month
+        months.setdefault(month, []).append((position, time))
+    for rows in months.values():
+        rows.sort()
+        assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+        times = [t for _, t in rows]
+        assert times == sorted(times)
+    want = _con(dataset).sql(f"SELECT time, nfid, port, recv_byte, send_byte FROM ({archive.ALL_PORT_ROWS_SQL})").fetchall()
+    assert sorted(map(repr, want)) == sorted(repr(r[2:]) for r in got)
