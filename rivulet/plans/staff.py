@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_blank, is_decimal_text, is_int32_text
 from rivulet.operators.parsing import field, fields, with_parsed
-from rivulet.operators.running import id_block, prefix_scans, running_mean
-from rivulet.operators.snapshots import member_versions, snapshot
+from rivulet.operators.running import id_block, prefix_scans
+from rivulet.operators.snapshots import member_versions, numbered, snapshot
 from rivulet.plans.sqltext import blank as _blank, isdec as _isdec, isint as _isint, jsplit as _jsplit
 from rivulet.sources.tables import read_table
 
@@ -42,17 +42,24 @@ def integer_salaries(lines: DataFrame) -> DataFrame:
 
 
 def decimal_salaries(lines: DataFrame) -> DataFrame:
-    """Lines with a decimal salary, kept as an exact decimal."""
+    """Lines with a decimal salary: ``salary`` as an exact decimal where it has
+    at most 18 digits before and 10 after the point, else ``wide_salary`` in
+    double precision, so that no number is too long to count."""
     d = split_staff(lines).where((F.col("n") >= 3) & is_decimal_text(F.col("salary_text")))
-    return d.select("line_id", "department", "name",
-                    F.col("salary_text").try_cast("decimal(38,10)").alias("salary")).where(F.col("salary").isNotNull())
+    text = F.col("salary_text")
+    fits = text.rlike(r"^[+-]?0*[0-9]{0,18}(\.[0-9]{0,10}0*)?\z")
+    return d.select("line_id", "department", "name", F.when(fits, text.try_cast("decimal(38,10)")).alias("salary"),
+                    F.when(~fits, text.try_cast("double")).alias("wide_salary"))
 
 
 def department_running_mean_salary(spark: SparkSession, base: str) -> DataFrame:
     """Mean salary per department over all accepted lines so far."""
     s = decimal_salaries(staff_lines(spark, base))
-    d = running_mean(s, ["department"], "salary", ["line_id"], id_block("line_id"), out="mean_salary")
-    return d.select("line_id", "department", "mean_salary")
+    d = prefix_scans(s, ["department"], ["line_id"], id_block("line_id"), [
+        ("total", F.col("salary"), "sum", True), ("wide_total", F.col("wide_salary"), "sum", True),
+        ("n", F.lit(1).cast("bigint"), "sum", True)])
+    total = F.coalesce(F.col("total").cast("double"), F.lit(0.0)) + F.coalesce("wide_total", F.lit(0.0))
+    return d.select("line_id", "department", (total / F.col("n")).alias("mean_salary"))
 
 
 def department_name_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -64,10 +71,10 @@ def department_name_totals(spark: SparkSession, base: str) -> DataFrame:
 def department_recent_names(spark: SparkSession, base: str) -> DataFrame:
     """For every accepted line, the department's distinct names so far,
     newest appearance first."""
-    rows = names_seen(staff_lines(spark, base))
-    versions = member_versions(rows, ["department"], "name", "line_id")
-    snap = snapshot(rows, versions, ["department"], "line_id",
-                    F.struct((-F.col("line_id")).alias("k"), F.col("name").alias("name")), out="m")
+    rows = numbered(names_seen(staff_lines(spark, base)), ["department"], "line_id")
+    versions = member_versions(rows, ["department"], "name", "nth")
+    snap = snapshot(rows, versions, ["department"], "nth",
+                    F.struct((-F.col("nth")).alias("k"), F.col("name").alias("name")), out="m", keep=["line_id"])
     return snap.select("line_id", "department", F.transform("m", lambda e: e["name"]).alias("names"))
 
 
@@ -89,10 +96,11 @@ def department_name_salary_maps(spark: SparkSession, base: str) -> DataFrame:
         ("total", F.col("salary").cast("bigint"), "sum", True),
         ("prev_seen", F.col("line_id"), "max", False),
     ])
-    versions = member_versions(s, ["department"], "name", "line_id")
+    s = numbered(s, ["department"], "line_id")
+    versions = member_versions(s, ["department"], "name", "nth")
     known = s.where(F.col("prev_seen").isNotNull())
-    snap = snapshot(known, versions, ["department"], "line_id",
-                    F.struct(F.col("name").alias("key"), F.col("total").alias("value")), out="entries")
+    snap = snapshot(known, versions, ["department"], "nth",
+                    F.struct(F.col("name").alias("key"), F.col("total").alias("value")), out="entries", keep=["line_id"])
     full = snap.select("line_id", "department", F.map_from_entries("entries").alias("totals"))
     new = s.where(F.col("prev_seen").isNull()).select(
         "line_id", "department", F.create_map(F.col("name"), F.col("total")).alias("totals"))

@@ -54,16 +54,15 @@ def jump_stream(df: DataFrame, key: str, value: str, order: Sequence[str], thres
     def fold(k, pdfs, state):
         prev = state.get[0] if state.exists else None
         pdf = _sorted_batch(pdfs, order)
-        before = pdf[value].shift(1)
-        if len(pdf):
-            before.iloc[0] = prev
-        pdf[previous] = before.astype("float64")
-        hit = (pdf[value] - pdf[previous]).abs() > threshold
-        if len(pdf):
-            state.update((int(pdf[value].iloc[-1]),))
-        out = pdf[hit.fillna(False)].copy()
-        out[previous] = out[previous].astype("int64")
-        yield out[cols + [previous]]
+        values = pdf[value].to_numpy("int64")
+        if not len(values):
+            return
+        before = np.concatenate([[values[0] if prev is None else prev], values[:-1]])
+        # Two 64-bit integers lie up to 64 unsigned bits apart.
+        apart = np.maximum(values, before).astype("uint64") - np.minimum(values, before).astype("uint64")
+        state.update((int(values[-1]),))
+        pdf[previous] = before
+        yield pdf[apart > threshold][cols + [previous]]
 
     schema = _with(df.schema, T.StructField(previous, T.LongType()))
     return df.groupBy(key).applyInPandasWithState(fold, schema, "prev long", "append", GroupStateTimeout.NoTimeout)

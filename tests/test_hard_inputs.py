@@ -9,9 +9,12 @@ from rivulet.operators.parsing import label_outputs
 from rivulet.operators.running import running_mean
 from rivulet.operators.telemetry import classify
 from rivulet.plans.clicks import parse_clicks
+from rivulet.plans.readings import reading_running_excess
+from rivulet.plans.staff import department_name_salary_maps, department_recent_names, department_running_mean_salary
 from rivulet.sinks.files import write_monthly_table
 from rivulet.sinks.kv import put_cells
 from rivulet.sources.broker import decode_json_records
+from rivulet.streaming.jobs import reading_jump_stream
 
 
 def _values(spark, texts, column):
@@ -80,3 +83,41 @@ def test_cell_writes_carry_their_time(spark):
 
     rows = spark.createDataFrame([("r", "f", "q", "old", 1), ("r", "f", "q", "new", 2)], "r string, f string, q string, v string, ts int")
     put_cells(rows, "t", "r", "f", "q", "v", ["ts"], lambda: Cells(), ts="ts")
+
+
+def _table(spark, folder, name, lines):
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_wide_gaps_between_line_ids_cost_nothing(spark, tmp_path):
+    far = 2 * 10**12
+    base = _table(spark, tmp_path, "staff_lines", [(1, "ops ann 5"), (far, "ops bob 6"), (2 * far, "ops ann 7"), (3 * far, "dev ann 1")])
+    names = {r["line_id"]: r["names"] for r in department_recent_names(spark, base).collect()}
+    assert names == {1: ["ann"], far: ["bob", "ann"], 2 * far: ["ann", "bob"], 3 * far: ["ann"]}
+    totals = {r["line_id"]: r["totals"] for r in department_name_salary_maps(spark, base).collect()}
+    assert totals == {1: {"ann": 5}, far: {"bob": 6}, 2 * far: {"ann": 12, "bob": 6}, 3 * far: {"ann": 1}}
+
+
+def test_long_salaries_count(spark, tmp_path):
+    texts = ["10", "1" + "0" * 30, "0.00000000000025", "-1" + "0" * 30]
+    base = _table(spark, tmp_path, "staff_lines", [(i, f"d{i // 3} n {t}") for i, t in enumerate(texts)])
+    got = [r["mean_salary"] for r in department_running_mean_salary(spark, base).orderBy("line_id").collect()]
+    assert got == [10.0, 5e29, 1e30 / 3, -1e30]
+
+
+def test_excess_is_worked_off_down_to_zero(spark, tmp_path):
+    values = [700, 650, 300, 900, 2**63 - 1, 2**63 - 1]
+    base = _table(spark, tmp_path, "reading_lines", [(i, f"u 1772400000 {v}") for i, v in enumerate(values)])
+    got = [int(r["excess"]) for r in reading_running_excess(spark, base).orderBy("line_id").collect()]
+    assert got == [100, 150, 0, 300, 300 + 2**63 - 601, 300 + 2 * (2**63 - 601)]
+
+
+def test_previous_readings_of_a_stream_keep_64_bits(spark, tmp_path):
+    values = [9007199254740993, 5, 2**63 - 1, -(2**63)]
+    base = _table(spark, tmp_path, "reading_lines", [(i, f"u 1772400000 {v}") for i, v in enumerate(values)])
+    lines = spark.readStream.schema("line_id long, line string").parquet(f"{base}/reading_lines.parquet")
+    query = reading_jump_stream(lines).writeStream.format("memory").queryName("exact_jumps").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = [r["previous_value"] for r in spark.table("exact_jumps").orderBy("line_id").collect()]
+    assert got == values[:-1]
