@@ -145,7 +145,12 @@ def classify(records: DataFrame) -> DataFrame:
     Well-formed messages are parsed once, with their topic's whole schema.
     Only messages that do not fit it (malformed JSON, unexpected shapes) are
     parsed again as an envelope, whose ``data`` and ``account`` are then read
-    according to what they turn out to be."""
+    according to what they turn out to be.
+
+    What this function returned before is taken as it is, so one parse can
+    serve several outputs."""
+    if {"status", "doc", "port_items", "account_items", "session_doc"} <= set(records.columns):
+        return records
     topic = F.col("topic")
     text = F.col("text")
     d = records.withColumn("text", F.col("value").cast("string"))
@@ -294,11 +299,16 @@ def session_status_rows(records: DataFrame) -> DataFrame:
     return d.select(*cols)
 
 
+def is_rejected() -> Column:
+    """The status is an error; records without content are none."""
+    return ~F.col("status").isin("ok", "no_value", "empty_data")
+
+
 def rejected(records: DataFrame, topics=TELEMETRY_TOPICS) -> DataFrame:
     """Quarantine rows for records the loaders reject: topic, partition,
     offset and the reason."""
     d = classify(records.where(F.col("topic").isin(*topics)))
-    return d.where(~F.col("status").isin("ok", "no_value", "empty_data")).select(
+    return d.where(is_rejected()).select(
         "topic", "partition", "offset", F.col("status").alias("reason")
     )
 
@@ -348,7 +358,9 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 
 def daily_log_view(records: DataFrame) -> DataFrame:
-    """Day, level and message of every accepted log line; no aggregation."""
-    d = log_lines(records).where(F.col("accepted"))
+    """Day, level and message of every accepted log line; no aggregation.
+    Takes records, or lines from ``log_lines``."""
+    lines = records if {"line", "log", "accepted"} <= set(records.columns) else log_lines(records)
+    d = lines.where(F.col("accepted"))
     return d.select(F.to_date("log_time").alias("day"), F.col("log.level").alias("level"),
                     F.col("log.message").alias("message"))

@@ -5,8 +5,8 @@ flattens the accepted records into warehouse rows, hands them to a writer,
 and appends the rejected records with their reason to a quarantine folder.
 Progress lives in the query checkpoint, so a stopped pipeline resumes with
 the next unprocessed batch; a batch that failed half-way is replayed whole
-(at least once for external stores, exactly once for the file outputs,
-which are keyed by batch id).
+(at least once for external stores, exactly once for the file outputs, where
+every batch of a load has its own folder).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from rivulet.operators.telemetry import (
     PORT_TOPIC,
     SESSION_TOPIC,
     account_flow_rows,
+    classify,
     daily_log_view,
     log_lines,
     port_stats_rows,
@@ -45,9 +46,18 @@ FLATTENERS = {
 }
 
 
-def _quarantine(df: DataFrame, path: str, batch_id: int) -> None:
-    # Overwriting the batch's own folder makes a replayed batch idempotent.
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def batch_folder(batch: DataFrame, path: str, batch_id: int) -> str:
+    """The folder of one batch within table ``path``.  A replayed batch
+    replaces what its first attempt left there.  The name holds the id of the
+    streaming query, which stays the same across restarts and is new for a new
+    checkpoint: a load never replaces the rows of another load."""
+    load = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{path}/batch_id={batch_id}/load={load}"
+
+
+def quarantine(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rejected rows to table ``path``."""
+    df.write.mode("overwrite").parquet(batch_folder(df, path, batch_id))
 
 
 def telemetry_batch(topic: str, write_rows: RowWriter, quarantine_path: str) -> Callable[[DataFrame, int], None]:
@@ -55,21 +65,22 @@ def telemetry_batch(topic: str, write_rows: RowWriter, quarantine_path: str) ->
     flatten = FLATTENERS[topic]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = classify(batch.where(F.col("topic") == topic)).persist()
         try:
-            write_rows(flatten(batch), batch_id)
-            _quarantine(rejected(batch, [topic]), quarantine_path, batch_id)
+            write_rows(flatten(parsed), batch_id)
+            quarantine(rejected(parsed, [topic]), quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return run
 
 
 def monthly_table_writer(path: str) -> RowWriter:
-    """Append each batch's rows to a month-partitioned table ordered by time."""
+    """Add each batch's rows to a table in month folders, ordered by time
+    within a batch."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_monthly_table(rows, path, "time")
+        write_monthly_table(rows, batch_folder(rows, path, batch_id), "time", mode="overwrite")
 
     return write
 
@@ -89,17 +100,17 @@ def bulk_tuples(rows: DataFrame) -> DataFrame:
 
 
 def log_batch(table_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: append the day-level log rows, quarantine unreadable lines
+    """Per batch: add the day-level log rows, quarantine unreadable lines
     with their record position and text."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        lines = log_lines(batch).persist()
         try:
-            daily_log_view(batch).write.mode("append").parquet(table_path)
-            bad = log_lines(batch).where(~F.col("accepted")).select("topic", "partition", "offset", "line")
-            _quarantine(bad, quarantine_path, batch_id)
+            daily_log_view(lines).write.mode("overwrite").parquet(batch_folder(batch, table_path, batch_id))
+            bad = lines.where(~F.col("accepted")).select("topic", "partition", "offset", "line")
+            quarantine(bad, quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     return run
 
@@ -166,13 +177,13 @@ def bulk_batch(client_factory, failed_path: str, quarantine_path: str, buffer: i
     rows that still failed after the retries, and quarantine rejected
     records."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = classify(batch.where(F.col("topic") == PORT_TOPIC)).persist()
         try:
-            tuples = bulk_tuples(port_stats_rows(batch))
+            tuples = bulk_tuples(port_stats_rows(parsed))
             failed = bulk_load(tuples, "tuple", client_factory, buffer, retries)
-            failed.write.mode("overwrite").parquet(f"{failed_path}/batch_id={batch_id}")
-            _quarantine(rejected(batch, [PORT_TOPIC]), quarantine_path, batch_id)
+            failed.write.mode("overwrite").parquet(batch_folder(batch, failed_path, batch_id))
+            quarantine(rejected(parsed, [PORT_TOPIC]), quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return run
