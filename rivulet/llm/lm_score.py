@@ -1,10 +1,9 @@
 """Language-model scores of documents, by stupid backoff over word pairs.
 
-The model is gathered from all the documents.  Its vocabulary holds every word
-that makes up at least one in ``VOCABULARY`` of all words, so it has no more
-entries than that; the others count as one unknown word.  Pair counts are a
-table partitioned by hash.  The pairs of every document are joined to it and
-their scores summed per document.
+The model is gathered from all the documents and keeps every word, however
+rare.  Counts of words and of pairs are tables keyed by 64-bit hashes of the
+words, and both are joined to the pairs of every document, whose scores are
+summed per document.
 
 A word scores ``count(before, word) / count(before)``; pairs seen less than
 ``MIN_COUNT`` times are not in the table, and the word scores
@@ -13,66 +12,72 @@ A word scores ``count(before, word) / count(before)``; pairs seen less than
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import in_slices, stored, table
 
-VOCABULARY = 1 << 17
 MIN_COUNT = 2
 BACKOFF = 0.4
-#: Numbers of the unknown word and of the edge of a document.
-UNKNOWN, EDGE = 0, 1
+#: Stands for the edge of a document among the hashes of words.
+EDGE = 0
 
 
-def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> tuple[dict[str, int], np.ndarray]:
-    """The number of each frequent word, and how often each number occurs."""
+def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, the hash of each distinct word, and
+    the place of every word of the texts among these hashes."""
+    words = [t.lower().split() if t else [] for t in texts]
+    length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    place, distinct = pd.factorize(np.fromiter(chain.from_iterable(words), dtype=object, count=int(length.sum())))
+    return length, pd.util.hash_array(distinct, categorize=False).view(np.int64), place
+
+
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(word, count)``: how often each word occurs.  Each document also
+    counts one edge."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            found = Counter(chain.from_iterable(t.lower().split() for t in batch[0].to_pylist() if t))
-            yield pa.record_batch({"word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+            length, hashes, place = hashed_words(batch[0].to_pylist())
+            n = np.bincount(place, minlength=len(hashes))
+            yield pa.record_batch({"word": pa.array(np.append(hashes, EDGE)), "n": pa.array(np.append(n, len(length)))})
 
-    words = stored(docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    frequent = words.where(F.col("n") >= total / size).collect()  # at most `size` rows
-    counts = np.array([total - sum(r["n"] for r in frequent), docs.count(), *(r["n"] for r in frequent)], dtype=np.int64)
-    return {r["word"]: i for i, r in enumerate(frequent, 2)}, counts
+    return docs.select(text).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def word_pairs(docs: DataFrame, known: dict[str, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(row, doc_id, pair, n)``: how often each pair of neighbouring words
-    occurs in each document, whose edges count as words.  ``pair`` has the
-    number of the first word in the upper half."""
+def word_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(row, doc_id, before, word, n)``: how often each pair of neighbouring
+    words occurs in each document, whose edges count as words."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = known.get
         for batch in in_slices(batches, 1000):
-            words = [t.lower().split() if t else [] for t in batch["text"].to_pylist()]
-            length = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
-            flat = np.full(int(length.sum()), EDGE, dtype=np.int64)
+            length, hashes, place = hashed_words(batch["text"].to_pylist())
+            hashes, length = np.append(EDGE, hashes), length + 2
+            flat = np.zeros(int(length.sum()), dtype=np.uint64)
             edge = np.zeros(len(flat), dtype=bool)
             ends = np.cumsum(length)
             edge[ends - 1] = edge[ends - length] = True
-            flat[~edge] = np.fromiter((number(w, UNKNOWN) for w in chain.from_iterable(words)), dtype=np.int64, count=int((length - 2).sum()))
-            doc = np.repeat(np.arange(len(words)), length)
+            flat[~edge] = place + 1
+            doc = np.repeat(np.arange(len(length), dtype=np.uint64), length)
             inside = doc[1:] == doc[:-1]
             # Document, first and second word share one integer: 1000 documents
-            # take 10 bits and each word 18.
-            packed, n = np.unique((doc[1:] << 36 | flat[:-1] << 18 | flat[1:])[inside], return_counts=True)
-            doc, pair = packed >> 36, packed & ((1 << 36) - 1)
-            rows = pa.array(doc)
-            yield pa.RecordBatch.from_arrays([batch["row"].take(rows), batch["doc_id"].take(rows), pa.array(pair), pa.array(n.astype(np.int32))], names=["row", "doc_id", "pair", "n"])
+            # take 10 bits and the place of each word 27.
+            packed, n = np.unique((doc[1:] << 54 | flat[:-1] << 27 | flat[1:])[inside], return_counts=True)
+            rows, low = pa.array((packed >> 54).astype(np.int64)), (1 << 27) - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(rows), batch["doc_id"].take(rows), pa.array(hashes[packed >> 27 & low]), pa.array(hashes[packed & low]), pa.array(n.astype(np.int32))],
+                names=["row", "doc_id", "before", "word", "n"],
+            )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"row bigint, doc_id {kind}, pair bigint, n int")
+    return rows.mapInArrow(run, f"row bigint, doc_id {kind}, before bigint, word bigint, n int")
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,22 +88,16 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     empty texts have no words, just their end.  Repeated rows score each for
     itself and count each in the model.
     """
-    known, counts = vocabulary(docs, text)
-    log = np.log(np.maximum(counts, 1))
-    backoff = np.log(BACKOFF) + log - np.log(max(int(counts.sum()), 1))
-    pairs = word_pairs(docs, known, doc_id, text)
-    table_ = pairs.groupBy("pair").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_COUNT)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
-            seen = batch["seen"].fill_null(0).to_numpy()
-            score = np.where(seen > 0, np.log(np.maximum(seen, 1)) - log[pair >> 18], backoff[pair & ((1 << 18) - 1)])
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(n.astype(np.int64)), pa.array(n * score)], names=["row", "doc_id", "n", "score"])
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    scored = pairs.join(table_, "pair", "left").select("row", "doc_id", "pair", "n", "seen").mapInArrow(add, f"row bigint, doc_id {kind}, n bigint, score double")
-    summed = scored.groupBy("row", "doc_id").agg(F.sum("n").alias("n"), F.sum("score").alias("log_score"))
+    words = stored(word_counts(docs, text), "word-counts")
+    total = words.agg(F.sum("count")).first()[0] or 1
+    pairs = word_pairs(docs, doc_id, text)
+    seen = pairs.groupBy("before", "word").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_COUNT)
+    # The count that a score needs is that of the word before, or when backing
+    # off that of the word itself.
+    found = pairs.join(seen, ["before", "word"], "left")
+    found = found.select("row", "doc_id", "n", "seen", F.when(F.col("seen").isNull(), F.col("word")).otherwise(F.col("before")).alias("word"))
+    score = F.coalesce(F.log(F.col("seen") / F.col("count")), F.log(BACKOFF * F.col("count") / total))
+    summed = found.join(words, "word").groupBy("row", "doc_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * score).alias("log_score"))
     return summed.select("doc_id", (F.col("n") - 1).alias("n_words"), "log_score", (F.col("log_score") / F.col("n")).alias("mean_log_score"))
 
 

@@ -233,6 +233,13 @@ def test_backoff_scores_equal_counting_by_hand(spark):
     assert [r["log_score"] for r in rows] == pytest.approx(want)
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    # 300,000 words, of which "rare" and "seldom" make up two each.
+    texts = ["common " * 299_996, "rare seldom", "rare seldom"]
+    rows = lm_score.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["log_score"] for r in rows[1:]] == pytest.approx([log(2 / 3)] * 2)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
