@@ -1,13 +1,13 @@
 """Language-model scores of documents, by stupid backoff over word pairs.
 
-The model is gathered from all the documents and keeps every word, however
-rare.  Counts of words and of pairs are tables keyed by 64-bit hashes of the
+The model is gathered from all the documents and keeps every word and every
+pair, however rare.  Counts of words and of pairs are tables keyed by 64-bit hashes of the
 words, and both are joined to the pairs of every document, whose scores are
 summed per document.
 
-A word scores ``count(before, word) / count(before)``; pairs seen less than
-``MIN_COUNT`` times are not in the table, and the word scores
-``BACKOFF * count(word) / words`` instead.
+A word scores ``count(before, word) / count(before)``.  After a word that it
+never follows in the counted documents, it scores ``BACKOFF * count(word) /
+words`` instead.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import in_slices, stored, table
 
-MIN_COUNT = 2
 BACKOFF = 0.4
 #: Stands for the edge of a document among the hashes of words.
 EDGE = 0
@@ -80,24 +79,28 @@ def word_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return rows.mapInArrow(run, f"row bigint, doc_id {kind}, before bigint, word bigint, n int")
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", counted: DataFrame | None = None) -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)`` for every row.
 
     ``log_score`` is the sum of natural logarithms over all words and the end
     of the document, ``mean_log_score`` that sum per word and end.  Null and
     empty texts have no words, just their end.  Repeated rows score each for
     itself and count each in the model.
+
+    The model counts the documents ``counted``, or ``docs`` themselves, where
+    every pair is known.  A word that is not among them scores as if it
+    occurred there once.
     """
-    words = stored(word_counts(docs, text), "word-counts")
+    counted = docs if counted is None else counted
+    words = stored(word_counts(counted, text), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 1
-    pairs = word_pairs(docs, doc_id, text)
-    seen = pairs.groupBy("before", "word").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_COUNT)
+    seen = word_pairs(counted, doc_id, text).groupBy("before", "word").agg(F.sum("n").alias("seen"))
     # The count that a score needs is that of the word before, or when backing
     # off that of the word itself.
-    found = pairs.join(seen, ["before", "word"], "left")
+    found = word_pairs(docs, doc_id, text).join(seen, ["before", "word"], "left")
     found = found.select("row", "doc_id", "n", "seen", F.when(F.col("seen").isNull(), F.col("word")).otherwise(F.col("before")).alias("word"))
-    score = F.coalesce(F.log(F.col("seen") / F.col("count")), F.log(BACKOFF * F.col("count") / total))
-    summed = found.join(words, "word").groupBy("row", "doc_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * score).alias("log_score"))
+    score = F.coalesce(F.log(F.col("seen") / F.col("count")), F.log(BACKOFF * F.coalesce("count", F.lit(1)) / total))
+    summed = found.join(words, "word", "left").groupBy("row", "doc_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") * score).alias("log_score"))
     return summed.select("doc_id", (F.col("n") - 1).alias("n_words"), "log_score", (F.col("log_score") / F.col("n")).alias("mean_log_score"))
 
 

@@ -228,9 +228,14 @@ def test_backoff_scores_equal_counting_by_hand(spark):
     words = [["<>", *(t or "").lower().split(), "<>"] for t in texts]
     one = Counter(w for ws in words for w in ws[1:])
     two = Counter(p for ws in words for p in zip(ws, ws[1:], strict=False))
-    want = [sum(log(two[p] / one[p[0]]) if two[p] > 1 else log(0.4 * one[p[1]] / sum(one.values())) for p in zip(ws, ws[1:], strict=False)) for ws in words]
-    rows = lm_score.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r["log_score"] for r in rows] == pytest.approx(want)
+    others = ["the cat was unheard of", "house house", *sentences(ENGLISH, 5, 2)]
+    for scored in (texts, others):
+        edged = [["<>", *(t or "").lower().split(), "<>"] for t in scored]
+        want = [sum(log(two[p] / one[p[0]]) if two[p] else log(0.4 * max(one[p[1]], 1) / sum(one.values())) for p in zip(ws, ws[1:], strict=False)) for ws in edged]
+        rows = lm_score.score_documents(documents(spark, scored), counted=documents(spark, texts)).orderBy("doc_id").collect()
+        assert [r["log_score"] for r in rows] == pytest.approx(want)
+    own = lm_score.score_documents(documents(spark, ["one two", "one three"])).collect()
+    assert [r["log_score"] for r in own] == pytest.approx([log(1 / 2)] * 2)
 
 
 def test_rare_words_keep_their_own_counts(spark):
