@@ -30,7 +30,11 @@ _NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
 _NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
 #: Placeholders from the private-use characters, which texts do not contain.
 _PLACES = {_UNIT: "\ue000", _NAME: "\ue001", _NUMBER: "\ue002"}
+_PLACE = r"[\x{E000}-\x{E002}]"
 _SEPARATOR = r"[^\p{L}\p{M}\x{E000}-\x{E002}]+"
+#: The same cuts in a text that still has its numbers.
+_PLAIN_SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}-\x{E002}.,]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
+_BESIDE_NUMBER = r"[\p{L}\p{M}]+(?=\p{N})|(?<=\p{N})[\p{L}\p{M}]+"
 
 
 def template_words(text: Column) -> Column:
@@ -40,9 +44,30 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _SEPARATOR), "")
 
 
-def slots(text: Column) -> Column:
-    """The values behind the placeholders, in order."""
-    return F.regexp_extract_all(text, F.lit("|".join(_PLACES)), F.lit(0))
+def plain_words(text: Column) -> Column:
+    """The lower-case words and numbers of a text, each at the position of its
+    template word."""
+    return F.array_remove(F.split(F.lower(text), _PLAIN_SEPARATOR), "")
+
+
+def slots_agree(item: Column, text: Column, shift: Column) -> Column:
+    """Whether equal values of the item are equal values in the text, whose
+    words are ``shift`` positions further on.  Positions with different
+    template words are not compared."""
+
+    def values(words: Column) -> Column:
+        return F.transform(words, lambda w: F.regexp_replace(w, _BESIDE_NUMBER, ""))
+
+    def part(words: Column, shift: Column) -> Column:
+        return F.slice(words, F.greatest(shift, F.lit(0)) + 1, F.size(template_words(item)))
+
+    zipped = F.arrays_zip(
+        part(template_words(item), -shift).alias("item_word"), part(template_words(text), shift).alias("word"),
+        part(values(plain_words(item)), -shift).alias("item_value"), part(values(plain_words(text)), shift).alias("value"),
+    )
+    met = F.filter(zipped, lambda z: (z["item_word"] == z["word"]) & z["word"].rlike(_PLACE))
+    pairs = F.array_distinct(F.transform(met, lambda z: F.struct(z["item_value"].alias("item_value"), z["value"].alias("value"))))
+    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda z: z["item_value"])))
 
 
 def template_windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -74,13 +99,10 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     found = stored(found.join(items, "item"), "benchmark-candidates")
 
     # Only items with slots need the text of their candidates again.
-    found = found.withColumn("slots", slots(F.col("item_text")))
-    plain, typed = found.where(F.size("slots") == 0), found.where(F.size("slots") > 0)
+    has_slots = F.exists(template_words(F.col("item_text")), lambda w: w.rlike(_PLACE))
+    plain, typed = found.where(~has_slots), found.where(has_slots)
     again = docs.join(typed, docs["doc_id"].eqNullSafe(typed["doc_id"]) & (docs["text_hash"] == typed["text_hash"])).select(typed["*"], docs["text"])
-    places = F.filter(F.slice(template_words(F.col("text")), 1, F.greatest("shift", F.lit(0))), lambda w: w.isin(*_PLACES.values()))
-    again = again.withColumn("own", F.slice(slots(F.col("text")), F.size(places) + 1, F.size("slots")))
-    pairs = F.array_distinct(F.arrays_zip("slots", "own"))
-    agree = F.size(pairs) == F.size(F.array_distinct("slots"))
+    agree = slots_agree(F.col("item_text"), F.col("text"), F.col("shift"))
     columns = ["doc_id", "text_hash", "item_id", "similarity"]
     return plain.select(*columns).union(again.where(agree).select(*columns).distinct())
 

@@ -172,6 +172,15 @@ def test_items_are_found_with_other_numbers_and_names(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 2
 
 
+def test_repeated_values_are_compared_at_their_own_positions(spark):
+    item = "Yesterday Tom bought 5 pens and then Tom bought 7 more."
+    other = item.replace("Tom", "Ann").replace("5", "6.5")
+    texts = [start + t for t in (item, other) for start in ("", "The mp3 file. ", "The 1st 10km, 3rd.5 with Eve ran 5 Miles. ", "and so ")]
+    texts.append("The mp3 file. " + other.replace("then Ann", "then Eve"))
+    found = decontamination.contained_items(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(8))
+
+
 def test_patterns_match_as_plain_expressions_do():
     pick = random.Random(2)
     for _ in range(20_000):
