@@ -5,7 +5,9 @@ words inside a sentence) are replaced by a placeholder of their type.  Windows
 of five template words are hash-joined between benchmark and documents.  A
 document that has at least 80 % of an item's windows contains the item, if the
 slots agree: wherever the item repeats a value, the document has to repeat its
-own.
+own.  Copies whose names are written otherwise, as in lower case, have other
+templates, so windows of the plain lower-case words are joined too, and 80 % of
+these are enough by themselves.
 
 Everything runs as built-in Spark expressions.
 """
@@ -31,6 +33,8 @@ _NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
 #: Placeholders from the private-use characters, which texts do not contain.
 _PLACES = {_UNIT: "\ue000", _NAME: "\ue001", _NUMBER: "\ue002"}
 _PLACE = r"[\x{E000}-\x{E002}]"
+#: White space other than a single blank, before which names and units count as well.
+_WIDE_SPACE = r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]"
 _SEPARATOR = r"[^\p{L}\p{M}\x{E000}-\x{E002}]+"
 #: The same cuts in a text that still has its numbers.
 _PLAIN_SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}-\x{E002}.,]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
@@ -39,6 +43,7 @@ _BESIDE_NUMBER = r"[\p{L}\p{M}]+(?=\p{N})|(?<=\p{N})[\p{L}\p{M}]+"
 
 def template_words(text: Column) -> Column:
     """The lower-case words of a text, with placeholders for typed values."""
+    text = F.regexp_replace(text, _WIDE_SPACE, " ")
     for pattern, place in _PLACES.items():
         text = F.regexp_replace(text, pattern, place)
     return F.array_remove(F.split(F.lower(text), _SEPARATOR), "")
@@ -70,12 +75,14 @@ def slots_agree(item: Column, text: Column, shift: Column) -> Column:
     return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda z: z["item_value"])))
 
 
-def template_windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
-    """``(<keep>, at, window)`` for each window of template words; a shorter
-    text is one window, one without words has none."""
-    words = rows.select(*keep, template_words(F.col(text)).alias("_words")).where(F.size("_words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (WINDOW - 1), F.lit(1)))
-    return words.select(*keep, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, WINDOW)))).alias("at", "window"))
+def word_windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """``(<keep>, at, template, plain)`` for each window of words, hashed as
+    template words and as plain words; a shorter text is one window, one
+    without words has none."""
+    words = rows.select(*keep, template_words(F.col(text)).alias("_template"), plain_words(F.col(text)).alias("_plain")).where(F.size("_template") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_template") - (WINDOW - 1), F.lit(1)))
+    hashes = F.transform(starts, lambda i: F.struct(*(F.xxhash64(F.slice(f"_{form}", i, WINDOW)).alias(form) for form in ("template", "plain"))))
+    return words.select(*keep, F.posexplode(hashes).alias("at", "_hashes")).select(*keep, "at", "_hashes.*")
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -89,22 +96,24 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item_text")).dropna().distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "item_text"))
-    known = stored(template_windows(items, "item_text", "item").withColumnRenamed("at", "item_at"), "benchmark-windows")
-    wanted = known.groupBy("item").agg(F.count_distinct("window").alias("wanted"))
+    forms = F.create_map(F.lit(False), F.col("template"), F.lit(True), F.col("plain"))
+    known = stored(word_windows(items, "item_text", "item").select("item", F.col("at").alias("item_at"), F.explode(forms).alias("as_plain", "window")), "benchmark-windows")
+    wanted = known.groupBy("item", "as_plain").agg(F.count_distinct("window").alias("wanted"))
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    met = template_windows(docs, "text", "doc_id", "text_hash").join(known, "window")
-    shared = met.groupBy("doc_id", "text_hash", "item").agg(F.count_distinct("window").alias("shared"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
-    found = shared.join(wanted, "item").withColumn("similarity", F.col("shared") / F.col("wanted")).where(F.col("similarity") >= SIMILARITY)
+    forms = F.when(F.col("template") == F.col("plain"), F.array("plain")).otherwise(F.array("template", "plain"))
+    met = word_windows(docs, "text", "doc_id", "text_hash").select("doc_id", "text_hash", "at", F.explode(forms).alias("window")).join(known, "window")
+    shared = met.groupBy("doc_id", "text_hash", "item", "as_plain").agg(F.count_distinct("window").alias("shared"), F.mode(F.col("at") - F.col("item_at"), True).alias("shift"))
+    found = shared.join(wanted, ["item", "as_plain"]).withColumn("similarity", F.col("shared") / F.col("wanted")).where(F.col("similarity") >= SIMILARITY)
     found = stored(found.join(items, "item"), "benchmark-candidates")
 
-    # Only items with slots need the text of their candidates again.
-    has_slots = F.exists(template_words(F.col("item_text")), lambda w: w.rlike(_PLACE))
+    # Only templates with slots need the text of their candidates again.
+    has_slots = ~F.col("as_plain") & F.exists(template_words(F.col("item_text")), lambda w: w.rlike(_PLACE))
     plain, typed = found.where(~has_slots), found.where(has_slots)
     again = docs.join(typed, docs["doc_id"].eqNullSafe(typed["doc_id"]) & (docs["text_hash"] == typed["text_hash"])).select(typed["*"], docs["text"])
     agree = slots_agree(F.col("item_text"), F.col("text"), F.col("shift"))
     columns = ["doc_id", "text_hash", "item_id", "similarity"]
-    return plain.select(*columns).union(again.where(agree).select(*columns).distinct())
+    return plain.select(*columns).union(again.where(agree).select(*columns)).groupBy(*columns[:3]).agg(F.max("similarity").alias("similarity"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

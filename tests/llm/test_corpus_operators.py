@@ -164,12 +164,12 @@ def test_vectors_link_as_brute_force_does(spark, monkeypatch):
 def test_items_are_found_with_other_numbers_and_names(spark):
     item = "A train goes 120 km in 2 hours and then, with Anna aboard, another 120 km. How fast is it?"
     other = item.replace("120", "90").replace("2 hours", "3 hours").replace("Anna", "Peter")
-    texts = ["Intro 5 of them. " + other + " more", other.replace("another 90", "another 80"), *ODD, "Short one.", item.lower()]
+    texts = ["Intro 5 of them. " + other + " more", other.replace("another 90", "another 80"), *ODD, other.replace(" Peter", "\n  Peter"), "Short one.", item.lower()]
     benchmark = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "")], "item_id long, text string")
     docs = documents(spark, texts)
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(docs, benchmark).collect()}
-    assert found == {(0, 1), (len(texts) - 2, 2)}
-    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 2
+    assert found == {(0, 1), (len(texts) - 3, 1), (len(texts) - 2, 2), (len(texts) - 1, 1)}
+    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 4
 
 
 def test_repeated_values_are_compared_at_their_own_positions(spark):
