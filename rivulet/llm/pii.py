@@ -10,6 +10,7 @@ its own, with the neighbouring words as features.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -157,12 +158,38 @@ def trained(examples: str = EXAMPLES) -> Crf:
     return model
 
 
+def _disjoint(spans: list[Span]) -> list[Span]:
+    """The spans in order of position, overlapping ones joined."""
+    joined: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if joined and start < joined[-1][2]:
+            joined[-1] = (*joined[-1][:2], max(end, joined[-1][2]))
+        else:
+            joined.append((kind, start, end))
+    return joined
+
+
+def uncovered(run: list[tuple[int, int]], spans: list[Span]) -> list[list[tuple[int, int]]]:
+    """The stretches of a run between the words that ``spans`` touch.  Both are
+    in order of position, and no two spans overlap."""
+    parts, i = [[]], bisect_right(spans, run[0][0], key=lambda s: s[2])
+    for start, end in run:
+        while i < len(spans) and spans[i][2] <= start:
+            i += 1
+        if i == len(spans) or spans[i][1] >= end:
+            parts[-1].append((start, end))
+        elif parts[-1]:
+            parts.append([])
+    return [part for part in parts if part]
+
+
 def more_spans(texts: list[str], known: list[list[Span]], model: Crf) -> list[list[Span]]:
     """What the random field finds beside the ``known`` spans of each text."""
     where, sequences = [], []
     for i, text in enumerate(texts):
-        for run in cue_runs(text):
-            if not any(a < run[-1][1] and run[0][0] < b for _, a, b in known[i]):
+        spans = _disjoint(known[i])
+        for whole in cue_runs(text):
+            for run in uncovered(whole, spans):
                 where.append((i, run))
                 sequences.append(_features(text, run))
     found: list[list[Span]] = [[] for _ in texts]

@@ -198,6 +198,13 @@ def test_personal_data_are_masked_and_plain_text_stays(spark):
     assert masked == ["write to <email> or <phone> now", *texts[1:]]
 
 
+def test_neighbours_of_pattern_matches_are_looked_at(spark):
+    # Made-up addresses and numbers.
+    texts = ["ann@example.com (212) 555-0188", "call (212) 555-0188 ann@example.com (415) 555-0111 now", "10.0.0.1 (212) 555-0188"]
+    masked = [r["text"] for r in pii.mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert masked == ["<email> <phone>", "call <phone> <email> <phone> now", "<ip> <phone>"]
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     rules = [("com", "/", "block"), ("example.com", "/a/", "allow"), ("b.example.com", "/", "block"), ("net", "/x", "allow"), ("net", "/x", "block")]
     urls = [f"http://{h}{p}" for h in ("com", "a.com", "example.com", "b.example.com", "X.b.Example.com", "badexample.com", "q.net", "") for p in ("", "/", "/a/b?c", "/x#y")]
