@@ -106,10 +106,11 @@ def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> P
     tokens = sum(k * n for k, n in counts.items())
     tried = 0
 
-    # Each entry: what is left to pack, sequences so far, tokens wasted so far.
-    stack: list[tuple[dict[int, int], Plan, int, int]] = [(counts, [], 0, 0)]
+    # Each entry: what is left to pack, sequences so far, tokens wasted so far,
+    # and the fillings not yet looked at, if some were.
+    stack: list[tuple[dict[int, int], Plan, int, int, Iterator[tuple[int, dict[int, int]]] | None]] = [(counts, [], 0, 0, None)]
     while stack and used > least and tried < effort:
-        left, so_far, number, wasted = stack.pop()
+        left, so_far, number, wasted, ways = stack.pop()
         slack = (used - 1) * size - tokens - wasted
         if slack < 0 or number + least_sequences(left, size) >= used:
             continue
@@ -118,11 +119,12 @@ def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> P
             continue
         largest = max(left)
         others = left | {largest: left[largest] - 1}
-        found = []
-        for waste, filling in fillings(others, size - largest, slack):
+        found, ways = [], ways or fillings(others, size - largest, slack)
+        for waste, filling in ways:
             tried += 1
             found.append((waste, len(found), filling))
             if waste == 0 or tried >= effort:
+                stack.append((left, so_far, number, wasted, ways))  # the others come after this one
                 break
         if not found and size - largest <= slack and not any(n and k <= size - largest for k, n in others.items()):
             found = [(size - largest, 0, {})]
@@ -131,7 +133,7 @@ def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> P
             most = min(left[k] // n for k, n in whole.items())
             for times in sorted({1, most}):
                 rest = {k: n - times * whole.get(k, 0) for k, n in left.items() if n > times * whole.get(k, 0)}
-                stack.append((rest, [*so_far, (whole, times)], number + times, wasted + times * waste))
+                stack.append((rest, [*so_far, (whole, times)], number + times, wasted + times * waste, None))
     return best
 
 

@@ -65,6 +65,11 @@ def test_plans_are_as_short_as_brute_force():
         assert sum(times for _, times in plan) == (fewest(lengths, size) if lengths else 0)
 
 
+def test_plans_look_beyond_the_first_full_sequence():
+    plan = packing.plan_sequences(dict.fromkeys([50, 43, 42, 35, 33, 32, 30, 20, 15], 1), 100)
+    assert sum(times for _, times in plan) == 3
+
+
 def test_sequences_are_gapless_and_hold_every_token(spark):
     texts = [*ODD, *sentences(ENGLISH, 60, 1), " ".join(sentences(ENGLISH, 500, 2))]
     rows = packing.pack_documents(documents(spark, texts)).toPandas()
