@@ -80,7 +80,9 @@ def word_windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     template words and as plain words; a shorter text is one window, one
     without words has none."""
     words = rows.select(*keep, template_words(F.col(text)).alias("_template"), plain_words(F.col(text)).alias("_plain")).where(F.size("_template") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_template") - (WINDOW - 1), F.lit(1)))
+    # Both forms have the same size.  A column used only inside the transform
+    # would be computed anew for each window.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_template") - (WINDOW - 1), F.size("_plain") - (WINDOW - 1), F.lit(1)))
     hashes = F.transform(starts, lambda i: F.struct(*(F.xxhash64(F.slice(f"_{form}", i, WINDOW)).alias(form) for form in ("template", "plain"))))
     return words.select(*keep, F.posexplode(hashes).alias("at", "_hashes")).select(*keep, "at", "_hashes.*")
 
