@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import in_slices, stored, table
 
 TOP = 20
+#: Documents scored first, for each place to fill: some have high bounds only
+#: because of bits that other terms have set.
+FIRST = 5
 #: Numbers of occurrences at which a term is entered once more.
 LEVELS = np.array([1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 22, 29, 38, 50, 70, 100, 200, 500])
 #: Bits that an entry sets, and bits of signature for each entry.
@@ -195,19 +198,30 @@ def _frequencies(docs: DataFrame, text: str, queries: Queries) -> dict[int, int]
     return {r.term: r.n for r in docs.select(text).mapInArrow(run, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
 
+def _order(ids: pa.Array) -> np.ndarray:
+    """Numbers in the order in which ids rank among equal scores.  Ids that
+    are no integers all get the same one, so none of them is left out."""
+    if not pa.types.is_integer(ids.type):
+        return np.zeros(len(ids), dtype=np.int64)
+    return ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+
+
 def _highest(index: DataFrame, queries: Queries, top: int) -> DataFrame:
     """``(query, id)`` of the documents with the highest bounds: ``top`` for
-    each query, found by tasks first and then among their finds."""
+    each query, found by tasks first and then among their finds.  Among equal
+    bounds those come first that would rank first."""
     id_type = index.schema["ids"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best, ids = np.zeros((len(queries.length), top), dtype=np.int64), pa.nulls(top * len(queries.length))
+        order = np.full(best.shape, np.iinfo(np.int64).max)
         for block, width, length, bitmaps in _rows(batches):
             both = np.concatenate([best, queries.bounds(width, length, bitmaps)], axis=1)
-            if (both[:, top:].max(axis=1) <= best.min(axis=1)).all():
+            if (both[:, top:].max(axis=1) < best.min(axis=1)).all():
                 continue
-            at = np.argpartition(-both, top - 1, axis=1)[:, :top]
-            best = np.take_along_axis(both, at, axis=1)
+            orders = np.concatenate([order, np.broadcast_to(_order(block), (len(best), len(block)))], axis=1)
+            at = np.lexsort((orders, -both), axis=1)[:, :top]
+            best, order = np.take_along_axis(both, at, axis=1), np.take_along_axis(orders, at, axis=1)
             earlier = at + top * np.arange(len(at))[:, None]
             place = np.where(at < top, earlier, at - top + top * len(at)).ravel()
             ids = pa.concat_arrays([ids.cast(block.type), block]).take(pa.array(place))
@@ -219,13 +233,15 @@ def _highest(index: DataFrame, queries: Queries, top: int) -> DataFrame:
     return found.withColumn("place", F.row_number().over(first)).where(F.col("place") <= top).select("query", "id")
 
 
-def _reaching(index: DataFrame, queries: Queries, least: np.ndarray) -> DataFrame:
-    """``(query, id)`` of all documents whose bound is ``least`` or more."""
+def _reaching(index: DataFrame, queries: Queries, least: np.ndarray, last: np.ndarray) -> DataFrame:
+    """``(query, id)`` of all documents whose bound exceeds ``least``, or
+    equals it while their id does not rank after ``last``."""
     id_type = index.schema["ids"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, width, length, bitmaps in _rows(batches):
-            query, doc = np.nonzero(queries.bounds(width, length, bitmaps) >= least[:, None])
+            bounds = queries.bounds(width, length, bitmaps)
+            query, doc = np.nonzero((bounds > least[:, None]) | (bounds == least[:, None]) & (_order(block) <= last[:, None]))
             yield pa.RecordBatch.from_arrays([pa.array(query, pa.int32()), block.take(pa.array(doc))], names=["query", "id"])
 
     return index.mapInArrow(run, f"query int, id {id_type}")
@@ -275,10 +291,10 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP, doc_id: str = "doc
         if not documents or not queries.terms:
             continue
         queries.weigh(_frequencies(docs, text, queries), documents, total)
-        least = np.ones(len(asked), dtype=np.int64)
-        for r in _best(docs, doc_id, text, _highest(index, queries, top), queries, top).where(F.col("rank") == top).collect():
-            least[r.query] = r.score
-        best = stored(_best(docs, doc_id, text, _reaching(index, queries, least), queries, top), "search-results")
+        least, last = np.zeros(len(asked), dtype=np.int64), np.full(len(asked), np.iinfo(np.int64).min)
+        for r in _best(docs, doc_id, text, _highest(index, queries, FIRST * top), queries, top).where(F.col("rank") == top).collect():
+            least[r.query], last[r.query] = r.score, _order(pa.array([r.doc_id], pa.int64() if isinstance(r.doc_id, int | None) else None))[0]
+        best = stored(_best(docs, doc_id, text, _reaching(index, queries, least, last), queries, top), "search-results")
         names = docs.sparkSession.createDataFrame([(i, r.item_id) for i, r in enumerate(asked)], f"query int, item_id {items.schema['item_id'].dataType.simpleString()}")
         found.append(best.join(names, "query").select("item_id", "rank", "doc_id", "score"))
     ids = f"item_id {items.schema['item_id'].dataType.simpleString()}, rank int, doc_id {docs.schema[doc_id].dataType.simpleString()}, score bigint"
