@@ -60,8 +60,7 @@ def parse_delimited(
     for name, test in (checks or {}).items():
         idx = [s[0] for s in schema].index(name)
         status = status.when(~F.coalesce(test(field(F.col(arr), idx)), F.lit(False)), F.lit(f"bad_{name}"))
-    status = status.otherwise(F.lit("ok"))
-    d = d.withColumn("status", status)
+    d = with_parsed(d, "status", status.otherwise(F.lit("ok")))
     typed = []
     for i, (name, typ) in enumerate(schema):
         raw = field(F.col(arr), i)

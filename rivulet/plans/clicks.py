@@ -7,7 +7,7 @@ is valid with at least five fields where fields 1, 2 and 5 are integer text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_int_text
@@ -20,7 +20,13 @@ from rivulet.sources.tables import read_table
 
 CLICK_SCHEMA = [("user_id", "bigint"), ("ad_id", "bigint"), ("province", "string"), ("city", "string"),
                 ("ts", "bigint")]
-_INT_CHECK = {"user_id": is_int_text, "ad_id": is_int_text, "ts": is_int_text}
+
+
+def _is_time(text: Column) -> Column:
+    return is_int_text(text) & epoch_seconds_to_ts(text.try_cast("bigint")).isNotNull()
+
+
+_CHECKS = {"user_id": is_int_text, "ad_id": is_int_text, "ts": _is_time}
 
 
 def click_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -31,13 +37,9 @@ def parse_clicks(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` (``too_few_fields``, ``bad_number`` or
     ``ok``) and typed fields for ok lines; ``ts`` becomes a timestamp.  A time
     beyond the year 9999, such as one in microseconds, is a bad number."""
-    d = parse_delimited(lines, "line", ",", CLICK_SCHEMA, checks=_INT_CHECK, min_fields=5, keep=["line_id"])
-    d = d.withColumn("status", F.when(F.col("status").startswith("bad_"), "bad_number").otherwise(F.col("status")))
-    ts = epoch_seconds_to_ts(F.col("ts"))
-    d = d.withColumn("status", F.when((F.col("status") == "ok") & ts.isNull(), "bad_number").otherwise(F.col("status")))
-    return d.select(*[F.when(F.col("status") == "ok", ts).alias("ts") if c == "ts"
-                      else F.when(F.col("status") == "ok", F.col(c)).alias(c) if c in ("user_id", "ad_id", "province", "city")
-                      else F.col(c) for c in d.columns])
+    d = parse_delimited(lines, "line", ",", CLICK_SCHEMA, checks=_CHECKS, min_fields=5, keep=["line_id"])
+    status = F.when(F.col("status").startswith("bad_"), "bad_number").otherwise(F.col("status"))
+    return d.withColumns({"status": status, "ts": epoch_seconds_to_ts(F.col("ts"))})
 
 
 def valid_clicks(lines: DataFrame) -> DataFrame:

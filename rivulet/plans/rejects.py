@@ -19,7 +19,7 @@ def _too_few_or_bad(f: Column, need: int) -> Column:
     return F.when(F.size(f) < need, "too_few_fields").when(~is_decimal_text(field(f, need - 1)), "bad_number")
 
 
-def _bad_reading(f: Column) -> Column:
+def bad_reading(f: Column) -> Column:
     return F.when((F.size(f) == 3) & ~(is_int_text(field(f, 1)) & is_int_text(field(f, 2))), "bad_number")
 
 
@@ -27,7 +27,7 @@ def _bad_reading(f: Column) -> Column:
 #: given fields back (null for a line that its job takes).
 FEEDS = [
     ("clicks", "ad_click_lines", "line_id", ",", lambda f: F.when(F.size(f) < 2, "too_few_fields")),
-    ("readings", "reading_lines", "line_id", " ", _bad_reading),
+    ("readings", "reading_lines", "line_id", " ", bad_reading),
     ("sales", "sale_feed", "line_id", " ", lambda f: _too_few_or_bad(f, 4)),
     ("rules", "threshold_rules", "rule_id", " ", lambda f: _too_few_or_bad(f, 2)),
     ("text", "text_lines", "line_id", " ", lambda f: F.when(F.array_contains(f, FORBIDDEN_TOKEN), "forbidden_token")),
