@@ -64,6 +64,12 @@ def match_current_rule(lines: DataFrame, rules: DataFrame, text: str, at: str, l
         .withColumn("matched", literal_contains(F.col(text), F.col("rule"))).drop("__rule")
 
 
+def threshold_status(total: Column, threshold: Column) -> Column:
+    """``reward`` for a total above the threshold, else ``short``; ``no_rule``
+    without a threshold."""
+    return F.when(threshold.isNull(), "no_rule").when(total > threshold, "reward").otherwise("short")
+
+
 def check_running_threshold(sales: DataFrame, rules: DataFrame, rule_key: str, total: str, at: str,
                             sale_id: str, rule_at: str, rule_id: str, threshold: str,
                             block_seconds: int = 3600) -> DataFrame:
@@ -74,8 +80,7 @@ def check_running_threshold(sales: DataFrame, rules: DataFrame, rule_key: str, t
     d = asof_latest(sales, rules, [rule_key], at, sale_id, rule_at, rule_id,
                     {"threshold": F.col(threshold)}, block_seconds, out="__rule")
     th = F.col("__rule.threshold")
-    status = F.when(th.isNull(), "no_rule").when(F.col(total) > th, "reward").otherwise("short")
-    return (d.withColumn("threshold", th).withColumn("status", status)
+    return (d.withColumn("threshold", th).withColumn("status", threshold_status(F.col(total), th))
             .withColumn("shortfall", F.when(F.col("status") == "short", th - F.col(total)))
             .drop("__rule"))
 

@@ -14,7 +14,7 @@ from rivulet.plans.words import FORBIDDEN_TOKEN
 from rivulet.sources.tables import read_table
 
 
-def _too_few_or_bad(f: Column, need: int) -> Column:
+def too_few_or_bad(f: Column, need: int) -> Column:
     """``too_few_fields``, or ``bad_number`` for the last needed field."""
     return F.when(F.size(f) < need, "too_few_fields").when(~is_decimal_text(field(f, need - 1)), "bad_number")
 
@@ -28,8 +28,8 @@ def bad_reading(f: Column) -> Column:
 FEEDS = [
     ("clicks", "ad_click_lines", "line_id", ",", lambda f: F.when(F.size(f) < 2, "too_few_fields")),
     ("readings", "reading_lines", "line_id", " ", bad_reading),
-    ("sales", "sale_feed", "line_id", " ", lambda f: _too_few_or_bad(f, 4)),
-    ("rules", "threshold_rules", "rule_id", " ", lambda f: _too_few_or_bad(f, 2)),
+    ("sales", "sale_feed", "line_id", " ", lambda f: too_few_or_bad(f, 4)),
+    ("rules", "threshold_rules", "rule_id", " ", lambda f: too_few_or_bad(f, 2)),
     ("text", "text_lines", "line_id", " ", lambda f: F.when(F.array_contains(f, FORBIDDEN_TOKEN), "forbidden_token")),
 ]
 

@@ -3,19 +3,26 @@ and shown on a table that arrives as a feed and is cut off halfway."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.operators.parsing import fields, with_parsed
 from rivulet.plans.clicks import parse_clicks
 from rivulet.plans.readings import parse_readings
-from rivulet.plans.rejects import bad_reading
+from rivulet.operators.rules import threshold_status
+from rivulet.plans.rejects import bad_reading, too_few_or_bad
+from rivulet.plans.sales import parse_rules, parse_sales
 from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
 from rivulet.streaming import keyed
 from rivulet.streaming.delivery import delivered, rejects, start_outputs
 from rivulet.streaming.replay import Feed, in_two_runs
 
+#: Sales and rules may arrive this much out of order.
+DISORDER = "1 second"
 
 def reading_jump_outputs(lines: DataFrame, threshold: int = 600) -> dict[str, DataFrame]:
     """Jump alerts of a stream of reading lines, and its rejected lines."""
@@ -58,3 +65,48 @@ def stream_province_click_bursts(spark: SparkSession, base: str) -> DataFrame:
     bursts = click_burst_stream(feed.stream(own))
     in_two_runs([feed], lambda run: start_outputs({"bursts": bursts}, out))
     return delivered(spark, out, "bursts", bursts.schema)
+
+
+def judged_sales(sales: DataFrame, rules: DataFrame) -> DataFrame:
+    """Accepted sales of a stream, judged against the thresholds of a second
+    one: the columns of the sales job, with ``rule_id`` and ``first``, whether
+    the employee earns the reward of this rule for the first time.
+
+    Both are lines as they arrive, with a watermark on ``arrived_at``."""
+    accepted, known = (parse(lines).where("accepted").drop("accepted") for parse, lines in ((parse_sales, sales), (parse_rules, rules)))
+    found = keyed.rules_in_force(accepted, known, "department", "arrived_at", "line_id", "rule_id")
+    found = found.select("arrived_at", "line_id", "employee_id", "employee_name", "department", "sale", "rule.threshold", F.col("rule.rule_id").cast("string").alias("rule_id"))
+    found = keyed.earning_totals(found, "employee_name", "sale", "threshold", "rule_id", ["arrived_at", "line_id"])
+    return found.withColumns({"rule_id": F.col("rule_id").cast("bigint"), "status": threshold_status(F.col("total"), F.col("threshold"))})
+
+
+def sales_outputs(sales: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
+    """Judged sales of two streams of lines, and the rejected lines of both."""
+    timed = [lines.withWatermark("arrived_at", DISORDER) for lines in (sales, rules)]
+    split = [with_parsed(lines, "fields", fields("line", " ")) for lines in (sales, rules)]
+    return {"judged": judged_sales(*timed), "rejected": rejects(split[0], too_few_or_bad(F.col("fields"), 4)),
+            "rejected_rules": rejects(split[1], too_few_or_bad(F.col("fields"), 2), "rule_id")}
+
+
+def _sales_feeds(spark: SparkSession, base: str) -> list[Feed]:
+    """Sales and rules as feeds.  Each ends with an empty line that arrives
+    later than all others, since results wait for both feeds."""
+    tables = [read_table(spark, base, name) for name in ("sale_feed", "threshold_rules")]
+    latest = max((t for df in tables if (t := df.agg(F.max("arrived_at")).first()[0])), default=datetime(2000, 1, 1))
+    feeds = []
+    for df in tables:
+        empty = spark.createDataFrame([tuple(latest + timedelta(hours=1) if c == "arrived_at" else None for c in df.columns)], T.StructType([T.StructField(f.name, f.dataType) for f in df.schema]))
+        feeds.append(Feed.of(df, F.unix_seconds("arrived_at"), empty))
+        feeds[-1].open()
+    return feeds
+
+
+def stream_first_rewards(spark: SparkSession, base: str) -> DataFrame:
+    """The sale with which each employee first earned the reward of each rule,
+    from streams of sales and rules that were stopped halfway."""
+    own, out = keyed.stateful_session(spark), scratch_path(spark, "first-rewards")
+    sales, rules = _sales_feeds(spark, base)
+    outputs = sales_outputs(sales.stream(own), rules.stream(own))
+    outputs["rewards"] = outputs.pop("judged").where("first").select("employee_name", "rule_id", "department", "threshold", "line_id", "employee_id", "total")
+    in_two_runs([sales, rules], lambda run: start_outputs(outputs, out))
+    return delivered(spark, out, "rewards", outputs["rewards"].schema)

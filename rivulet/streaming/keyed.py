@@ -10,10 +10,13 @@ store, which ``stateful_session`` turns on for the streams of one session.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -104,3 +107,202 @@ def recent_rows(df: DataFrame, key: str, columns: Sequence[str], order: Sequence
     schema = T.StructType([*df.schema.fields, *(T.StructField(f"{out}_{f.name}", T.ArrayType(f.dataType)) for f in entry)])
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in entry)
     return df.groupBy(key).transformWithStateInPandas(_RecentRows(columns, kept, order, size, slide, out), schema, "Append", "None")
+
+
+class _NewestCells(StatefulProcessor):
+    """Knows the newest version of each of a row's cells, as a map of which
+    only the entries written to are read or changed."""
+
+    def __init__(self, cell: Sequence[str], version: Sequence[str]) -> None:
+        self.cell, self.version = list(cell), list(version)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        names = ", ".join(f"c{i} string" for i in range(len(self.cell)))
+        numbers = ", ".join(f"v{i} bigint" for i in range(len(self.version)))
+        self.newest = handle.getMapState("newest", names, numbers)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows, self.version).drop_duplicates(self.cell, keep="last")
+        wins = []
+        for name, version in zip(batch[self.cell].itertuples(index=False, name=None), batch[self.version].itertuples(index=False, name=None), strict=True):
+            known = self.newest.getValue(name) if self.newest.containsKey(name) else None
+            wins.append(known is None or version > tuple(known))
+            if wins[-1]:
+                self.newest.updateValue(name, tuple(map(int, version)))
+        yield batch[np.array(wins, dtype=bool)]
+
+
+def newest_cells(df: DataFrame, row_key: str, cell: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The writes of a stream that are newer than all before them to the same
+    cell: one at most for each cell and batch.
+
+    ``version`` are integer columns that order the writes.  A store that takes
+    these writes as they come ends up with the newest one of each cell, even if
+    older writes arrive late or a batch is repeated."""
+    return df.groupBy(row_key).transformWithStateInPandas(_NewestCells(cell, version), df.schema, "Append", "None")
+
+
+class _MemberTotals(StatefulProcessor):
+    """Keeps a map of totals; an entry is only written if it changed."""
+
+    def __init__(self, member: str, value: str, order: Sequence[str], out: str) -> None:
+        self.member, self.value, self.order, self.out = member, value, order, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getMapState("totals", "member string", "total bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows, self.order)
+        known = {m: self.totals.getValue((m,))[0] for m in set(batch[self.member]) if self.totals.containsKey((m,))}
+        whole = dict(known)
+        if known or batch[self.member].duplicated().any():
+            whole = {m[0]: t[0] for m, t in self.totals.iterator()} if self.totals.exists() else {}
+        found, changed = [], {}
+        for member, value in zip(batch[self.member], batch[self.value], strict=True):
+            new = member not in whole
+            whole[member] = changed[member] = whole.get(member, 0) + int(value)
+            found.append(list(({member: whole[member]} if new else dict(whole)).items()))
+        for member, total in changed.items():
+            self.totals.updateValue((member,), (total,))
+        batch[self.out] = pd.Series([dict(f) for f in found], dtype=object)
+        yield batch
+
+
+def member_totals(df: DataFrame, key: str, member: str, value: str, order: Sequence[str], out: str = "totals") -> DataFrame:
+    """Each row of a stream with its key's totals by member: only the row's own
+    entry if the member is new, else the whole map."""
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.MapType(T.StringType(), T.LongType()))])
+    return df.groupBy(key).transformWithStateInPandas(_MemberTotals(member, value, order, out), schema, "Append", "None")
+
+
+class _ExpiringCount(StatefulProcessor):
+    """A count that Spark itself drops once it was idle for long enough."""
+
+    def __init__(self, order: Sequence[str], idle_seconds: float, out: str) -> None:
+        self.order, self.idle, self.out = order, int(idle_seconds * 1000), out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n bigint", self.idle)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows, self.order)
+        before = self.count.get()[0] if self.count.exists() else 0
+        batch[self.out] = before + 1 + np.arange(len(batch), dtype="int64")
+        self.count.update((int(before + len(batch)),))
+        yield batch
+
+
+def expiring_counts(df: DataFrame, key: str, order: Sequence[str], idle_seconds: float, out: str = "count") -> DataFrame:
+    """Running count per key of a stream, which starts again at 1 when the key
+    got no row for ``idle_seconds`` of processing time.  Idle keys hold no
+    state.  A batch is one moment, so all its rows count on."""
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.LongType())])
+    return df.groupBy(key).transformWithStateInPandas(_ExpiringCount(order, idle_seconds, out), schema, "Append", "ProcessingTime")
+
+
+class _InForce(StatefulProcessor):
+    """Holds events back until the watermark has passed them, so that every
+    rule up to their time is known.  A timer wakes the key for its earliest
+    event in case no more rows come."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getListState("events", "at bigint, id bigint, body string")
+        self.rules = handle.getListState("rules", "at bigint, id bigint, body string")
+
+    def _due(self, key, events: list[tuple], rules: list[tuple], watermark: int) -> pd.DataFrame:
+        """Judge the events up to ``watermark``, keep the others and all rules
+        that may still be needed."""
+        events.sort(key=lambda e: e[:2])
+        rules.sort(key=lambda r: r[:2])
+        found, at, current = [], 0, None
+        for event in events:
+            if event[0] > watermark * 1000:
+                break
+            while at < len(rules) and rules[at][0] <= event[0]:
+                current, at = rules[at], at + 1
+            found.append((*key, *event, current and current[2]))
+        waiting = events[len(found) :]
+        passed = sum(r[0] <= watermark * 1000 for r in rules)
+        self.events.put(waiting) if waiting else self.events.clear()
+        self.rules.put(rules[max(passed - 1, 0) :]) if rules else self.rules.clear()
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if waiting:
+            self.handle.registerTimer(-(-waiting[0][0] // 1000))
+        return pd.DataFrame(found, columns=["key", "part", "at", "id", "body", "rule"], dtype=object)
+
+    def _state(self) -> tuple[list[tuple], list[tuple]]:
+        return tuple([tuple(r) for r in s.get()] if s.exists() else [] for s in (self.events, self.rules))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events, rules = self._state()
+        for batch in rows:
+            for rule, *entry in batch[["is_rule", "micros", "id", "body"]].itertuples(index=False, name=None):
+                (rules if rule else events).append((int(entry[0]), int(entry[1]), entry[2]))
+        yield from self._found(self._due(key, events, rules, timerValues.getCurrentWatermarkInMs()))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._found(self._due(key, *self._state(), timerValues.getCurrentWatermarkInMs()))
+
+    @staticmethod
+    def _found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if len(rows):
+            yield rows.astype({"part": "int32", "at": "int64", "id": "int64"})
+
+
+def rules_in_force(events: DataFrame, rules: DataFrame, key: str, at: str, event_id: str, rule_id: str, parts: int = 16) -> DataFrame:
+    """Each event of a stream with the rule of the same ``key`` that was in
+    force at its time, from a second stream: the one with the greatest ``at``
+    and id not after the event.  Added as struct ``rule``, null without one.
+
+    Both streams need a watermark on ``at``.  An event is judged once both have
+    passed its time, so the result does not depend on which is read first; it
+    also means that each stream has to send a row now and then.  Events of a
+    busy key are spread over ``parts``; the few rules go to each of them."""
+    def packed(df: DataFrame, id_: str, is_rule: bool, part: Column) -> DataFrame:
+        body = F.to_json(F.struct(*(c for c in df.columns if c != at)))
+        return df.select(F.col(key).alias("key"), part.alias("part"), F.col(at).alias("time"), F.unix_micros(at).alias("micros"),
+                         F.col(id_).cast("bigint").alias("id"), F.lit(is_rule).alias("is_rule"), body.alias("body"))
+
+    both = packed(events, event_id, False, F.pmod(F.xxhash64(event_id), F.lit(parts)).cast("int")).union(
+        packed(rules, rule_id, True, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    schema = f"key {events.schema[key].dataType.simpleString()}, part int, at bigint, id bigint, body string, rule string"
+    judged = both.groupBy("key", "part").transformWithStateInPandas(_InForce(), schema, "Append", "EventTime")
+    fields = T.StructType([f for f in events.schema.fields if f.name != at])
+    event = F.from_json("body", fields).alias("event")
+    rule = F.from_json("rule", T.StructType([f for f in rules.schema.fields if f.name != at])).alias("rule")
+    return judged.select(F.timestamp_micros("at").alias(at), event, rule).select(at, "event.*", "rule")
+
+
+class _Earning(StatefulProcessor):
+    """A running total, and the rules whose limit it has once exceeded."""
+
+    def __init__(self, value: str, limit: str, rule: str, order: Sequence[str]) -> None:
+        self.value, self.limit, self.rule, self.order = value, limit, rule, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total string")
+        self.earned = handle.getMapState("earned", "rule string", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows, self.order)
+        before = Decimal(self.total.get()[0]) if self.total.exists() else Decimal(0)
+        totals = list(accumulate(batch[self.value], initial=before))[1:]
+        first = []
+        for total, limit, rule in zip(totals, batch[self.limit], batch[self.rule], strict=True):
+            new = limit is not None and total > limit and not self.earned.containsKey((rule,))
+            if new:
+                self.earned.updateValue((rule,), (True,))
+            first.append(new)
+        self.total.update((str(totals[-1]),))
+        batch["total"], batch["first"] = pd.Series(totals, dtype=object), np.array(first, dtype=bool)
+        yield batch
+
+
+def earning_totals(df: DataFrame, key: str, value: str, limit: str, rule: str, order: Sequence[str]) -> DataFrame:
+    """Each row of a stream with the running ``total`` of its key's decimal
+    ``value``, and ``first``: whether this row is the first whose total exceeds
+    the ``limit`` under that ``rule`` (text).  A null limit is never exceeded."""
+    schema = T.StructType([*df.schema.fields, T.StructField("total", df.schema[value].dataType), T.StructField("first", T.BooleanType())])
+    return df.groupBy(key).transformWithStateInPandas(_Earning(value, limit, rule, order), schema, "Append", "None")
