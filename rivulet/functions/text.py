@@ -61,8 +61,10 @@ def strip(text: Column) -> Column:
 
 def is_one_json(text: Column) -> Column:
     """True if the whole text is one JSON document.  Spark's parsers stop at
-    the end of the first document; inside brackets, what follows it either
-    breaks the array or becomes a second element."""
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    second = F.try_variant_get(elements, "$[1]", "variant")
-    return F.coalesce(elements.isNotNull() & second.isNull() & ~is_blank(text), F.lit(False))
+    the end of the first document; so the text is put into an array, before a
+    hash of itself.  Anything behind the document, brackets included, breaks
+    the array, ends it early or adds elements."""
+    end = F.sha2(text, 256)
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(elements, "$[1]", "string") == end) & F.try_variant_get(elements, "$[2]", "variant").isNull()
+    return F.coalesce(whole & ~is_blank(text), F.lit(False))

@@ -28,6 +28,13 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
+def seconds_window(seconds: Column, size: int) -> Column:
+    """Number of the epoch-aligned window of ``size`` seconds that holds these
+    epoch seconds; exact for all 64-bit integers."""
+    whole = F.call_function("div", seconds, F.lit(size).cast("bigint"))
+    return whole - F.when(seconds % size < 0, 1).otherwise(0)
+
+
 def tick_state(text: Column, trim: bool = False) -> Column:
     """Classify a measurement tick given as text: ``missing`` (null, empty or
     white space), ``ok`` (ASCII digits, optionally surrounded by white space

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from rivulet.functions.time import seconds_window
 from rivulet.operators.running import previous_value
+from rivulet.operators.windows import window_time
 
 
 def _difference(df: DataFrame, a: str, b: str) -> Column:
@@ -28,13 +30,15 @@ def jumps(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str |
     return d.where(_difference(d, value, previous) > F.lit(threshold))
 
 
-def window_jumps(df: DataFrame, keys: Sequence[str], value: str, ts: Column, order: Sequence[str | Column],
-                 size: str, threshold: int, previous: str = "previous_value") -> DataFrame:
-    """The same test between event-time neighbours inside one tumbling
-    window: rows of a key and window ordered by ``order``; pairs across a
-    window edge are never compared.  Adds ``window_start``.  Each window is
-    its own partition, so the work spreads over keys and windows."""
-    d = df.withColumn("window_start", F.window(ts, size)["start"])
-    w = Window.partitionBy(*keys, "window_start").orderBy(*order)
+def window_jumps(df: DataFrame, keys: Sequence[str], value: str, seconds: str, order: Sequence[str | Column],
+                 size: int, threshold: int, previous: str = "previous_value") -> DataFrame:
+    """The same test between event-time neighbours inside one window of
+    ``size`` epoch seconds: rows of a key and window ordered by ``order``;
+    pairs across a window edge are never compared.  Adds ``window_start``,
+    null where no timestamp holds it.  Each window is its own partition, so
+    the work spreads over keys and windows."""
+    d = df.withColumn("__window", seconds_window(F.col(seconds), size))
+    w = Window.partitionBy(*keys, "__window").orderBy(*order)
     d = d.withColumn(previous, F.lag(value).over(w))
-    return d.where(_difference(d, value, previous) > F.lit(threshold))
+    d = d.where(_difference(d, value, previous) > F.lit(threshold))
+    return d.withColumn("window_start", window_time(F.col("__window"), size)).drop("__window")

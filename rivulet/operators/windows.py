@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import FIRST_SECOND, LAST_SECOND, epoch_seconds_to_ts, seconds_window
 from rivulet.operators.running import prefix_scan, prefix_scans, running_count
 
 _MICROS = 1_000_000
@@ -133,6 +134,29 @@ def flag_late(df: DataFrame, ts: Column, order: Sequence[str | Column], block: C
     return d.withColumn("window_start", start).withColumn(out, F.coalesce(late, F.lit(False))).drop("__seen")
 
 
+def flag_late_seconds(df: DataFrame, seconds: str, order: Sequence[str | Column], block: Column, size: int,
+                      delay: int = 1, out: str = "late", levels: int = 1) -> DataFrame:
+    """``flag_late`` for epoch seconds of any size, also those that no
+    timestamp holds; their ``window_start`` is null."""
+    d = prefix_scans(df, [], order, block, [("__seen", F.col(seconds), "max", False)], levels)
+    window = seconds_window(F.col(seconds), size)
+    end = (window.cast("decimal(20,0)") + 1) * size
+    late = end <= F.col("__seen").cast("decimal(20,0)") - delay
+    return d.withColumn("window_start", window_time(window, size)).withColumn(out, F.coalesce(late, F.lit(False))).drop("__seen")
+
+
+def window_time(window: Column, size: int) -> Column:
+    """Start of the numbered window of ``size`` seconds; null outside the
+    years 1 to 9999."""
+    held = window.between(FIRST_SECOND // size, LAST_SECOND // size)
+    return epoch_seconds_to_ts(F.when(held, window * size))
+
+
+def sum_64(value: str) -> Column:
+    """Exact sum of 64-bit integers; null if it needs more than 64 bits."""
+    return F.sum(F.col(value).cast("decimal(20,0)")).try_cast("bigint")
+
+
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
                   size: int, value: str, id_col: str) -> DataFrame:
     """Tumbling row-count windows: each key's rows, numbered in ``order``,
@@ -142,7 +166,7 @@ def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     g = d.groupBy(*keys, F.floor((F.col("__rn") - 1) / size).alias("__g")).agg(
         F.count(F.lit(1)).alias("__n"),
         F.max_by(F.col(id_col), F.col("__rn")).alias(f"last_{id_col}"),
-        F.sum(value).cast("bigint").alias(f"sum_{value}"),
+        sum_64(value).alias(f"sum_{value}"),
     )
     return g.where(F.col("__n") == size).select(
         *keys, (F.col("__g") + 1).cast("bigint").alias("window_no"), f"last_{id_col}", f"sum_{value}"
@@ -167,19 +191,20 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[st
         F.max("__rn").alias("__last"),
         F.max_by(F.col(id_col), F.col("__rn")).alias(id_col),
         F.count(F.lit(1)).cast("int").alias("n"),
-        F.sum(value).cast("bigint").alias(f"sum_{value}"),
+        sum_64(value).alias(f"sum_{value}"),
     )
     return g.where(F.col("__last") == F.col("__e")).select(*keys, id_col, "n", f"sum_{value}")
 
 
-def window_sequences(df: DataFrame, keys: Sequence[str], ts: Column, size: str,
+def window_sequences(df: DataFrame, keys: Sequence[str], seconds: str, size: int,
                      items: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
-    """Each key's rows per tumbling window as one list sorted by ``sort_by``
-    (then the remaining items).  Returns ``(keys, window_start, window_end,
-    rows)``; the list is bounded by the window, not by the key's history."""
+    """Each key's rows per window of ``size`` epoch seconds as one list sorted
+    by ``sort_by`` (then the remaining items).  Returns ``(keys, window_start,
+    window_end, rows)``; bounds that no timestamp holds are null.  The list is
+    bounded by the window, not by the key's history."""
     rest = [c for c in items if c not in sort_by]
     packed = F.struct(*[F.col(c) for c in list(sort_by) + rest])
-    g = df.groupBy(*keys, F.window(ts, size).alias("w")).agg(F.sort_array(F.collect_list(packed)).alias("__l"))
+    g = df.groupBy(*keys, seconds_window(F.col(seconds), size).alias("__w")).agg(F.sort_array(F.collect_list(packed)).alias("__l"))
     reorder = F.transform("__l", lambda e: F.struct(*[e[c].alias(c) for c in items]))
-    return g.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    reorder.alias("rows"))
+    return g.select(*keys, window_time(F.col("__w"), size).alias("window_start"),
+                    window_time(F.col("__w") + 1, size).alias("window_end"), reorder.alias("rows"))

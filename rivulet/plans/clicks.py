@@ -93,11 +93,15 @@ def late_click_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_click_side_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """The click log routed to its channels."""
+    return click_channels(click_lines(spark, base))
+
+
+def click_channels(lines: DataFrame) -> DataFrame:
     """Every accepted line feeds the main channel with its ad id; the user id
     also goes to channel ``error`` when the ad id contains 1766 and to
     ``correct`` when it contains 1756 (both can apply)."""
-    lines = with_parsed(click_lines(spark, base), "__f", fields("line", ","))
-    ok = lines.where(F.size("__f") >= 2)
+    ok = with_parsed(lines, "__f", fields("line", ",")).where(F.size("__f") >= 2)
     user, ad = field(F.col("__f"), 0), field(F.col("__f"), 1)
     return route(ok, {
         "main": (None, ad),

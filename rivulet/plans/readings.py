@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import is_int_text
-from rivulet.functions.time import epoch_seconds_to_ts
 from rivulet.operators.alerts import jumps, window_jumps
 from rivulet.operators.parsing import parse_delimited
 from rivulet.operators.running import GLOBAL_ID_BLOCK, id_block, prefix_scan, prefix_scans, running_max_by
-from rivulet.operators.windows import count_windows, flag_late, sliding_count_windows, window_sequences
+from rivulet.operators.windows import count_windows, flag_late_seconds, sliding_count_windows, window_sequences
 from rivulet.plans.sqltext import isint as _isint, jsplit as _jsplit, secs as _secs
 from rivulet.sources.tables import read_table
 
@@ -76,14 +75,14 @@ def reading_window_jump_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Readings more than 500 away from their event-time predecessor in the
     same 30-second window."""
     r = accepted_readings(reading_lines(spark, base))
-    d = window_jumps(r, ["user"], "value", epoch_seconds_to_ts(F.col("time")), ["time", "line_id"], "30 seconds", 500)
+    d = window_jumps(r, ["user"], "value", "time", ["time", "line_id"], 30, 500)
     return d.select("line_id", "user", "window_start", "time", "value", "previous_value")
 
 
 def reading_window_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Each user's readings per 30-second window, sorted by time then line."""
     r = accepted_readings(reading_lines(spark, base))
-    return window_sequences(r, ["user"], epoch_seconds_to_ts(F.col("time")), "30 seconds",
+    return window_sequences(r, ["user"], "time", 30,
                             ["time", "value", "line_id"], ["time", "line_id"]).withColumnRenamed("rows", "readings")
 
 
@@ -91,8 +90,7 @@ def late_reading_flags(spark: SparkSession, base: str) -> DataFrame:
     """Readings a 30-second window with 1 second of allowed disorder would
     drop as late, judged in line order over all users."""
     r = accepted_readings(reading_lines(spark, base))
-    d = flag_late(r, epoch_seconds_to_ts(F.col("time")), ["line_id"], id_block("line_id", GLOBAL_ID_BLOCK), "30 seconds",
-                  "1 second", levels=2)
+    d = flag_late_seconds(r, "time", ["line_id"], id_block("line_id", GLOBAL_ID_BLOCK), 30, levels=2)
     return d.select("line_id", "user", "time", "window_start", "late")
 
 

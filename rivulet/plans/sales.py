@@ -22,20 +22,20 @@ MONEY = "decimal(18,2)"
 
 
 def parse_sales(feed: DataFrame) -> DataFrame:
-    """Sale lines with ``accepted`` (four fields, decimal sale) and fields."""
+    """Sale lines with ``accepted`` (four fields or more, decimal sale) and fields."""
     d = with_parsed(feed, "__f", fields("line", " "))
     sale_text = field(F.col("__f"), 3)
-    ok = (F.size("__f") == 4) & is_decimal_text(sale_text) & sale_text.try_cast(MONEY).isNotNull()
+    ok = (F.size("__f") >= 4) & is_decimal_text(sale_text) & sale_text.try_cast(MONEY).isNotNull()
     return d.select("line_id", "arrived_at", F.coalesce(ok, F.lit(False)).alias("accepted"),
                     field(F.col("__f"), 0).alias("employee_id"), field(F.col("__f"), 1).alias("employee_name"),
                     field(F.col("__f"), 2).alias("department"), sale_text.try_cast(MONEY).alias("sale"))
 
 
 def parse_rules(rules: DataFrame) -> DataFrame:
-    """Rule lines with ``accepted`` (two fields, decimal threshold)."""
+    """Rule lines with ``accepted`` (two fields or more, decimal threshold)."""
     d = with_parsed(rules, "__f", fields("line", " "))
     th = field(F.col("__f"), 1)
-    ok = (F.size("__f") == 2) & is_decimal_text(th) & th.try_cast(MONEY).isNotNull()
+    ok = (F.size("__f") >= 2) & is_decimal_text(th) & th.try_cast(MONEY).isNotNull()
     return d.select("rule_id", "arrived_at", F.coalesce(ok, F.lit(False)).alias("accepted"),
                     field(F.col("__f"), 0).alias("department"), th.try_cast(MONEY).alias("threshold"))
 
@@ -70,11 +70,11 @@ SALES_THRESHOLD_REWARDS_SQL = f"""
 WITH s AS (
   SELECT line_id, {_ts('arrived_at')} AS arrival, f[1] AS employee_id, f[2] AS employee_name, f[3] AS department,
     CAST(f[4] AS DECIMAL(18,2)) AS sale
-  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM sale_feed) WHERE len(f) = 4 AND {_isdec('f[4]')}
+  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM sale_feed) WHERE len(f) >= 4 AND {_isdec('f[4]')}
 ),
 r AS (
   SELECT rule_id, {_ts('arrived_at')} AS arrival, f[1] AS department, CAST(f[2] AS DECIMAL(18,2)) AS threshold
-  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM threshold_rules) WHERE len(f) = 2 AND {_isdec('f[2]')}
+  FROM (SELECT *, {_jsplit('line', ' ')} AS f FROM threshold_rules) WHERE len(f) >= 2 AND {_isdec('f[2]')}
 ),
 t AS (SELECT *, CAST(sum(sale) OVER (PARTITION BY employee_name ORDER BY arrival, line_id ROWS UNBOUNDED PRECEDING)
         AS DECIMAL(18,2)) AS total FROM s),

@@ -142,7 +142,8 @@ def window_jump_stream(readings: DataFrame, size: str = "30 seconds", threshold:
                        lambda cur, prev: F.struct(cur["line_id"].alias("line_id"), cur["time"].alias("time"),
                                                   cur["value"].alias("value"),
                                                   prev["value"].alias("previous_value")))
-    alerts = F.filter(pairs, lambda p: F.abs(p["value"] - p["previous_value"]) > F.lit(threshold))
+    wide = "decimal(20,0)"  # two 64-bit integers may lie 65 bits apart
+    alerts = F.filter(pairs, lambda p: F.abs(p["value"].cast(wide) - p["previous_value"].cast(wide)) > F.lit(threshold))
     e = g.select("user", F.col("w.start").alias("window_start"), F.explode(alerts).alias("a"))
     return e.select("a.line_id", "user", "window_start", "a.time", "a.value", "a.previous_value")
 

@@ -1,5 +1,5 @@
-"""Input for the warehouse load: the broker records landed as several files,
-so that the stream has batches, and a stop between them."""
+"""The warehouse load shown on a table: its broker records land as several
+files, and the stream stops between writing and committing a batch."""
 
 from __future__ import annotations
 
@@ -28,11 +28,11 @@ def stopping_after(batch_number: int, work: Callable[[DataFrame, int], None]) ->
     return run
 
 
-def telemetry_warehouse_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def telemetry_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
     """The account of a load that stopped midway, resumed and got a batch
     again."""
     use_utc(spark)
-    records = spark.read.parquet(f"{sf_dir.rstrip('/')}/topic_records.parquet")
+    records = spark.read.parquet(f"{base.rstrip('/')}/topic_records.parquet")
     landed, warehouse = scratch_path(spark, "landed-records"), scratch_path(spark, "warehouse")
     records.repartitionByRange(FILES, "ts").write.parquet(landed)
     stream = landed_stream(spark, landed, records.schema, FILES_PER_BATCH)

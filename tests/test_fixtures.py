@@ -86,7 +86,7 @@ def test_jumps_in_arrival_order(readings, width):
 
 
 def test_jumps_in_event_time_windows(readings):
-    got = window_jumps(readings, ["user"], "value", F.timestamp_seconds("time"), ["time", "seq"], "30 seconds", 500)
+    got = window_jumps(readings, ["user"], "value", "time", ["time", "seq"], 30, 500)
     assert sorted(r["seq"] for r in got.collect()) == [2, 3]
 
 

@@ -9,12 +9,21 @@ from rivulet.operators.parsing import label_outputs
 from rivulet.operators.running import running_mean
 from rivulet.operators.telemetry import classify
 from rivulet.plans.clicks import parse_clicks
-from rivulet.plans.readings import reading_running_excess
+from rivulet.plans.readings import (
+    late_reading_flags,
+    reading_count_window_sums,
+    reading_running_excess,
+    reading_sliding_count_window_sums,
+    reading_window_jump_alerts,
+    reading_window_sequences,
+)
+from rivulet.plans.rejects import feed_reject_ledger
+from rivulet.plans.sales import sales_threshold_rewards
 from rivulet.plans.staff import department_name_salary_maps, department_recent_names, department_running_mean_salary
 from rivulet.sinks.files import write_monthly_table
 from rivulet.sinks.kv import put_cells
 from rivulet.sources.broker import decode_json_records
-from rivulet.streaming.jobs import reading_jump_stream
+from rivulet.streaming.jobs import reading_jump_stream, window_jump_stream
 
 
 def _values(spark, texts, column):
@@ -24,6 +33,8 @@ def _values(spark, texts, column):
 def test_only_a_whole_text_is_json(spark):
     texts = ['{"a":1}', ' {"a":[1,2]} ', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "", None, "7", "{'a':1}", '{"a":NaN}']
     assert _values(spark, texts, is_one_json(F.col("t"))) == [True, True, False, False, False, False, False, True, False, False]
+    closed = ['{"a":1}]', '{"a":1}],[', '{"a":1}],"x"', "1,", ",1", '1,"', "]", '"a', "[1]", '"a,b]"', "null"]
+    assert _values(spark, closed, is_one_json(F.col("t"))) == [False] * 8 + [True] * 3
 
 
 def test_a_line_break_is_no_end_of_text(spark):
@@ -44,7 +55,7 @@ def test_a_click_time_in_microseconds_is_a_bad_number(spark):
 
 def test_differences_beyond_64_bits_alert(spark):
     rows = spark.createDataFrame([(1, "u", -(2**63)), (2, "u", 2**63 - 1), (3, "u", 2**63 - 1)], "i long, k string, v long")
-    found = window_jumps(rows, ["k"], "v", F.timestamp_seconds("i"), ["i"], "1 minute", 10)
+    found = window_jumps(rows, ["k"], "v", "i", ["i"], 60, 10)
     assert [r["i"] for r in found.collect()] == [2]
 
 
@@ -121,3 +132,42 @@ def test_previous_readings_of_a_stream_keep_64_bits(spark, tmp_path):
     query.awaitTermination()
     got = [r["previous_value"] for r in spark.table("exact_jumps").orderBy("line_id").collect()]
     assert got == values[:-1]
+
+
+def test_readings_with_times_beyond_the_calendar_count(spark, tmp_path):
+    far = 1772400000000  # milliseconds where seconds belong
+    lines = [f"u {far} 0", f"u {far + 1} {2**63 - 1}", f"u {2**63 - 1} 1", f"u {-(2**63)} 2", "u 1772400000 3"]
+    base = _table(spark, tmp_path, "reading_lines", list(enumerate(lines)))
+    late = {r["line_id"]: (r["window_start"] is None, r["late"]) for r in late_reading_flags(spark, base).collect()}
+    assert late == {0: (True, False), 1: (True, False), 2: (True, False), 3: (True, True), 4: (False, True)}
+    lists = [[i["line_id"] for i in r["readings"]] for r in reading_window_sequences(spark, base).collect()]
+    assert sorted(lists) == [[0, 1], [2], [3], [4]]
+    assert [r["line_id"] for r in reading_window_jump_alerts(spark, base).collect()] == [1]
+
+
+def test_sums_beyond_64_bits_are_null_and_stop_nothing(spark, tmp_path):
+    values = [2**63 - 1, 2**63 - 1, 0, 0, 1, 2, 3, 4]
+    base = _table(spark, tmp_path, "reading_lines", [(i, f"u {i} {v}") for i, v in enumerate(values)])
+    assert [r["sum_value"] for r in reading_count_window_sums(spark, base).orderBy("window_no").collect()] == [None, 10]
+    assert [r["sum_value"] for r in reading_sliding_count_window_sums(spark, base).orderBy("line_id").collect()] == [None, None, 3, 10]
+
+
+def test_distant_readings_do_not_stop_a_stream(spark, tmp_path):
+    rows = [(1, "u", 1772400000, -(2**63)), (2, "u", 1772400001, 2**63 - 1), (3, "u", 1772500000, 0)]
+    spark.createDataFrame(rows, "line_id long, user string, time long, value long").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("line_id long, user string, time long, value long").parquet(str(tmp_path / "in"))
+    query = window_jump_stream(stream).writeStream.format("memory").queryName("distant").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [r["line_id"] for r in spark.table("distant").collect()] == [2]
+
+
+def test_sales_with_more_fields_are_judged_or_reported(spark, tmp_path):
+    # made-up sales and rules
+    at = "timestamp'2026-03-02 00:00:00'"
+    for name, key, lines in (("sale_feed", "line_id", ["e1 ann ops 5 more", "e1 ann ops", "e1 ann ops x y"]), ("threshold_rules", "rule_id", ["ops 3 more", "ops"])):
+        spark.createDataFrame(list(enumerate(lines)), f"{key} long, line string").selectExpr(key, f"{at} arrived_at", "line").write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("ad_click_lines", "reading_lines", "text_lines"):
+        _table(spark, tmp_path, name, [(1, None)])
+    assert [(r["line_id"], r["status"]) for r in sales_threshold_rewards(spark, str(tmp_path)).collect()] == [(0, "reward")]
+    held = {(r["feed"], r["line_id"]): r["reason"] for r in feed_reject_ledger(spark, str(tmp_path)).collect()}
+    assert held == {("sales", 1): "too_few_fields", ("sales", 2): "bad_number", ("rules", 1): "too_few_fields"}

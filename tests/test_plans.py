@@ -40,3 +40,11 @@ def test_scans_prune_columns(spark):
     assert "PushedFilters: [IsNotNull(family), IsNotNull(qualifier), EqualTo(family,f)" in plan
     plan = _plan(telemetry.device_message_rate_windows(spark, os.path.join(data_dir(), "sf0.001")))
     assert "ReadSchema: struct<topic:string,key:binary,value:binary,ts:timestamp>" in plan
+
+
+def test_click_lines_are_checked_once(spark):
+    from rivulet.plans import clicks
+
+    job = clicks.ad_click_province_windows(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = job._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3 and plan.count("split(") == 1, plan
