@@ -93,11 +93,15 @@ def test_totals_by_member_equal_the_table_job(spark, tmp_path):
 
 def test_idle_counts_expire(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", "i long, word string")
+    # Without it, a stream with processing time never runs out of batches.
+    landing.own.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     counts = keyed.expiring_counts(landing.stream, "word", ["i"], 4)
     for pause, rows in ((0, [(1, "a"), (2, "a"), (3, "b")]), (6, [(4, "a"), (5, "b"), (6, "b")])):
         time.sleep(pause)
         landing.add(rows)
-        start_outputs({"counts": counts}, str(tmp_path / "out"), {"availableNow": True})["counts"].awaitTermination(60)
+        query = start_outputs({"counts": counts}, str(tmp_path / "out"))["counts"]
+        query.processAllAvailable()
+        query.stop()
     got = {r["i"]: r["count"] for r in spark.read.parquet(str(tmp_path / "out" / "counts")).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 2}
 
