@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from rivulet.llm.tokens import encoder, tokenizer_file
 
 SEQUENCE = 4096
 END = 1
-#: Fillings that the search for a better plan may try.  Every plan holds all
-#: documents; more effort can only save sequences.
+#: Steps that the search for a better plan may take, each of which puts one
+#: piece into a filling.  Every plan holds all documents; more effort can only
+#: save sequences.
 EFFORT = 20_000
 
 #: How many pieces of which length share a sequence, and how many sequences
@@ -71,19 +73,23 @@ def least_sequences(counts: dict[int, int], size: int) -> int:
     return max(total, sum(n for k, n in counts.items() if 2 * k > size))
 
 
-def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, dict[int, int]]]:
+def fillings(counts: dict[int, int], room: int, waste: int, steps: Iterator[int] | None = None) -> Iterator[tuple[int, dict[int, int]]]:
     """Undominated ways to fill ``room`` with the counted lengths, wasting at
     most ``waste`` tokens, as ``(wasted, filling)``.
 
     A filling is dominated, and left out, if another piece would still fit or
-    if one of its pieces could be exchanged for a longer one.
+    if one of its pieces could be exchanged for a longer one.  They end early
+    when ``steps`` do.
     """
+    steps = count() if steps is None else steps
     if counts.get(room):
         yield 0, {room: 1}
         return
     lengths = sorted(k for k, n in counts.items() if n and k <= room)
 
     def grow(free: int, top: int, chosen: dict[int, int]) -> Iterator[tuple[int, dict[int, int]]]:
+        if next(steps, None) is None:
+            return
         spare = [k for k in lengths[: bisect_right(lengths, free)] if counts[k] > chosen.get(k, 0)]
         if not spare:
             longer = (lengths[bisect_right(lengths, k) : bisect_right(lengths, k + free)] for k in chosen)
@@ -99,41 +105,73 @@ def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[in
 
 def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> Plan:
     """A packing of ``counts[length]`` pieces of each length (1 to ``size``)
-    into as few sequences as the search finds."""
-    counts = {k: n for k, n in counts.items() if n}
-    best = best_fit(counts, size)
-    used, least = sum(n for _, n in best), least_sequences(counts, size)
-    tokens = sum(k * n for k, n in counts.items())
-    tried = 0
-
-    # Each entry: what is left to pack, sequences so far, tokens wasted so far,
-    # and the fillings not yet looked at, if some were.
-    stack: list[tuple[dict[int, int], Plan, int, int, Iterator[tuple[int, dict[int, int]]] | None]] = [(counts, [], 0, 0, None)]
-    while stack and used > least and tried < effort:
-        left, so_far, number, wasted, ways = stack.pop()
-        slack = (used - 1) * size - tokens - wasted
-        if slack < 0 or number + least_sequences(left, size) >= used:
-            continue
-        if not left:
-            best, used = so_far, number
-            continue
-        largest = max(left)
-        others = left | {largest: left[largest] - 1}
-        found, ways = [], ways or fillings(others, size - largest, slack)
-        for waste, filling in ways:
-            tried += 1
-            found.append((waste, len(found), filling))
-            if waste == 0 or tried >= effort:
-                stack.append((left, so_far, number, wasted, ways))  # the others come after this one
+    into as few sequences as the search finds.
+
+    The search goes down one branch at a time.  It keeps one table of what is
+    left, takes a filling's pieces from it and puts them back on its return."""
+    left = {k: n for k, n in counts.items() if n}
+    best = best_fit(left, size)
+    used, least = sum(n for _, n in best), least_sequences(left, size)
+    tokens = sum(k * n for k, n in left.items())
+    so_far: Plan = []
+    number = wasted = 0
+    steps = iter(range(effort))
+
+    def put(filling: dict[int, int], times: int) -> None:
+        for k, n in filling.items():
+            left[k] = left.get(k, 0) + n * times
+            if not left[k]:
+                del left[k]
+
+    def choices(seen: int) -> tuple[list[tuple[int, dict[int, int]]], int]:
+        """Fillings around the largest piece left, least waste last, but for
+        the first ``seen``; and how many of them are seen now, 0 for all."""
+        largest, slack = max(left), (used - 1) * size - tokens - wasted
+        put({largest: 1}, -1)
+        found, more = [], 0
+        for waste, filling in islice(fillings(left, size - largest, slack, steps), seen, None):
+            found.append((waste, filling))
+            if waste == 0:
+                more = seen + len(found)  # the others come after this one
                 break
-        if not found and size - largest <= slack and not any(n and k <= size - largest for k, n in others.items()):
-            found = [(size - largest, 0, {})]
-        for waste, _, filling in sorted(found, reverse=True):  # the least waste is looked at first
-            whole = filling | {largest: filling.get(largest, 0) + 1}
-            most = min(left[k] // n for k, n in whole.items())
-            for times in sorted({1, most}):
-                rest = {k: n - times * whole.get(k, 0) for k, n in left.items() if n > times * whole.get(k, 0)}
-                stack.append((rest, [*so_far, (whole, times)], number + times, wasted + times * waste, None))
+        if not found and not seen and size - largest <= slack and not any(k <= size - largest for k in left):
+            found = [(size - largest, {})]
+        put({largest: 1}, 1)
+        found.sort(key=lambda f: f[0], reverse=True)
+        return [(waste, f | {largest: f.get(largest, 0) + 1}) for waste, f in found], more
+
+    # For each open sequence: fillings to try, how many were seen before, and
+    # what was taken last, with its waste.
+    open_: list[list] = []
+    down = True
+    while used > least and next(steps, None) is not None:
+        if down and (number + least_sequences(left, size) < used) and (used - 1) * size >= tokens + wasted:
+            if left:
+                open_.append([[], None, []])
+            else:
+                best, used = list(so_far), number
+        if not open_:
+            break
+        ways, seen, taken = open_[-1]
+        if taken and len(so_far) == len(open_):  # back from below
+            filling, times = so_far.pop()
+            put(filling, times)
+            number, wasted = number - times, wasted - times * taken[-1]
+        if not ways and seen != 0:
+            found, open_[-1][1] = choices(seen or 0)
+            for waste, filling in found:
+                most = min(left[k] // n for k, n in filling.items())
+                ways += [(waste, filling, times) for times in sorted({1, most})]
+        down = bool(ways)
+        if not down:
+            if open_[-1][1] == 0:
+                open_.pop()
+            continue
+        waste, filling, times = ways.pop()
+        put(filling, -times)
+        so_far.append((filling, times))
+        number, wasted = number + times, wasted + times * waste
+        taken[:] = [waste]
     return best
 
 
