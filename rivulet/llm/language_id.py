@@ -36,7 +36,18 @@ REJECT_AT = 4.0
 #: Words whose scores a task keeps for the texts to come.
 CACHED_WORDS = 400_000
 
+#: Signs such as ² and ½, which count as word characters but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x30000)) if c.isnumeric() and not c.isalpha())
 _WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(f"[^{_NUMBER_SIGNS}]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The stretches of letters of a text."""
+    words = _WORD.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return [run for word in words for run in ([word] if word.isalpha() else _LETTERS.findall(word))]
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +144,7 @@ class _Scorer:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character and language, and letters, per text."""
-        found = [_WORD.findall(t.lower()) if t else [] for t in texts]
+        found = [letter_runs(t.lower()) if t else [] for t in texts]
         if len(self.index) > CACHED_WORDS:
             self._forget()
         new = list(set().union(*found).difference(self.index))
@@ -166,7 +177,7 @@ def train(rows: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
         for batch in in_slices(batches, 200):
             langs, texts = np.array(batch["lang"].to_pylist(), dtype=object), batch["text"].to_pylist()
             for one in sorted(set(langs)):
-                words = [w for i in np.flatnonzero(langs == one) for w in _WORD.findall(texts[i].lower())]
+                words = [w for i in np.flatnonzero(langs == one) for w in letter_runs(texts[i].lower())]
                 if words:
                     grams, number = np.unique(_grams(*_codes(words), ORDER), return_counts=True)
                     yield pa.record_batch({"lang": pa.array([one] * len(grams), pa.string()), "gram": grams.view(np.int64), "n": number.astype(np.int64)})

@@ -230,6 +230,9 @@ def test_languages_of_texts_that_were_not_learned(spark):
     rows = language_id.identify(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in rows[:46]] == ["en"] * 20 + ["de"] * 20 + ["und"] * 6
     assert [r["rejected"] for r in rows] == [False] * 40 + [True] * 7
+    signs = language_id.identify(documents(spark, ["½", "² 3²", "x² ½y"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in signs][:2] == [True, True]
+    assert language_id.letter_runs("x²½yz ¼ é3b_c") == ["x", "yz", "é", "b", "c"]
 
 
 def test_quality_of_texts_that_were_not_learned(spark):
