@@ -125,6 +125,21 @@ def province_daily_top_ads(spark: SparkSession, base: str, top: int = 3) -> Data
         "province", "day", "rank", "ad_id", "clicks", "users")
 
 
+def ad_reach_growth(spark: SparkSession, base: str) -> DataFrame:
+    """For every ad and day (UTC) its clicks, the users who clicked it for the
+    first time, and all users it has reached by then.
+
+    Clicks are first counted per user and day, so a popular ad is spread over
+    its users; only days are added up along time."""
+    c = valid_clicks(click_lines(spark, base)).withColumn("day", F.to_date("ts"))
+    daily = c.groupBy("ad_id", "user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    first = daily.groupBy("ad_id", "user_id").agg(F.min("day").alias("day"))
+    new = first.groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("new_users"))
+    days = daily.groupBy("ad_id", "day").agg(F.sum("n").alias("clicks")).join(new, ["ad_id", "day"], "left").fillna(0, ["new_users"])
+    so_far = Window.partitionBy("ad_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("ad_id", "day", "clicks", "new_users", F.sum("new_users").over(so_far).alias("reach"))
+
+
 def side_output_quarantine(lines: DataFrame) -> DataFrame:
     """Lines with fewer than two fields."""
     return lines.where(F.coalesce(F.size(fields("line", ",")), F.lit(0)) < 2).select("line_id")
@@ -239,3 +254,16 @@ a AS (SELECT province, day, ad_id, count(*) AS clicks, count(DISTINCT user_id) A
 SELECT province, day, CAST(row_number() OVER (PARTITION BY province, day ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank,
   ad_id, clicks, users
 FROM a QUALIFY rank <= 3"""
+
+
+AD_REACH_GROWTH_SQL = f"""
+WITH c AS (
+  SELECT CAST({_secs('f[5]')} AS DATE) AS day, CAST(f[2] AS BIGINT) AS ad_id, CAST(f[1] AS BIGINT) AS user_id
+  FROM (SELECT {_jsplit('line', ',')} AS f FROM ad_click_lines)
+  WHERE len(f) >= 5 AND {_isint('f[1]')} AND {_isint('f[2]')} AND {_isint('f[5]')}
+),
+d AS (SELECT ad_id, day, count(*) AS clicks FROM c GROUP BY ALL)
+SELECT ad_id, day, clicks,
+  (SELECT count(*) FROM (SELECT ad_id, user_id, min(day) AS day FROM c GROUP BY ALL) f WHERE f.ad_id = d.ad_id AND f.day = d.day) AS new_users,
+  (SELECT count(DISTINCT user_id) FROM c WHERE c.ad_id = d.ad_id AND c.day <= d.day) AS reach
+FROM d"""

@@ -55,6 +55,18 @@ def reading_jump_stream_resume(spark: SparkSession, base: str) -> DataFrame:
     return delivered(spark, out, "alerts", schema).select("line_id", "user", "time", "value", "previous_value", "run")
 
 
+def stream_reading_running_excess(spark: SparkSession, base: str, allowance: int = 600) -> DataFrame:
+    """For every reading, the traffic above the allowance that its user has
+    piled up, from a stream that was stopped halfway."""
+    own, out = keyed.stateful_session(spark), scratch_path(spark, "reading-excess")
+    feed = Feed.of(read_table(spark, base, "reading_lines"), F.col("line_id"))
+    feed.open()
+    accepted = parse_readings(feed.stream(own)).where(F.col("status") == "ok").select("line_id", "user", "value")
+    excess = keyed.running_excess(accepted, "user", "value", ["line_id"], allowance)
+    in_two_runs([feed], lambda run: start_outputs({"excess": excess}, out))
+    return delivered(spark, out, "excess", excess.schema)
+
+
 def click_burst_stream(lines: DataFrame, size: int = 4, slide: int = 2) -> DataFrame:
     """At every second click of a province, how closely its last four lie
     together: ``(line_id, province, clicks, users, first_ts, last_ts)``."""

@@ -68,6 +68,31 @@ def jumps(df: DataFrame, key: str, value: str, order: Sequence[str], threshold:
     return df.groupBy(key).transformWithStateInPandas(_Jumps(value, order, threshold, previous), schema, "Append", "None")
 
 
+class _Excess(StatefulProcessor):
+    """Piles up what exceeds an allowance, never below 0, as exact text."""
+
+    def __init__(self, value: str, order: Sequence[str], allowance: int, out: str) -> None:
+        self.value, self.order, self.allowance, self.out = value, order, allowance, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.excess = handle.getValueState("excess", "excess string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = in_order(rows, self.order)
+        before = int(self.excess.get()[0]) if self.excess.exists() else 0
+        found = list(accumulate(map(int, batch[self.value]), lambda e, v: max(e + v - self.allowance, 0), initial=before))[1:]
+        self.excess.update((str(found[-1]),))
+        batch[self.out] = pd.Series([Decimal(e) for e in found], dtype=object)
+        yield batch
+
+
+def running_excess(df: DataFrame, key: str, value: str, order: Sequence[str], allowance: int, out: str = "excess") -> DataFrame:
+    """Each row of a stream with how much its key's integer ``value`` has piled
+    up above ``allowance`` a row; smaller values work it off, down to 0."""
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.DecimalType(38, 0))])
+    return df.groupBy(key).transformWithStateInPandas(_Excess(value, order, allowance, out), schema, "Append", "None")
+
+
 class _RecentRows(StatefulProcessor):
     """Keeps a key's last rows as a list of at most ``size - 1`` entries, each
     with its number."""

@@ -16,6 +16,7 @@ from rivulet.streaming.delivery import start_outputs
 
 CASES = [
     (feeds.stream_province_click_bursts, feeds.STREAM_PROVINCE_CLICK_BURSTS_SQL),
+    (feeds.stream_reading_running_excess, readings.READING_RUNNING_EXCESS_SQL),
     (feeds.employee_directory_stream_load, feeds.EMPLOYEE_DIRECTORY_SQL),
     (feeds.stream_first_rewards, feeds.STREAM_FIRST_REWARDS_SQL),
     (feeds.feed_outputs_delivery, feeds.FEED_OUTPUTS_DELIVERY_SQL),

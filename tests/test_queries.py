@@ -61,6 +61,7 @@ CASES = [
     (clicks.click_line_quarantine, clicks.CLICK_LINE_QUARANTINE_SQL),
     (sales.sales_labelled_outputs, sales.SALES_LABELLED_OUTPUTS_SQL),
     (clicks.province_daily_top_ads, clicks.PROVINCE_DAILY_TOP_ADS_SQL),
+    (clicks.ad_reach_growth, clicks.AD_REACH_GROWTH_SQL),
     (readings.reading_running_excess, readings.READING_RUNNING_EXCESS_SQL),
     (telemetry.telemetry_distinct_messages, telemetry.TELEMETRY_DISTINCT_MESSAGES_SQL),
     (archive.site_ingest_delays, archive.SITE_INGEST_DELAYS_SQL),
