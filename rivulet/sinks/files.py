@@ -49,10 +49,11 @@ def write_monthly_table(df: DataFrame, path: str, time_col: str, partitions: int
     Rows are range-partitioned on (month, time), so a busy month is written by
     many tasks, each a sorted slice of it.  A hash of the row comes last in the
     range, so rows of one instant can be split as well.  Within a month, files
-    in the order of their names hold ascending times."""
+    in the order of their names hold ascending times.  Without ``partitions``,
+    Spark's shuffle settings decide how many there are."""
     d = df.withColumn("month", F.date_format(F.col(time_col), "yyyyMM"))
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    d = d.repartitionByRange(n, "month", time_col, F.xxhash64(*df.columns)).sortWithinPartitions("month", time_col)
+    number = [partitions] if partitions else []
+    d = d.repartitionByRange(*number, "month", time_col, F.xxhash64(*df.columns)).sortWithinPartitions("month", time_col)
     d.write.mode(mode).partitionBy("month").parquet(path)
 
 
