@@ -262,6 +262,18 @@ def test_backoff_scores_equal_counting_by_hand(spark):
     assert [r["log_score"] for r in own] == pytest.approx([log(1 / 2)] * 2)
 
 
+@pytest.mark.parametrize("frequent", [1, 20, lm_score.FREQUENT])
+def test_own_counts_give_the_scores_of_joined_counts_without_joins(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+    monkeypatch.setattr(lm_score, "WORDS_PER_TASK", 100)
+    docs = documents(spark, [*ODD, *sentences(ENGLISH, 30, 1), *sentences(GERMAN, 3, 1)])
+    own = lm_score.score_documents(docs)
+    assert "Join" not in own._jdf.queryExecution().toString()
+    rows, joined = (x.orderBy("doc_id").collect() for x in (own, lm_score.score_documents(docs, counted=docs)))
+    assert [(r["doc_id"], r["n_words"]) for r in rows] == [(r["doc_id"], r["n_words"]) for r in joined]
+    assert [r["log_score"] for r in rows] == pytest.approx([r["log_score"] for r in joined])
+
+
 def test_rare_words_keep_their_own_counts(spark):
     # 300,000 words, of which "rare" and "seldom" make up two each.
     texts = ["common " * 299_996, "rare seldom", "rare seldom"]
