@@ -6,10 +6,9 @@ key and value, a time with its type (sender's or broker's) and headers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.running import prefix_scan
 from rivulet.operators.telemetry import PORT_TOPIC, integer_ticks, port_stats_rows
 from rivulet.plans.sqltext import ts as _ts
 from rivulet.plans.telemetry import _PORT_ROWS, telemetry_records
@@ -54,23 +53,34 @@ def port_monthly_p95_rates(spark: SparkSession, base: str) -> DataFrame:
     month of measurement.
 
     Equal rates are counted before anything is ranked, and a port's rates are
-    ranked in blocks, so a busy port does not end up in one task."""
+    ranked in blocks, so a busy port does not end up in one task.  Only the
+    block that holds a port's percentile is ranked.  Blocks are as many as the
+    ports and months allow, so they are joined where they lie."""
     rows = port_stats_rows(all_port_records(spark, base), only_timed=True)
     port = [F.date_format("time", "yyyyMM").alias("month"), F.col("nfid"), F.col("port")]
     rates = rows.select(F.explode(F.array(*[
         F.struct(F.struct(*port, F.lit(rate).alias("rate")).alias("series"), F.col(rate).alias("value"))
         for rate in ("recv_bps", "send_bps")])).alias("r")).select("r.*")
     counts = rates.groupBy("series", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = prefix_scan(counts, ["series"], ["value"], F.shiftright("value", RATE_BLOCK_BITS), F.col("n"), "sum", "place")
-    ranked = ranked.join(counts.groupBy("series").agg(F.sum("n").alias("samples")), "series")
-    reached = F.col("place") * 100 >= F.col("samples") * 95
+    counts = counts.withColumn("block", F.shiftright("value", RATE_BLOCK_BITS))
+    series = Window.partitionBy("series")
+    upto = series.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = counts.groupBy("series", "block").agg(F.sum("n").alias("size"), F.max("value").alias("greatest")).select(
+        "series", "block", (F.sum("size").over(upto) - F.col("size")).alias("before"), "size",
+        F.sum("size").over(series).alias("samples"), F.max("greatest").over(series).alias("greatest"))
+    wanted = F.col("samples") * 95
+    blocks = blocks.where((F.col("before") * 100 < wanted) & ((F.col("before") + F.col("size")) * 100 >= wanted))
+    ranked = counts.join(blocks.hint("merge"), ["series", "block"])
+    place = F.col("before") + F.sum("n").over(Window.partitionBy("series", "block").orderBy("value"))
+    ranked = ranked.withColumn("place", place)
+    reached = F.col("place") * 100 >= wanted
     is_recv = F.col("series.rate") == "recv_bps"
     return ranked.groupBy("series.month", "series.nfid", "series.port").agg(
         F.max("samples").alias("samples"),
         F.min(F.when(is_recv & reached, F.col("value"))).alias("recv_bps_p95"),
         F.min(F.when(~is_recv & reached, F.col("value"))).alias("send_bps_p95"),
-        F.max(F.when(is_recv, F.col("value"))).alias("recv_bps_max"),
-        F.max(F.when(~is_recv, F.col("value"))).alias("send_bps_max"))
+        F.max(F.when(is_recv, F.col("greatest"))).alias("recv_bps_max"),
+        F.max(F.when(~is_recv, F.col("greatest"))).alias("send_bps_max"))
 
 
 def port_stats_monthly_layout(spark: SparkSession, base: str) -> DataFrame:

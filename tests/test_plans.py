@@ -7,8 +7,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from datasets import data_dir
+from rivulet.operators.telemetry import PORT_COUNTERS
+from rivulet.plans import archive
 from test_queries import CASES
 
 
@@ -48,3 +51,17 @@ def test_click_lines_are_checked_once(spark):
     job = clicks.ad_click_province_windows(spark, os.path.join(data_dir(), "sf0.001"))
     plan = job._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 3 and plan.count("split(") == 1, plan
+
+
+def test_port_percentiles_send_no_table_to_all_tasks(spark, tmp_path):
+    # Records made up for this test.
+    counters = ", ".join(f'"{c}": %d' for c in PORT_COUNTERS)
+    values = ['{"msg_type": "5", "nfid": "n", "timetick": 1772409972282, "data": [{"port": "p", ' + counters % ((i << 18,) * len(PORT_COUNTERS)) + "}]}" for i in range(1, 41)]
+    rows = spark.createDataFrame([(i, "nf-port-stats", 0, i, b"k", v.encode()) for i, v in enumerate(values)],
+                                 "archive_id long, topic string, partition int, offset long, key binary, value binary")
+    rows = rows.withColumn("ts", F.timestamp_seconds(F.lit(1772409973)))
+    rows.write.parquet(str(tmp_path / "port_archive.parquet"))
+    rows.limit(0).write.parquet(str(tmp_path / "topic_records.parquet"))
+    job = archive.port_monthly_p95_rates(spark, str(tmp_path))
+    assert [tuple(r) for r in job.collect()] == [("202603", "n", "p", 40, 38 << 18, 38 << 18, 40 << 18, 40 << 18)]
+    assert "BroadcastHashJoin" not in _plan(job)
