@@ -152,6 +152,7 @@ def test_table_stream_reads_a_single_file_table(spark, base, tmp_path):
 
 @pytest.mark.parametrize("name, run, line", [
     ("ad_click_lines", jobs.stream_province_window_clicks, "1,2,p,c,{}"),
+    ("reading_lines", jobs.stream_reading_window_jump_alerts, "u {} 1"),
 ])
 def test_many_small_files_take_one_batch(spark, tmp_path, monkeypatch, name, run, line):
     rows = spark.createDataFrame([(i, "f", line.format(1772409600 + i)) for i in range(6)], "line_id long, file string, line string")
