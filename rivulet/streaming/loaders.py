@@ -60,12 +60,19 @@ def quarantine(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(df, path, batch_id))
 
 
+def classified(batch: DataFrame) -> DataFrame:
+    """The records of a batch, parsed once and kept for several outputs.  They
+    are dealt evenly over Spark's shuffle partitions first, so that no task
+    keeps all records of a large file, and are kept without their raw text."""
+    return classify(batch.repartition("partition", "offset")).drop("key", "value", "text").persist()
+
+
 def telemetry_batch(topic: str, write_rows: RowWriter, quarantine_path: str) -> Callable[[DataFrame, int], None]:
     """The per-batch work of a telemetry loader for one topic."""
     flatten = FLATTENERS[topic]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch.where(F.col("topic") == topic)).persist()
+        parsed = classified(batch.where(F.col("topic") == topic))
         try:
             write_rows(flatten(parsed), batch_id)
             quarantine(rejected(parsed, [topic]), quarantine_path, batch_id)
@@ -177,7 +184,7 @@ def bulk_batch(client_factory, failed_path: str, quarantine_path: str, buffer: i
     rows that still failed after the retries, and quarantine rejected
     records."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch.where(F.col("topic") == PORT_TOPIC)).persist()
+        parsed = classified(batch.where(F.col("topic") == PORT_TOPIC))
         try:
             tuples = bulk_tuples(port_stats_rows(parsed))
             failed = bulk_load(tuples, "tuple", client_factory, buffer, retries)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.telemetry import SESSION_TOPIC, TELEMETRY_TOPICS, classify, is_rejected, log_lines, rejected
-from rivulet.streaming.loaders import FLATTENERS, batch_folder, log_batch, monthly_table_writer, quarantine
+from rivulet.operators.telemetry import SESSION_TOPIC, TELEMETRY_TOPICS, is_rejected, log_lines, rejected
+from rivulet.streaming.loaders import FLATTENERS, batch_folder, classified, log_batch, monthly_table_writer, quarantine
 
 LOG_TOPIC = "app-log"
 TABLES = dict(zip(FLATTENERS, ("port_stats", "account_flows", "session_status"), strict=True))
@@ -52,8 +52,8 @@ def warehouse_batch(folder: str) -> Callable[[DataFrame, int], None]:
     load_logs = log_batch(f"{folder}/log_view", f"{folder}/rejected_lines")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch.where(F.col("topic").isin(*TELEMETRY_TOPICS))).persist()
-        logs = batch.where(F.col("topic") == LOG_TOPIC).persist()
+        parsed = classified(batch.where(F.col("topic").isin(*TELEMETRY_TOPICS)))
+        logs = batch.where(F.col("topic") == LOG_TOPIC).repartition("partition", "offset").persist()
         try:
             for topic, name in TABLES.items():
                 monthly_table_writer(f"{folder}/{name}")(FLATTENERS[topic](parsed), batch_id)

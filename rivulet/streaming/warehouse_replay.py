@@ -4,6 +4,7 @@ files, and the stream stops between writing and committing a batch."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from rivulet.session import scratch_path, use_utc
 from rivulet.streaming.jobs import landed_stream
 from rivulet.streaming.warehouse import load_account, start_warehouse_load, warehouse_batch
 
+#: The records land in at least so many files, and in three batches.
 FILES = 8
-FILES_PER_BATCH = 3
+BATCHES = 3
 
 
 def stopping_after(batch_number: int, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -34,8 +36,10 @@ def telemetry_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     records = spark.read.parquet(f"{base.rstrip('/')}/topic_records.parquet")
     landed, warehouse = scratch_path(spark, "landed-records"), scratch_path(spark, "warehouse")
-    records.repartitionByRange(FILES, "ts").write.parquet(landed)
-    stream = landed_stream(spark, landed, records.schema, FILES_PER_BATCH)
+    files = max(FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    records.repartitionByRange(files, "ts").write.parquet(landed)
+    files = len(spark.read.schema(records.schema).parquet(landed).inputFiles())
+    stream = landed_stream(spark, landed, records.schema, ceil(files / BATCHES))
     checkpoint = f"{warehouse}-checkpoint"
     first = stream.writeStream.foreachBatch(stopping_after(1, warehouse_batch(warehouse)))
     try:

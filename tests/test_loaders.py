@@ -6,7 +6,12 @@ import json
 import glob
 import os
 
+import pytest
+
+from rivulet.streaming import monthly, warehouse
 from rivulet.streaming.loaders import log_batch, monthly_table_writer, telemetry_batch
+from rivulet.streaming.monthly import port_stats_batch
+from rivulet.streaming.warehouse import warehouse_batch
 
 
 def _records(spark, items):
@@ -98,3 +103,19 @@ def test_word_hash_stream(spark, tmp_path):
         state.update(json.load(open(p)))
     want = {r["field"]: r["value"] for r in word_counts_to_hash(spark, base).collect()}
     assert state == want
+
+
+@pytest.mark.parametrize("work, module, name", [
+    (warehouse_batch, warehouse, "rejected"),
+])
+def test_records_of_one_large_file_are_kept_by_many_tasks(spark, tmp_path, monkeypatch, work, module, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in the batches of a stream
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    rows = session.range(0, 40, 1, 1).selectExpr(
+        "'live' AS source", "'nf-port-stats' AS topic", "0 AS partition", "id AS offset",
+        "binary('k') AS key", "binary('{}') AS value", "timestamp_seconds(id) AS ts")
+    kept, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda parsed: kept.append((parsed.rdd.getNumPartitions(), parsed.columns)) or real(parsed))
+    work(str(tmp_path))(rows, 0)
+    assert kept[0][0] == 4 and not {"value", "text"} & set(kept[0][1])
