@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.telemetry import PORT_TOPIC, classify, is_rejected, port_stats_rows
+from rivulet.operators.telemetry import PORT_TOPIC, is_rejected, port_stats_rows
 from rivulet.plans.archive import port_archive
 from rivulet.plans.telemetry import telemetry_records
 from rivulet.session import scratch_path
 from rivulet.sinks.files import read_monthly_table, write_monthly_table
-from rivulet.streaming.loaders import monthly_table_writer, quarantine
+from rivulet.streaming.loaders import classified, monthly_table_writer, quarantine
 from rivulet.streaming.replay import Feed, in_two_runs
 
 
@@ -29,7 +29,7 @@ def port_stats_batch(folder: str) -> Callable[[DataFrame, int], None]:
     replaces its own run."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify(batch).persist()
+        parsed = classified(batch)
         try:
             monthly_table_writer(f"{folder}/runs")(port_stats_rows(parsed), batch_id)
             rejected = parsed.where(is_rejected()).select("source", "partition", "offset", F.col("status").alias("reason"))

@@ -106,6 +106,7 @@ def test_word_hash_stream(spark, tmp_path):
 
 
 @pytest.mark.parametrize("work, module, name", [
+    (port_stats_batch, monthly, "port_stats_rows"),
     (warehouse_batch, warehouse, "rejected"),
 ])
 def test_records_of_one_large_file_are_kept_by_many_tasks(spark, tmp_path, monkeypatch, work, module, name):
