@@ -4,7 +4,8 @@ Each operator is a processor of ``transformWithStateInPandas``: a value, a
 list or a map per key that Spark checkpoints and restores.  Rows of a key are
 taken in the order that the caller names, within a batch; a feed has to arrive
 in that order from batch to batch.  State variables need the RocksDB state
-store, which ``stateful_session`` turns on for the streams of one session.
+store, which ``stateful_session`` turns on for the streams of one session.  It
+also suits windows: their state lies on disk and not in an executor's heap.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A session of the same application whose streams may hold state
-    variables.  The settings of ``spark`` itself stay as they are."""
+    variables, and more state than fits in memory.  The settings of ``spark``
+    itself stay as they are."""
     own = spark.newSession()
     use_utc(own)
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     return own
 
 

@@ -161,3 +161,17 @@ def test_many_small_files_take_one_batch(spark, tmp_path, monkeypatch, name, run
     run(spark, str(tmp_path))
     # The log of the source names the batches that took files.
     assert [f for f in os.listdir(tmp_path / "out-checkpoint" / "sources" / "0") if f.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("name, run, line", [
+    ("ad_click_lines", jobs.stream_province_window_clicks, "1,2,p,c,{}"),
+    ("reading_lines", jobs.stream_reading_window_jump_alerts, "u {} 1"),
+])
+def test_open_windows_are_kept_outside_the_heap(spark, tmp_path, monkeypatch, name, run, line):
+    rows = spark.createDataFrame([(i, "f", line.format(1772409600 + i)) for i in range(6)], "line_id long, file string, line string")
+    rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: str(tmp_path / "out"))
+    run(spark, str(tmp_path))
+    # RocksDB saves its files as archives; the store on the heap writes deltas.
+    saved = {p.suffix for p in (tmp_path / "out-checkpoint" / "state").rglob("[0-9]*.*")}
+    assert ".zip" in saved and ".delta" not in saved
