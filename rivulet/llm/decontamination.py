@@ -24,20 +24,25 @@ SIMILARITY = 0.8
 #: Benchmark windows up to this number (about 40 bytes each) are sent to all
 #: executors; a larger benchmark is joined by a shuffle of the documents.
 BROADCAST_WINDOWS = 500_000
+#: The hashes of up to this many candidate texts (about 20 bytes each) are sent
+#: to all executors, so that no other text is shuffled to be compared again.
+BROADCAST_TEXTS = 2_000_000
 
 #: Units of measure and currencies that count as such after a number.
 UNITS = "mm|cm|m|km|kg|g|mg|t|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|cents?|percent|degrees?"
 _UNIT = rf"(?<=\p{{N}} )(?:{UNITS})\b"
-_NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
+# Here and below, the character itself is tested before the one in front of it:
+# a look back at every position of a text costs more than the match.
+_NAME = r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
 _NUMBER = r"\p{N}+(?:[.,]\p{N}+)*"
 #: Placeholders from the private-use characters, which texts do not contain.
 _PLACES = {_UNIT: "\ue000", _NAME: "\ue001", _NUMBER: "\ue002"}
 _PLACE = r"[\x{E000}-\x{E002}]"
 #: White space other than a single blank, before which names and units count as well.
-_WIDE_SPACE = r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]"
+_WIDE_SPACE = r"[\s\p{Z}&&[^ ]][\s\p{Z}]*+| [\s\p{Z}]++"
 _SEPARATOR = r"[^\p{L}\p{M}\x{E000}-\x{E002}]+"
 #: The same cuts in a text that still has its numbers.
-_PLAIN_SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}-\x{E002}.,]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
+_PLAIN_SEPARATOR = r"(?:[^\p{L}\p{M}\p{N}\x{E000}-\x{E002}.,]|[.,](?:(?<!\p{N}[.,])|(?!\p{N})))++"
 _BESIDE_NUMBER = r"[\p{L}\p{M}]+(?=\p{N})|(?<=\p{N})[\p{L}\p{M}]+"
 
 
@@ -83,7 +88,12 @@ def word_windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     # Both forms have the same size.  A column used only inside the transform
     # would be computed anew for each window.
     starts = F.sequence(F.lit(1), F.greatest(F.size("_template") - (WINDOW - 1), F.size("_plain") - (WINDOW - 1), F.lit(1)))
-    hashes = F.transform(starts, lambda i: F.struct(*(F.xxhash64(F.slice(f"_{form}", i, WINDOW)).alias(form) for form in ("template", "plain"))))
+
+    def window(words: str, start: Column) -> Column:
+        # Words past the end are null, which the hash leaves out.
+        return F.xxhash64(*(F.get(F.col(words), start + F.lit(k - 1)) for k in range(WINDOW)))
+
+    hashes = F.transform(starts, lambda i: F.struct(*(window(f"_{form}", i).alias(form) for form in ("template", "plain"))))
     return words.select(*keep, F.posexplode(hashes).alias("at", "_hashes")).select(*keep, "at", "_hashes.*")
 
 
@@ -112,7 +122,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     # Only templates with slots need the text of their candidates again.
     has_slots = ~F.col("as_plain") & F.exists(template_words(F.col("item_text")), lambda w: w.rlike(_PLACE))
     plain, typed = found.where(~has_slots), found.where(has_slots)
-    again = docs.join(typed, docs["doc_id"].eqNullSafe(typed["doc_id"]) & (docs["text_hash"] == typed["text_hash"])).select(typed["*"], docs["text"])
+    texts = docs.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "text")
+    candidates = typed.select(F.col("text_hash").alias("_text_hash")).distinct()
+    if candidates.count() <= BROADCAST_TEXTS:
+        texts = texts.join(F.broadcast(candidates), "_text_hash", "left_semi")
+    again = typed.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")))
     agree = slots_agree(F.col("item_text"), F.col("text"), F.col("shift"))
     columns = ["doc_id", "text_hash", "item_id", "similarity"]
     return plain.select(*columns).union(again.where(agree).select(*columns)).groupBy(*columns[:3]).agg(F.max("similarity").alias("similarity"))

@@ -186,6 +186,21 @@ def test_repeated_values_are_compared_at_their_own_positions(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(8))
 
 
+def test_only_candidate_texts_are_shuffled_to_compare_values(spark):
+    item = "Yesterday Tom bought 5 pens and then Tom bought 7 more."
+    docs = documents(spark, [item.replace("Tom", "Ann"), *(f"Other text {i}" for i in range(50))])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontamination.contained_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r["doc_id"] for r in found.collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Texts without candidates are left out before the join that needs a shuffle.
+    assert re.search(r"BroadcastHashJoin \[text_hash#\d+L\], \[_text_hash#\d+L\], LeftSemi", plan), plan
+
+
 def test_patterns_match_as_plain_expressions_do():
     pick = random.Random(2)
     for _ in range(20_000):
