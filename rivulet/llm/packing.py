@@ -185,8 +185,8 @@ def token_pieces(docs: DataFrame, path: str, size: int = SEQUENCE, end: int = EN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = encoder(path, keeps_space=False).encode, TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        for batch in in_slices(batches):
-            ids, number = encode(batch[1].to_pylist(), end)
+        for batch in in_slices(batches, 500):
+            ids, number = encode(batch[1], end)
             pieces = -(-number // size)
             row = np.repeat(np.arange(len(number)), pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end: int = EN
             return row
 
         for batch in in_slices(batches, 500):
-            ids, number = encode_texts(batch[1].to_pylist(), end)
+            ids, number = encode_texts(batch[1], end)
             names.append(batch[0])
             parts.append(ids)
             numbers.append(number)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rivulet.llm import decontamination, language_id, lm_score, packing, pii, quality, simhash, token_codec, token_files, url_rules, vectors
+from rivulet.llm import decontamination, language_id, lm_score, packing, pii, quality, simhash, token_codec, token_files, tokens, url_rules, vectors
 from rivulet.llm.components import components
 from rivulet.llm.tokens import Encoder, tokenizer_file
 
@@ -99,6 +99,30 @@ def test_pieces_encode_as_the_library_encodes_the_text(name, keeps_space):
         assert ids[a:b].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_encoder_remembers_a_bounded_number_of_pieces(monkeypatch, name, keeps_space):
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 300)
+    pick, encode = random.Random(8), Encoder(tokenizer_file(name), keeps_space)
+    library = Tokenizer.from_file(tokenizer_file(name))
+    parts = [" ", "  ", "\n", "\t ", "\xa0", "\u3000", "'s", "'", "#", ",", "é", "×", "ß", "½", "日", "\u0301", "7", "the", "Ring", "\x1c", "<|endoftext|>"]
+    for _ in range(60):
+        texts = ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(40)] + [None, "the end"]
+        ids, number = encode.encode(texts, 2)
+        assert ids.tolist() == [i for t in texts for i in (*library.encode(t or "", add_special_tokens=False).ids, 2)]
+        assert number.sum() == len(ids)
+        assert len(encode.index) <= 300 + 42 * 12
+
+
+def test_encoder_forgets_rare_pieces_first(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 50)
+    encode = Encoder(tokenizer_file("byte_bpe_50k.json"), keeps_space=True)
+    for batch in range(3):
+        encode.encode([f"usual words {batch}{n}" for n in range(20)], 2)
+    assert len(encode.index) > 50
+    encode.encode(["end"], 2)
+    assert set(encode.index) == {"usual", " words", "end"}
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0, 0, 0], [1, 2] * 3000, list(range(9000)), [2**24 - 1] * 4097, np.random.default_rng(0).geometric(0.3, 30_000)])
 def test_codec_round_trip(ids):
     ids = np.array(ids, dtype=np.uint32)
