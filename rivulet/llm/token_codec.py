@@ -31,10 +31,12 @@ _ORDER_2 = np.array([0, 3, 28, 48, 54, 55, 57, 61])
 _ORDER_1 = np.array([0, 3, 14, 25, 29, 31, 35, 46])
 _SHARE_2 = np.repeat(_ORDER_2, 8).astype(np.uint64)
 _SHARE_1 = np.ceil((63 - np.repeat(_ORDER_2, 8)) * np.tile(_ORDER_1, 8) / 64).astype(np.uint64)
+_BOTH = _SHARE_2 + _SHARE_1
 _ONE = np.uint32(1 << 24)  # an entry is an id of 24 bits below its confidence
 _ID = np.uint32((1 << 24) - 1)
 _UP = np.array([1, 1, 1, 1, 1, 1, 1, 0], dtype=np.uint32) << np.uint32(24)
 _WORD = np.uint64(32)
+_LOW = np.uint64((1 << 32) - 1)
 
 
 class ChecksumError(ValueError):
@@ -42,35 +44,55 @@ class ChecksumError(ValueError):
 
 
 class _Memory:
-    """What each of ``lanes`` blocks remembers, and its shares for the next id."""
+    """What each of ``lanes`` blocks remembers: entries of order 2 in the first
+    row of all arrays, of order 1 in the second."""
 
     def __init__(self, lanes: int) -> None:
-        self.one = np.zeros(lanes * _SLOTS, dtype=np.uint32)
-        self.two = np.zeros(lanes * _SLOTS, dtype=np.uint32)
-        self.base = np.arange(lanes, dtype=np.uint32) * np.uint32(_SLOTS)
+        self.entries = np.zeros(2 * lanes * _SLOTS, dtype=np.uint32)
+        self.base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
+        self.hashed = np.zeros((2, lanes), dtype=np.uint32)
         self.last = np.zeros(lanes, dtype=np.uint32)
         self.mixed = np.zeros(lanes, dtype=np.uint32)
 
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Predicted ids of order 2 and 1 of the first ``n`` blocks, the share
-        of order 2, and that of both."""
+    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Predicted ids of the first ``n`` blocks, and the confidence in both
+        as one number below 64."""
         spread = self.last[:n] * np.uint32(2654435761)
-        self.at_one = self.base[:n] + (spread >> np.uint32(20))
-        self.at_two = self.base[:n] + ((spread ^ self.mixed[:n]) * np.uint32(2246822519) >> np.uint32(20))
+        hashed = self.hashed[:, :n]
+        np.multiply(spread ^ self.mixed[:n], np.uint32(2246822519), out=hashed[0])
+        hashed[1] = spread
         self.mixed[:n] = spread >> np.uint32(7)
-        self.e_one, self.e_two = self.one[self.at_one], self.two[self.at_two]
-        self.c_one, self.c_two = self.e_one >> np.uint32(24), self.e_two >> np.uint32(24)
-        state = self.c_two * np.uint32(8) + self.c_one
-        share = _SHARE_2[state]
-        return self.e_two & _ID, self.e_one & _ID, share, share + _SHARE_1[state]
-
-    def learn(self, n: int, ids: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        fresh = ids | _ONE
-        self.two[self.at_two] = np.where(hit_two, self.e_two + _UP[self.c_two], np.where(self.c_two > 1, self.e_two - _ONE, fresh))
-        self.one[self.at_one] = np.where(hit_one, self.e_one + _UP[self.c_one], np.where(self.c_one > 1, self.e_one - _ONE, fresh))
+        self.at = self.base[:, :n] + (hashed >> np.uint32(20))
+        self.held = self.entries.take(self.at)
+        self.sure = self.held >> np.uint32(24)
+        return self.held & _ID, self.sure[0] * np.uint32(8) + self.sure[1]
+
+    def learn(self, n: int, ids: np.ndarray, hit: np.ndarray) -> None:
+        self.entries[self.at] = np.where(hit, self.held + _UP.take(self.sure), np.where(self.sure > 1, self.held - _ONE, ids | _ONE))
         self.last[:n] = ids
 
 
+class _Ranges:
+    """The part of the code range that stands for an id."""
+
+    def __init__(self, width: np.ndarray, bits: int) -> None:
+        """``width``: frequencies of all ids, with a sum of ``2**bits``."""
+        self.width = width.astype(np.uint64)
+        self.begin = np.cumsum(self.width) - self.width
+        # By confidence and by which orders predicted the id: none, 2, 1, both.
+        none, shift = np.zeros_like(_BOTH), np.uint64(bits)
+        self.start = (np.stack([_BOTH, none, _SHARE_2, none], axis=1) << shift).ravel()
+        self.size = (np.stack([none, _SHARE_2, _SHARE_1, _BOTH], axis=1) << shift).ravel()
+        self.rest = np.stack([np.uint64(64) - _BOTH, none, none, none], axis=1).ravel()
+
+    def of(self, ids: np.ndarray, state: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size."""
+        two, one = hit.view(np.uint8)
+        case = state * np.uint32(4) + (two + one + one)
+        rest = self.rest.take(case)
+        return self.start.take(case) + self.begin.take(ids) * rest, self.size.take(case) + self.width.take(ids) * rest
+
+
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids that occur, their frequencies scaled to a power of two, and its
     exponent."""
@@ -91,50 +113,49 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     if not lanes:
         return _HEAD.pack(_MAGIC, 0, block, 0, 0, 0)
     known, scaled, bits = _frequencies(ids)
-    place = np.searchsorted(known, ids).astype(np.uint32)
+    place = np.zeros(int(known[-1]) + 1, dtype=np.uint32)
+    place[known] = np.arange(len(known))
     last = len(ids) - (lanes - 1) * block
     steps = np.zeros((lanes, block), dtype=np.uint32)
-    steps.reshape(-1)[: len(ids)] = place
+    steps.reshape(-1)[: len(ids)] = place[ids]
     steps = np.ascontiguousarray(steps.T)
-    width = scaled.astype(np.uint64)
-    begin = np.cumsum(width) - width
 
-    memory, shift = _Memory(lanes), np.uint64(bits + 6)
+    memory, ranges, shift = _Memory(lanes), _Ranges(scaled, bits), np.uint64(bits + 6)
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, (1 << 64) - 1, dtype=np.uint64)
-    words = np.zeros((lanes, block + 2), dtype=np.uint32)  # a step fills one word at most
-    used = np.zeros(lanes, dtype=np.int64)
+    # Row i has word i of every block; a step fills one word at most.
+    words = np.zeros((block + 2) * lanes, dtype=np.uint32)
+    free = np.arange(lanes)  # each block's next place in them
     for k in range(block if lanes > 1 else last):
         n = lanes if k < last else lanes - 1
         now = steps[k, :n]
-        two, one, share, both = memory.predict(n)
-        hit_two, hit_one = (two == now) & (memory.c_two > 0), (one == now) & (memory.c_one > 0)
-        hit = hit_two | hit_one
-        rest = np.uint64(64) - both
-        start = np.where(hit, np.where(hit_two, np.uint64(0), share) << np.uint64(bits), (both << np.uint64(bits)) + begin[now] * rest)
-        size = np.where(hit, (np.where(hit_one, both, share) << np.uint64(bits)) - start, width[now] * rest)
-        memory.learn(n, now, hit_two, hit_one)
+        predicted, state = memory.predict(n)
+        hit = (predicted == now) & (memory.sure > 0)
+        start, size = ranges.of(now, state, hit)
+        memory.learn(n, now, hit)
         unit = span[:n] >> shift
-        moved = low[:n] + unit * start
-        carry = np.flatnonzero(moved < low[:n])
-        if len(carry):
-            at = used[carry] - 1
-            while len(carry):
-                words[carry, at] += np.uint32(1)
-                over = words[carry, at] == 0
-                carry, at = carry[over], at[over] - 1
+        start *= unit
+        start += low[:n]
+        carry = np.flatnonzero(start < low[:n])
+        at = free[carry] - lanes
+        while len(at):
+            words[at] += np.uint32(1)
+            at = at[words[at] == 0] - lanes
         unit *= size
-        low[:n], span[:n] = moved, unit
-        full = np.flatnonzero(unit >> _WORD == 0)
-        words[full, used[full]] = moved[full] >> _WORD
-        used[full] += 1
-        low[full] = moved[full] << _WORD
+        low[:n], span[:n] = start, unit
+        full = np.flatnonzero(unit <= _LOW)
+        at, moved = free[full], start[full]
+        words[at] = moved >> _WORD
+        free[full] = at + lanes
+        low[full] = moved << _WORD
         span[full] = unit[full] << _WORD
     for _ in range(2):
-        words[np.arange(lanes), used] = low >> _WORD
+        words[free] = low >> _WORD
         low <<= _WORD
-        used += 1
+        free += lanes
 
-    payloads = [words[i, :n].astype("<u4").tobytes() for i, n in enumerate(used.tolist())]
+    used = free // lanes
+    words = np.ascontiguousarray(words.reshape(-1, lanes)[: used.max()].T, dtype="<u4")
+    payloads = [words[i, :n].tobytes() for i, n in enumerate(used.tolist())]
     sums = np.array([zlib.crc32(p) for p in payloads], dtype="<u4")
     table = zlib.compress(np.diff(known, prepend=np.uint32(0)).astype("<u4").tobytes() + scaled.tobytes(), 6)
     return b"".join([_HEAD.pack(_MAGIC, len(ids), block, bits, len(known), len(table)), table, used.astype("<u4").tobytes(), sums.tobytes(), *payloads])
@@ -161,38 +182,38 @@ def decode(data: bytes) -> np.ndarray:
             raise ChecksumError(f"block {i} is damaged")
         words[i, :n] = np.frombuffer(payload, dtype="<u4")
         at += 4 * n
-    width = scaled.astype(np.uint64)
-    begin = np.cumsum(width) - width
+    words = np.ascontiguousarray(words.T).ravel()  # row i has word i of every block
     owner = np.repeat(np.arange(kinds, dtype=np.uint32), scaled)
     last = number - (lanes - 1) * block
 
-    memory, shift = _Memory(lanes), np.uint64(bits + 6)
-    code = (words[:, 0].astype(np.uint64) << _WORD) | words[:, 1]
+    memory, ranges, shift = _Memory(lanes), _Ranges(scaled, bits), np.uint64(bits + 6)
+    code = (words[:lanes].astype(np.uint64) << _WORD) | words[lanes : 2 * lanes]
     span = np.full(lanes, (1 << 64) - 1, dtype=np.uint64)
-    read = np.full(lanes, 2, dtype=np.int64)
+    read = np.arange(lanes) + 2 * lanes  # each block's next place in the words
     steps = np.zeros((block, lanes), dtype=np.uint32)
     top = np.uint64((1 << (bits + 6)) - 1)
+    share_2, both = _SHARE_2 << np.uint64(bits), _BOTH << np.uint64(bits)
     for k in range(block if lanes > 1 else last):
         n = lanes if k < last else lanes - 1
-        two, one, share, both = memory.predict(n)
+        predicted, state = memory.predict(n)
         unit = span[:n] >> shift
         value = np.minimum(code[:n] // unit, top)
-        edge, rest = both << np.uint64(bits), np.uint64(64) - both
-        other = value >= edge
-        now = np.where(value < share << np.uint64(bits), two, one)
-        free = np.flatnonzero(other)
-        now[free] = owner[(value[free] - edge[free]) // rest[free]]
+        now = np.where(value < share_2.take(state), predicted[0], predicted[1])
+        edge = both.take(state)
+        free = np.flatnonzero(value >= edge)
+        now[free] = owner.take((value[free] - edge[free]) // ranges.rest.take(state[free] * np.uint32(4)))
         # An id that was predicted is always coded by its prediction.
-        hit_two, hit_one = ~other & (two == now) & (memory.c_two > 0), ~other & (one == now) & (memory.c_one > 0)
-        start = np.where(other, edge + begin[now] * rest, np.where(hit_two, np.uint64(0), share) << np.uint64(bits))
-        size = np.where(other, width[now] * rest, (np.where(hit_one, both, share) << np.uint64(bits)) - start)
-        memory.learn(n, now, hit_two, hit_one)
+        hit = (predicted == now) & (memory.sure > 0)
+        start, size = ranges.of(now, state, hit)
+        memory.learn(n, now, hit)
         steps[k, :n] = now
-        rest_of = code[:n] - unit * start
+        start *= unit
+        left = code[:n] - start
         unit *= size
-        code[:n], span[:n] = rest_of, unit
-        full = np.flatnonzero(unit >> _WORD == 0)
-        code[full] = (rest_of[full] << _WORD) | words[full, read[full]]
+        code[:n], span[:n] = left, unit
+        full = np.flatnonzero(unit <= _LOW)
+        at = read[full]
+        code[full] = (left[full] << _WORD) | words[at]
         span[full] = unit[full] << _WORD
-        read[full] += 1
+        read[full] = at + lanes
     return known[steps.T.reshape(-1)[:number]]
