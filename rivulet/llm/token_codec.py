@@ -9,7 +9,8 @@ their confidence; the rest goes to all ids by how often they occur in the
 segment (order 0).  The mixture drives one arithmetic coding step per id.
 
 All blocks of a segment are coded side by side: step k handles the k-th id of
-every block in a few array operations.
+every block in a few array operations.  The encoder knows all ids beforehand, so
+it finds what the memories predict by sorting the ids by their contexts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,17 @@ _SHARE_1 = np.ceil((63 - np.repeat(_ORDER_2, 8)) * np.tile(_ORDER_1, 8) / 64).as
 _BOTH = _SHARE_2 + _SHARE_1
 _ONE = np.uint32(1 << 24)  # an entry is an id of 24 bits below its confidence
 _ID = np.uint32((1 << 24) - 1)
+_MIX_1, _MIX_2 = np.uint32(2654435761), np.uint32(2246822519)
+_SEVEN, _EIGHT, _TWENTY, _SURE = np.array([7, 8, 20, 24], dtype=np.uint32)
 _UP = np.array([1, 1, 1, 1, 1, 1, 1, 0], dtype=np.uint32) << np.uint32(24)
+_SLOT = np.uint32((1 << 32) - (1 << 20))  # the bits of a context's hash that choose its slot
+#: Twice the confidence after a use, by twice that before and 1 more for a hit.
+_TWICE = np.array([2, 2, 2, 4, 2, 6, 4, 8, 6, 10, 8, 12, 10, 14, 12, 14], dtype=np.uint8)
+#: Blocks whose predictions the encoder finds together, and unused places after
+#: each block's ids, without which the k-th ids would share few cache lines.
+_GROUP, _APART = 256, 64
+#: Steps for which the encoder looks up the ranges together.
+_AHEAD = 16
 _WORD = np.uint64(32)
 _LOW = np.uint64((1 << 32) - 1)
 
@@ -57,21 +68,60 @@ class _Memory:
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Predicted ids of the first ``n`` blocks, and the confidence in both
         as one number below 64."""
-        spread = self.last[:n] * np.uint32(2654435761)
-        hashed = self.hashed[:, :n]
-        np.multiply(spread ^ self.mixed[:n], np.uint32(2246822519), out=hashed[0])
-        hashed[1] = spread
-        self.mixed[:n] = spread >> np.uint32(7)
-        self.at = self.base[:, :n] + (hashed >> np.uint32(20))
+        hashed, mixed = self.hashed[:, :n], self.mixed[:n]
+        spread = np.multiply(self.last[:n], _MIX_1, out=hashed[1])
+        np.multiply(spread ^ mixed, _MIX_2, out=hashed[0])
+        np.right_shift(spread, _SEVEN, out=mixed)
+        self.at = self.base[:, :n] + (hashed >> _TWENTY)
         self.held = self.entries.take(self.at)
-        self.sure = self.held >> np.uint32(24)
-        return self.held & _ID, self.sure[0] * np.uint32(8) + self.sure[1]
+        self.sure = self.held >> _SURE
+        return self.held & _ID, self.sure[0] * _EIGHT + self.sure[1]
 
     def learn(self, n: int, ids: np.ndarray, hit: np.ndarray) -> None:
         self.entries[self.at] = np.where(hit, self.held + _UP.take(self.sure), np.where(self.sure > 1, self.held - _ONE, ids | _ONE))
         self.last[:n] = ids
 
 
+def _remembered(hashed: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """What the memories of one order hold when each id is coded, for blocks in
+    rows: twice the confidence, and 1 more if the id was predicted."""
+    lanes, block = ids.shape
+    keys = (hashed & _SLOT) | np.arange(block, dtype=np.uint32)
+    keys.sort(axis=1)
+    at = ((keys & ~_SLOT) + np.arange(lanes)[:, None] * block).ravel()
+    now = ids.ravel().take(at)
+    # Ids that meet in one slot are neighbours now, in the order of the block.
+    first = np.ones((lanes, block), dtype=bool)
+    np.not_equal(keys[:, 1:] & _SLOT, keys[:, :-1] & _SLOT, out=first[:, 1:])
+    start = np.flatnonzero(first)
+    uses = np.diff(start, append=len(now))
+    start, uses = start[uses > 1], uses[uses > 1]
+    start = start[np.argsort(-uses.astype(np.int32))]
+    more = len(uses) - np.cumsum(np.bincount(uses, minlength=1))  # slots with more than so many uses
+    held, twice = now.take(start), np.full(len(start), 2, dtype=np.uint8)
+    found = np.zeros(len(now), dtype=np.uint8)
+    for n in more[1:-1].tolist():
+        start = start[:n] + 1
+        held, new = held[:n], now.take(start)
+        state = twice[:n] + (held == new)
+        found[start] = state
+        held = np.where(state == 2, new, held)
+        twice = _TWICE.take(state)
+    result = np.empty_like(found)
+    result[at] = found
+    return result.reshape(lanes, block)
+
+
+def _cases(ids: np.ndarray) -> np.ndarray:
+    """For each id of the blocks in rows, its case in ``_Ranges``."""
+    spread, mixed = np.zeros_like(ids), np.zeros_like(ids)
+    np.multiply(ids[:, :-1], _MIX_1, out=spread[:, 1:])
+    np.right_shift(spread[:, :-1], _SEVEN, out=mixed[:, 1:])
+    two = _remembered((spread ^ mixed) * _MIX_2, ids)
+    one = _remembered(spread, ids)
+    return ((two >> 1) << 5) + ((one >> 1) << 2) + (two & 1) + ((one & 1) << 1)
+
+
 class _Ranges:
     """The part of the code range that stands for an id."""
 
@@ -85,10 +135,8 @@ class _Ranges:
         self.size = (np.stack([none, _SHARE_2, _SHARE_1, _BOTH], axis=1) << shift).ravel()
         self.rest = np.stack([np.uint64(64) - _BOTH, none, none, none], axis=1).ravel()
 
-    def of(self, ids: np.ndarray, state: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, ids: np.ndarray, case: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size."""
-        two, one = hit.view(np.uint8)
-        case = state * np.uint32(4) + (two + one + one)
         rest = self.rest.take(case)
         return self.start.take(case) + self.begin.take(ids) * rest, self.size.take(case) + self.width.take(ids) * rest
 
@@ -96,7 +144,9 @@ class _Ranges:
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids that occur, their frequencies scaled to a power of two, and its
     exponent."""
-    known, count = np.unique(ids, return_counts=True)
+    count = np.bincount(ids)
+    known = np.flatnonzero(count)
+    count = count[known]
     bits = max(16, int(len(known)).bit_length() + 1)
     spare = (1 << bits) - len(known)
     scaled = count * spare // count.sum() + 1
@@ -108,7 +158,8 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     """One segment with all ``ids`` (each below 2**24)."""
     if len(ids) and int(ids.max()) > _ID:
         raise ValueError("token ids must be below 2**24")
-    ids = ids.astype(np.uint32)
+    if block > ~_SLOT:
+        raise ValueError("blocks must have less than 2**20 ids")
     lanes = -(-len(ids) // block)
     if not lanes:
         return _HEAD.pack(_MAGIC, 0, block, 0, 0, 0)
@@ -116,22 +167,23 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     place = np.zeros(int(known[-1]) + 1, dtype=np.uint32)
     place[known] = np.arange(len(known))
     last = len(ids) - (lanes - 1) * block
-    steps = np.zeros((lanes, block), dtype=np.uint32)
-    steps.reshape(-1)[: len(ids)] = place[ids]
-    steps = np.ascontiguousarray(steps.T)
+    steps = np.zeros((lanes, block + _APART), dtype=np.uint32)
+    steps[:-1, :block] = place.take(ids[: len(ids) - last]).reshape(lanes - 1, block)
+    steps[-1, :last] = place.take(ids[len(ids) - last :])
+    cases = np.zeros((lanes, block + _APART), dtype=np.uint8)
+    for i in range(0, lanes, _GROUP):
+        cases[i : i + _GROUP, :block] = _cases(np.ascontiguousarray(steps[i : i + _GROUP, :block]))
 
-    memory, ranges, shift = _Memory(lanes), _Ranges(scaled, bits), np.uint64(bits + 6)
+    ranges, shift = _Ranges(scaled, bits), np.uint64(bits + 6)
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, (1 << 64) - 1, dtype=np.uint64)
     # Row i has word i of every block; a step fills one word at most.
     words = np.zeros((block + 2) * lanes, dtype=np.uint32)
     free = np.arange(lanes)  # each block's next place in them
     for k in range(block if lanes > 1 else last):
+        if k % _AHEAD == 0:
+            starts, sizes = ranges.of(*(np.ascontiguousarray(a[:, k : k + _AHEAD].T) for a in (steps, cases)))
         n = lanes if k < last else lanes - 1
-        now = steps[k, :n]
-        predicted, state = memory.predict(n)
-        hit = (predicted == now) & (memory.sure > 0)
-        start, size = ranges.of(now, state, hit)
-        memory.learn(n, now, hit)
+        start, size = starts[k % _AHEAD, :n], sizes[k % _AHEAD, :n]
         unit = span[:n] >> shift
         start *= unit
         start += low[:n]
@@ -204,7 +256,8 @@ def decode(data: bytes) -> np.ndarray:
         now[free] = owner.take((value[free] - edge[free]) // ranges.rest.take(state[free] * np.uint32(4)))
         # An id that was predicted is always coded by its prediction.
         hit = (predicted == now) & (memory.sure > 0)
-        start, size = ranges.of(now, state, hit)
+        two, one = hit.view(np.uint8)
+        start, size = ranges.of(now, state * np.uint32(4) + (two + one + one))
         memory.learn(n, now, hit)
         steps[k, :n] = now
         start *= unit

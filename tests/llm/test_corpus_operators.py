@@ -123,6 +123,23 @@ def test_encoder_forgets_rare_pieces_first(monkeypatch):
     assert set(encode.index) == {"usual", " words", "end"}
 
 
+def test_encoder_remembers_the_words_of_large_corpora():
+    encode = Encoder(tokenizer_file("byte_bpe_50k.json"), keeps_space=True)
+    letters = np.array([*"aeioubcdfghklmnprst"])
+    words = ["".join(letters[[n // 19**k % 19 for k in range(5)]]) for n in range(250_000)]
+    encode.encode([" ".join(words)], 2)
+    encode.encode(["end"], 2)
+    assert len(encode.index) == 250_001
+
+
+def test_long_words_and_zero_bytes_are_not_mixed_up():
+    encode, library = Encoder(tokenizer_file("byte_bpe_50k.json"), keeps_space=True), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["a", "a\0", "a\0\0", "\0", *("ü" * n + "x" * m for n in range(10, 13) for m in range(4))]
+    for _ in range(2):
+        ids, _ = encode.encode(texts, 2)
+        assert ids.tolist() == [i for t in texts for i in (*library.encode(t, add_special_tokens=False).ids, 2)]
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0, 0, 0], [1, 2] * 3000, list(range(9000)), [2**24 - 1] * 4097, np.random.default_rng(0).geometric(0.3, 30_000)])
 def test_codec_round_trip(ids):
     ids = np.array(ids, dtype=np.uint32)
