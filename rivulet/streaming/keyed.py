@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ListState
 
 from rivulet.session import use_utc
 
@@ -228,6 +229,23 @@ def expiring_counts(df: DataFrame, key: str, order: Sequence[str], idle_seconds:
     return df.groupBy(key).transformWithStateInPandas(_ExpiringCount(order, idle_seconds, out), schema, "Append", "ProcessingTime")
 
 
+#: Rows that an entry of a state list holds at most.  The store takes and gives
+#: entries one by one, at a cost that hardly depends on their size.
+ENTRY_ROWS = 1000
+
+
+def kept_rows(state: ListState) -> list[tuple]:
+    """The rows that ``keep_rows`` left in a state list."""
+    return [row for entry in state.get() for row in zip(*entry, strict=True)] if state.exists() else []
+
+
+def keep_rows(state: ListState, rows: Sequence[tuple]) -> None:
+    """Replace a state list by ``rows``, many to an entry: its columns are
+    arrays, one for each column of the rows."""
+    entries = [tuple(map(list, zip(*rows[i : i + ENTRY_ROWS], strict=True))) for i in range(0, len(rows), ENTRY_ROWS)]
+    state.put(entries) if entries else state.clear()
+
+
 class _InForce(StatefulProcessor):
     """Holds events back until the watermark has passed them, so that every
     rule up to their time is known.  A timer wakes the key for its earliest
@@ -235,8 +253,9 @@ class _InForce(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.events = handle.getListState("events", "at bigint, id bigint, body string")
-        self.rules = handle.getListState("rules", "at bigint, id bigint, body string")
+        entry = "at array<bigint>, id array<bigint>, body array<string>"
+        self.events = handle.getListState("events", entry)
+        self.rules = handle.getListState("rules", entry)
 
     def _due(self, key, events: list[tuple], rules: list[tuple], watermark: int) -> pd.DataFrame:
         """Judge the events up to ``watermark``, keep the others and all rules
@@ -252,8 +271,8 @@ class _InForce(StatefulProcessor):
             found.append((*key, *event, current and current[2]))
         waiting = events[len(found) :]
         passed = sum(r[0] <= watermark * 1000 for r in rules)
-        self.events.put(waiting) if waiting else self.events.clear()
-        self.rules.put(rules[max(passed - 1, 0) :]) if rules else self.rules.clear()
+        keep_rows(self.events, waiting)
+        keep_rows(self.rules, rules[max(passed - 1, 0) :])
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         if waiting:
@@ -261,7 +280,7 @@ class _InForce(StatefulProcessor):
         return pd.DataFrame(found, columns=["key", "part", "at", "id", "body", "rule"], dtype=object)
 
     def _state(self) -> tuple[list[tuple], list[tuple]]:
-        return tuple([tuple(r) for r in s.get()] if s.exists() else [] for s in (self.events, self.rules))
+        return kept_rows(self.events), kept_rows(self.rules)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         events, rules = self._state()
@@ -317,12 +336,14 @@ class _Earning(StatefulProcessor):
         batch = in_order(rows, self.order)
         before = Decimal(self.total.get()[0]) if self.total.exists() else Decimal(0)
         totals = list(accumulate(batch[self.value], initial=before))[1:]
-        first = []
+        first, known = [], set()
         for total, limit, rule in zip(totals, batch[self.limit], batch[self.rule], strict=True):
-            new = limit is not None and total > limit and not self.earned.containsKey((rule,))
-            if new:
+            exceeded = limit is not None and total > limit and rule not in known
+            first.append(exceeded and not self.earned.containsKey((rule,)))
+            if exceeded:
+                known.add(rule)
+            if first[-1]:
                 self.earned.updateValue((rule,), (True,))
-            first.append(new)
         self.total.update((str(totals[-1]),))
         batch["total"], batch["first"] = pd.Series(totals, dtype=object), np.array(first, dtype=bool)
         yield batch

@@ -4,7 +4,9 @@ table gives."""
 import json
 import os
 import time
+from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +125,56 @@ def test_groups_of_rows_do_not_depend_on_batches(spark, tmp_path):
         mine = [r for r in rows if r[1] == key]
         want |= {mine[e - 1][0]: [r[2] for r in mine[e - 4 : e]] for e in range(4, len(mine) + 1, 4)}
     assert got == want
+
+
+class Variables:
+    """State variables of one key, in memory, with a count of the entries that
+    are read or written."""
+
+    def __init__(self):
+        self.held, self.exchanges = {}, 0
+
+    def exists(self):
+        return bool(self.held)
+
+    def get(self):
+        self.exchanges += len(self.held)
+        return iter(self.held.values())
+
+    def put(self, entries):
+        self.exchanges += len(entries)
+        self.held = dict(enumerate(entries))
+
+    def clear(self):
+        self.held = {}
+
+    def update(self, value):
+        pass
+
+    def containsKey(self, key):
+        self.exchanges += 1
+        return key in self.held
+
+    def updateValue(self, key, value):
+        self.held[key] = value
+
+
+@pytest.mark.parametrize("count", [0, 1, keyed.ENTRY_ROWS, 2 * keyed.ENTRY_ROWS + 1])
+def test_waiting_rows_share_entries_of_the_state(count):
+    state, rows = Variables(), [(i, -i, None if i % 3 else str(i)) for i in range(count)]
+    keyed.keep_rows(state, rows)
+    assert keyed.kept_rows(state) == rows
+    assert state.exchanges == 2 * -(-count // keyed.ENTRY_ROWS)
+    keyed.keep_rows(state, [])
+    assert keyed.kept_rows(state) == []
+
+
+def test_state_is_asked_once_for_a_rule_that_many_rows_exceed():
+    earning = keyed._Earning("sale", "limit", "rule", ["i"])
+    earning.total, earning.earned = Variables(), (state := Variables())
+    limits = [None, 2, 2, 2, 3, 3, 2, None, 100]
+    rules = [None, "a", "a", "a", "b", "b", "a", None, "c"]
+    rows = pd.DataFrame({"i": range(9), "sale": [Decimal(1)] * 9, "limit": pd.Series(limits, dtype=object), "rule": rules})
+    assert [list(f["first"]) for f in earning.handleInputRows(("ann",), iter([rows]), None)] == [[i in (2, 4) for i in range(9)]]
+    assert [list(f["first"]) for f in earning.handleInputRows(("ann",), iter([rows.assign(sale=Decimal(5))]), None)] == [[False] * 9]
+    assert state.exchanges == 4
