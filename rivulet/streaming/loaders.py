@@ -108,16 +108,20 @@ def bulk_tuples(rows: DataFrame) -> DataFrame:
 
 def log_batch(table_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
     """Per batch: add the day-level log rows, quarantine unreadable lines
-    with their record position and text."""
+    with their record position and text.  A batch may also be given as its
+    ``log_lines``, which are then left to the caller to keep."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        lines = log_lines(batch).persist()
+        lines = log_lines(batch)
+        if lines is not batch:
+            lines.persist()
         try:
             daily_log_view(lines).write.mode("overwrite").parquet(batch_folder(batch, table_path, batch_id))
             bad = lines.where(~F.col("accepted")).select("topic", "partition", "offset", "line")
             quarantine(bad, quarantine_path, batch_id)
         finally:
-            lines.unpersist()
+            if lines is not batch:
+                lines.unpersist()
 
     return run
 

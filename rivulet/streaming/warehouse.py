@@ -34,35 +34,43 @@ def _totals(entries: DataFrame, last_offset: str) -> DataFrame:
         F.sum("loaded_rows").alias("loaded_rows"), F.sum("rejects").alias("rejects"))
 
 
-def batch_account(parsed: DataFrame, logs: DataFrame) -> DataFrame:
+def batch_account(parsed: DataFrame, logs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Records read, greatest offset, table rows and rejects per topic and
     partition, from classified telemetry records and the records of the log
-    topic.  A log record counts once, its rejects are lines."""
+    topic.  A log record counts once, its rejects are lines.  ``lines`` are the
+    ``log_lines`` of these records, if they are at hand."""
     rows = F.when(F.col("status") != "ok", 0).when(F.col("topic") == SESSION_TOPIC, 1).otherwise(F.col("elements"))
     nothing = F.lit(0)
     entries = parsed.select(*_entry(1, rows, is_rejected()))
     entries = entries.union(logs.select(*_entry(1, nothing, nothing)))
-    entries = entries.union(log_lines(logs).select(*_entry(0, F.col("accepted"), ~F.col("accepted"))))
+    entries = entries.union(log_lines(logs if lines is None else lines).select(*_entry(0, F.col("accepted"), ~F.col("accepted"))))
     return _totals(entries, "offset")
 
 
 def warehouse_batch(folder: str) -> Callable[[DataFrame, int], None]:
     """The work of one batch of broker records: its rows into the four tables,
-    its rejects into the quarantines, its numbers into the account."""
+    its rejects into the quarantines, its numbers into the account.
+
+    The batch is read once: what is kept of it holds the telemetry parsed and
+    the log records as they came."""
     load_logs = log_batch(f"{folder}/log_view", f"{folder}/rejected_lines")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = classified(batch.where(F.col("topic").isin(*TELEMETRY_TOPICS)))
-        logs = batch.where(F.col("topic") == LOG_TOPIC).repartition("partition", "offset").persist()
+        is_log = F.col("topic") == LOG_TOPIC
+        known = batch.where(F.col("topic").isin(*TELEMETRY_TOPICS, LOG_TOPIC))
+        kept = classified(known.withColumns({"log_value": F.when(is_log, F.col("value")), "value": F.when(~is_log, F.col("value"))}))
+        parsed = kept.where(~is_log)
+        logs = kept.where(is_log).select("topic", "partition", "offset", F.col("log_value").alias("value"))
+        lines = log_lines(logs).drop("value", "text").persist()
         try:
             for topic, name in TABLES.items():
                 monthly_table_writer(f"{folder}/{name}")(FLATTENERS[topic](parsed), batch_id)
             quarantine(rejected(parsed), f"{folder}/rejected_records", batch_id)
-            load_logs(logs, batch_id)
-            batch_account(parsed, logs).write.mode("overwrite").parquet(batch_folder(batch, f"{folder}/account", batch_id))
+            load_logs(lines, batch_id)
+            batch_account(parsed, logs, lines).write.mode("overwrite").parquet(batch_folder(batch, f"{folder}/account", batch_id))
         finally:
-            parsed.unpersist()
-            logs.unpersist()
+            lines.unpersist()
+            kept.unpersist()
 
     return run
 

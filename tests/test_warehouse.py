@@ -79,3 +79,23 @@ def test_account_of_hard_records(spark):
     from rivulet.operators.telemetry import classify
     got = batch_account(classify(df.where(F.col("topic") != "app-log")), df.where(F.col("topic") == "app-log"))
     assert sorted(tuple(r) for r in got.collect()) == [("app-log", 1, 2, 3, 1, 1), ("nf-port-stats", 0, 2, 8, 0, 1)]
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up records, one of each topic and one of a topic that is not loaded; no value, good and cut-off log lines
+    rows = [("nf-port-stats", 0, 1, b"{oops"), ("nf-account-flows", 0, 1, None), ("nf-session-status", 0, 1, b"[]"), ("words", 0, 1, b"a b"),
+            ("app-log", 0, 1, b'{"timestamp":"2026-03-02 00:00:00"}\n{"ti'), ("app-log", 0, 2, None), ("app-log", 0, 2, b"\n")]
+    df = spark.createDataFrame([(*r, b"key") for r in rows], "topic string, partition int, offset long, value binary, key binary").withColumn("ts", F.current_timestamp())
+    warehouse = str(tmp_path / "warehouse")
+    warehouse_batch(warehouse)(df.mapInArrow(counted, df.schema), 0)
+    assert read.value == len(rows)
+    assert sorted(tuple(r) for r in load_account(spark, warehouse).collect()) == [
+        ("app-log", 0, 3, 2, 1, 1), ("nf-account-flows", 0, 1, 1, 0, 0), ("nf-port-stats", 0, 1, 1, 0, 1), ("nf-session-status", 0, 1, 1, 0, 1)]
+    assert [r["line"] for r in spark.read.parquet(f"{warehouse}/rejected_lines").collect()] == ['{"ti']
